@@ -32,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for key, value in RECOMMENDED_CONF.items():
