@@ -260,3 +260,77 @@ def raw_quality_suite(spark, location):
 
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Stored tables and loads ------------------------------------------------------------------
+
+def fct_transactions(spark, location, as_of=None, run_ts=None, target: str | None = None):
+    """Store the transaction fact partitioned by date and return the stored table."""
+    from .plans.warehouse import PARTITION_BY
+    from .session import scratch_path
+    from .sources.store import read_table, write_table
+
+    df = models(spark, location, as_of, run_ts).fct_transactions
+    path = target or scratch_path(spark, "fct_transactions")
+    write_table(df, path, partition_by=PARTITION_BY["fct_transactions"])
+    return read_table(spark, path).select(*df.columns)
+
+
+INCREMENTAL_COLUMNS = [
+    "transaction_key", "transaction_id", "sender_account_key", "receiver_account_key", "date_key",
+    "transaction_timestamp", "transaction_amount", "transaction_type", "transaction_status", "fraud_flag",
+    "is_fraud", "dw_loaded_at",
+]
+
+
+def incremental_transaction_load(spark, location, target: str | None = None):
+    """First load raw_transactions, then the later batch; return the stored fact."""
+    import datetime as dt
+
+    from .plans import warehouse as W
+    from .session import scratch_path
+    from .sources.store import read_table
+
+    raw = RawTables(spark, location, validate=True)
+    path = target or scratch_path(spark, "fct_transactions_incremental")
+    W.incremental_transaction_load(spark, raw.transactions, path, dt.datetime(2024, 12, 31))
+    W.incremental_transaction_load(spark, raw.transactions_delta, path, dt.datetime(2025, 1, 15))
+    return read_table(spark, path).select(*INCREMENTAL_COLUMNS)
+
+
+def account_activity_upsert(spark, location, target: str | None = None):
+    """Store account activity over raw_transactions, merge the later batch as of 2025-01-14."""
+    from .plans import warehouse as W
+    from .session import scratch_path
+    from .sources.store import read_table
+
+    raw = RawTables(spark, location)
+    path = target or scratch_path(spark, "account_activity")
+    W.build_account_activity(raw.accounts, raw.transactions, path, "2024-12-31")
+    W.merge_account_activity(spark, raw.accounts, raw.transactions, raw.transactions_delta, path, "2025-01-14")
+    return read_table(spark, path)
+
+
+def load_raw_tables(spark, location, target: str | None = None):
+    """Store each raw table under ``target`` with its declared schema; report row counts."""
+    from .plans import warehouse as W
+    from .session import scratch_path
+
+    return W.load_raw_tables(spark, location, target or scratch_path(spark, "raw"))
+
+
+def warehouse_full_build(spark, location, as_of=None, run_ts=None, target: str | None = None):
+    """Build and store the whole warehouse; report each model's row count."""
+    from .plans import warehouse as W
+    from .session import scratch_path
+
+    return W.build_warehouse(RawTables(spark, location), target or scratch_path(spark, "warehouse"), as_of, run_ts)
+
+
+def quarantine_invalid_transactions(spark, location, target: str | None = None):
+    """Split raw transactions into stored clean and quarantine tables."""
+    from .plans import warehouse as W
+    from .session import scratch_path
+
+    raw = RawTables(spark, location)
+    return W.quarantine_split(raw.transactions, raw.accounts, target or scratch_path(spark, "quarantine"))

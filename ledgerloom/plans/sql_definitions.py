@@ -739,6 +739,47 @@ FROM (SELECT t.*, unnest(generate_series(date_trunc('minute', "timestamp") - INT
         date_trunc('minute', "timestamp"), INTERVAL 1 MINUTE)) AS w FROM tx t)
 GROUP BY 1, 2 HAVING count(*) >= 5"""
 
+MODELS["load_raw_tables"] = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["raw_branches", "raw_customers", "raw_accounts", "raw_cards", "raw_loans", "raw_transactions",
+              "raw_transactions_delta", "device_events"]
+)
+
+_INCREMENTAL_COLS = """transaction_key, transaction_id, sender_account_key, receiver_account_key, date_key,
+  transaction_timestamp, transaction_amount, transaction_type, transaction_status, fraud_flag, is_fraud"""
+
+
+def _fct_rows(source: str) -> str:
+    return f"""SELECT id AS transaction_key, transaction_id, sender_account_id AS sender_account_key,
+  receiver_account_id AS receiver_account_key, CAST(strftime("timestamp", '%Y%m%d') AS INTEGER) AS date_key,
+  "timestamp" AS transaction_timestamp, transaction_amount, transaction_type, transaction_status, fraud_flag,
+  CASE WHEN fraud_flag THEN 1 ELSE 0 END AS is_fraud FROM (SELECT DISTINCT * FROM {source})"""
+
+
+MODELS["incremental_transaction_load"] = f"""
+SELECT {_INCREMENTAL_COLS}, TIMESTAMP '2024-12-31 00:00:00' AS dw_loaded_at FROM ({_fct_rows('raw_transactions')}) b
+WHERE transaction_key NOT IN (
+  SELECT id FROM raw_transactions_delta WHERE "timestamp" > (SELECT max("timestamp") FROM raw_transactions))
+UNION ALL
+SELECT {_INCREMENTAL_COLS}, TIMESTAMP '2025-01-15 00:00:00' FROM ({_fct_rows('raw_transactions_delta')}) n
+WHERE transaction_timestamp > (SELECT max("timestamp") FROM raw_transactions)"""
+
+MODELS["account_activity_upsert"] = """
+SELECT a.id AS account_key, coalesce(t.n, 0)::BIGINT AS lifetime_transactions,
+  coalesce(t.vol, 0)::DOUBLE AS lifetime_transaction_volume, coalesce(t.fraud, 0)::BIGINT AS fraud_count,
+  t.first_ts AS first_transaction_date, t.last_ts AS last_transaction_date,
+  CASE WHEN t.last_ts >= TIMESTAMP '2024-12-15 00:00:00' THEN 'Active'
+       WHEN t.last_ts >= TIMESTAMP '2024-10-16 00:00:00' THEN 'Low Activity'
+       WHEN t.last_ts IS NULL THEN 'No Activity' ELSE 'Dormant' END AS activity_status
+FROM raw_accounts a LEFT JOIN (
+  SELECT sender_account_id, count(*) AS n, sum(CAST(transaction_amount AS DECIMAL(24,6))) AS vol,
+    count(*) FILTER (WHERE fraud_flag) AS fraud, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+  FROM (SELECT * FROM (SELECT DISTINCT * FROM raw_transactions_delta)
+        UNION ALL
+        SELECT * FROM (SELECT DISTINCT * FROM raw_transactions)
+        WHERE id NOT IN (SELECT id FROM raw_transactions_delta))
+  GROUP BY sender_account_id) t ON t.sender_account_id = a.id"""
+
 MODELS["transfer_network_components"] = None  # iterative; stated by tests instead
 
 # Queries exposed as statements: each maps to the model that states it.
@@ -749,7 +790,17 @@ QUERY_MODELS = {
         "account_health_dashboard_corrected_full", "fct_transactions_stored",
     }
 }
-QUERY_MODELS["fct_transactions"] = "fct_transactions"
+
+# Row counts of every model of the full build, stated from the statements above.
+WAREHOUSE_MODELS = [
+    "stg_branches", "stg_customers", "stg_accounts", "stg_cards", "stg_loans", "stg_transactions",
+    "dim_date", "dim_branches", "dim_accounts", "dim_customers", "dim_cards", "dim_loans",
+    "fct_transactions", "fct_fraud_events", "fct_customer_daily_summary",
+    "fct_daily_account_balance", "fct_loan_payments", "fct_card_transactions",
+    "fraud_detection_report", "customer_segmentation", "credit_risk_assessment",
+    "account_health_dashboard", "branch_performance", "loan_portfolio_analysis",
+    "transaction_trends", "network_performance_analysis",
+]
 
 
 def _deps(body: str) -> list[str]:
@@ -775,6 +826,14 @@ def statement(name: str) -> str:
     return head + MODELS[name]
 
 
+def warehouse_row_counts() -> str:
+    """Row count of every model of the full build, as one DuckDB query."""
+    parts = [f"SELECT '{m}' AS model_name, (SELECT count(*) FROM ({statement(m)})) AS row_count" for m in WAREHOUSE_MODELS]
+    return "\nUNION ALL\n".join(parts)
+
+
 def statements() -> dict[str, str]:
     """Every query name with its single-statement DuckDB SQL."""
-    return {q: statement(m) for q, m in QUERY_MODELS.items()}
+    out = {q: statement(m) for q, m in QUERY_MODELS.items()}
+    out["warehouse_full_build"] = warehouse_row_counts()
+    return out
