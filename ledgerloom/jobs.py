@@ -334,3 +334,102 @@ def quarantine_invalid_transactions(spark, location, target: str | None = None):
 
     raw = RawTables(spark, location)
     return W.quarantine_split(raw.transactions, raw.accounts, target or scratch_path(spark, "quarantine"))
+
+
+# Streaming jobs ---------------------------------------------------------------------------
+
+def _stream_dirs(spark, name: str, target: str | None) -> tuple[str, str]:
+    from .session import scratch_path
+
+    base = target or scratch_path(spark, name)
+    return base + "/table", base + "/checkpoints"
+
+
+def streaming_transaction_ingest(spark, location, target: str | None = None):
+    """Stream raw_transactions, then the later batch, into the transaction fact; return the sink."""
+    import datetime as dt
+    import os
+
+    from .sources.raw import table_path
+    from .sources.store import read_table
+    from .streaming import transactions as ST
+
+    sink, checkpoints = _stream_dirs(spark, "stream_ingest", target)
+    run_ts = dt.datetime(2024, 12, 31)
+    for name in ("raw_transactions", "raw_transactions_delta"):
+        ST.ingest_transactions(spark, table_path(location, name), sink, os.path.join(checkpoints, name), run_ts)
+    return read_table(spark, sink).select(
+        "transaction_key", "transaction_id", "sender_account_key", "date_key", "transaction_timestamp",
+        "transaction_amount", "transaction_status", "is_fraud",
+    )
+
+
+def streaming_fraud_events(spark, location, target: str | None = None):
+    """Stream flagged transactions, enriched with the owner, into the fraud events table."""
+    import datetime as dt
+
+    from .sources.raw import table_path
+    from .sources.store import read_table
+    from .streaming import transactions as ST
+
+    raw = RawTables(spark, location)
+    sink, checkpoint = _stream_dirs(spark, "stream_fraud", target)
+    ST.stream_fraud_events(
+        spark, table_path(location, "raw_transactions"), raw.accounts, raw.customers, sink, checkpoint,
+        dt.datetime(2024, 12, 31),
+    )
+    return read_table(spark, sink).select(
+        "transaction_key", "customer_id", "transaction_amount", "fraud_indicator", "fraud_action_taken"
+    )
+
+
+def _maintained(spark, location, name, day_col, fn, spill, target):
+    from .sources.raw import table_path
+    from .sources.store import read_table, table_exists
+    from .streaming import transactions as ST
+
+    base, checkpoint = _stream_dirs(spark, name, target)
+    out = base + "_" + name
+    ST.maintain_aggregates(spark, table_path(location, "raw_transactions"), base + "_events", checkpoint,
+                           {out: (day_col, fn, spill)})
+    schema = ST.aggregate_schema(spark, fn, day_col)
+    if not table_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return read_table(spark, out, schema)
+
+
+def streaming_account_daily_activity(spark, location, target: str | None = None):
+    """Per-account daily counts and volume maintained from the transaction stream."""
+    from .streaming import transactions as ST
+
+    df = _maintained(spark, location, "daily_activity", "day", ST.account_daily_activity, 0, target)
+    return df.select("sender_account_id", "day", "transactions", "volume", "fraud_transactions")
+
+
+def streaming_slice_latency_windows(spark, location, target: str | None = None):
+    """Hourly latency statistics per network slice maintained from the transaction stream."""
+    from .streaming import transactions as ST
+
+    df = _maintained(spark, location, "slice_latency", "window_day", ST.slice_latency_windows, 0, target)
+    return df.select("window_start", "network_slice_id", "transactions", "avg_latency_ms", "max_latency_ms", "poor_count")
+
+
+def streaming_velocity_alerts(spark, location, min_transactions: int = 5, target: str | None = None):
+    """Accounts sending at least ``min_transactions`` within ten minutes, from the stream."""
+    from .streaming import transactions as ST
+
+    def fn(events):
+        return ST.velocity_windows(events, min_transactions)
+
+    df = _maintained(spark, location, "velocity", "window_day", fn, 1, target)
+    return df.select("sender_account_id", "window_start", "transactions", "volume")
+
+
+def account_session_windows(spark, location, gap_minutes: int = 30):
+    """Sessions of each sending account split by gaps longer than ``gap_minutes``."""
+    from .operators.sessions import sessionize
+
+    tx = distinct_by_key(RawTables(spark, location).transactions, "id")
+    return sessionize(tx, gap_minutes=gap_minutes).select(
+        "sender_account_id", "session_start", "session_end", "transactions", "volume", "devices"
+    )

@@ -780,6 +780,15 @@ FROM raw_accounts a LEFT JOIN (
         WHERE id NOT IN (SELECT id FROM raw_transactions_delta))
   GROUP BY sender_account_id) t ON t.sender_account_id = a.id"""
 
+MODELS["streaming_transaction_ingest"] = """
+SELECT id AS transaction_key, transaction_id, sender_account_id AS sender_account_key,
+  CAST(strftime("timestamp", '%Y%m%d') AS INTEGER) AS date_key, "timestamp" AS transaction_timestamp,
+  transaction_amount, transaction_status, CASE WHEN fraud_flag THEN 1 ELSE 0 END AS is_fraud
+FROM (SELECT * FROM (SELECT DISTINCT * FROM raw_transactions)
+      UNION ALL
+      SELECT * FROM (SELECT DISTINCT * FROM raw_transactions_delta)
+      WHERE id NOT IN (SELECT id FROM raw_transactions))"""
+
 MODELS["transfer_network_components"] = None  # iterative; stated by tests instead
 
 # Queries exposed as statements: each maps to the model that states it.
