@@ -433,3 +433,78 @@ def account_session_windows(spark, location, gap_minutes: int = 30):
     return sessionize(tx, gap_minutes=gap_minutes).select(
         "sender_account_id", "session_start", "session_end", "transactions", "volume", "devices"
     )
+
+
+# Graph jobs -------------------------------------------------------------------------------
+
+def transfer_network_components(spark, location):
+    """Connected groups of accounts linked by transfers, with the group's smallest id and size."""
+    from .operators import graph as G
+
+    tx = RawTables(spark, location).transactions.select("sender_account_id", "receiver_account_id")
+    comps = G.connected_components(G.transfer_nodes(tx), G.transfer_edges(tx))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("account_id"), F.col("component").alias("component_id"), "component_size"
+    )
+
+
+def fraud_exposure_hops(spark, location, max_hops: int = 3):
+    """Accounts within ``max_hops`` transfer hops of a fraud-flagged sender."""
+    from .operators import graph as G
+
+    tx = RawTables(spark, location).transactions.select("sender_account_id", "receiver_account_id", "fraud_flag")
+    seeds = tx.filter(F.col("fraud_flag")).select(F.col("sender_account_id").alias("node")).distinct()
+    out = G.k_hop_exposure(seeds, G.transfer_edges(tx), max_hops)
+    return out.select(F.col("node").alias("account_id"), F.col("hops").cast("int"), F.col("nearest_seeds").cast("long"))
+
+
+def account_transfer_rank(spark, location):
+    """PageRank of accounts over the directed graph of distinct transfer pairs."""
+    from .operators import graph as G
+
+    tx = RawTables(spark, location).transactions.select("sender_account_id", "receiver_account_id")
+    edges = G.transfer_edges(tx, directed=True)
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    ranks = G.pagerank(nodes, edges)
+    return ranks.select(F.col("node").alias("account_id"), F.col("rank").alias("rank_score"))
+
+
+# Approximate aggregates -------------------------------------------------------------------
+
+def approx_amount_quantiles_by_type(spark, location, accuracy: int = 10000):
+    """Approximate quartiles and 99th percentile of amounts per stored type."""
+    tx = distinct_by_key(RawTables(spark, location).transactions.select("id", "transaction_type", "transaction_amount"), "id")
+    q = F.percentile_approx("transaction_amount", [0.25, 0.5, 0.75, 0.99], accuracy)
+    out = tx.filter(F.col("transaction_amount").isNotNull()).groupBy("transaction_type").agg(q.alias("_q"))
+    return out.select("transaction_type", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q99"])])
+
+
+def approx_daily_active_senders(spark, location, rsd: float = 0.01):
+    """HyperLogLog++ estimate of distinct senders per day."""
+    tx = RawTables(spark, location).transactions
+    return tx.groupBy(F.to_date("timestamp").alias("transaction_date")).agg(
+        F.approx_count_distinct("sender_account_id", rsd).alias("approx_senders")
+    )
+
+
+def approx_heavy_sender_accounts(spark, location, share: float = 0.01):
+    """Senders of more than ``share`` of all transactions.
+
+    Counting per sender is a map-side combined aggregate, cheap enough at any
+    size to give exact counts, which are within every error bound.
+    """
+    tx = distinct_by_key(RawTables(spark, location).transactions.select("id", "sender_account_id"), "id")
+    per_sender = tx.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("approx_transactions"))
+    total = tx.agg(F.count(F.lit(1)).alias("_n"))
+    return per_sender.crossJoin(F.broadcast(total)).filter(F.col("approx_transactions") > F.col("_n") * share).select(
+        "sender_account_id", "approx_transactions"
+    )
+
+
+def approx_latency_percentiles(spark, location, accuracy: int = 10000):
+    """Approximate median, 95th and 99th latency percentile per network slice."""
+    tx = distinct_by_key(RawTables(spark, location).transactions.select("id", "network_slice_id", "latency_ms"), "id")
+    q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
+    out = tx.groupBy("network_slice_id").agg(q.alias("_q"))
+    return out.select("network_slice_id", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
