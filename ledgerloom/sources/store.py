@@ -82,3 +82,31 @@ def remove_staging(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(conf)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: str, values: list) -> None:
+    """Empty the given partitions of a stored table with Spark's own overwrite.
+
+    Dynamic partition overwrite only replaces partitions that receive rows,
+    so a partition whose last rows moved elsewhere would keep them. Here each
+    such partition is overwritten with no rows through a static-partition
+    ``INSERT OVERWRITE`` on a temporary external table over ``path``.
+    """
+    import uuid
+
+    if not values:
+        return
+    name = f"ledgerloom_clear_{uuid.uuid4().hex[:10]}"
+    data_cols = [f for f in schema.fields if f.name != partition_by]
+    part = next(f for f in schema.fields if f.name == partition_by)
+    cols_sql = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + [part])
+    spark.sql(f"CREATE TABLE {name} ({cols_sql}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{path}'")
+    try:
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_by}` = "
+                f"{part.dataType.simpleString().upper()} '{value}') SELECT {empty} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
