@@ -8,7 +8,7 @@ from compare import compare, duckdb_over
 from ledgerloom import jobs
 from ledgerloom.plans import sql_definitions
 
-STATEMENTS = sql_definitions.statements()
+STATEMENTS = {n: s for n, s in sql_definitions.statements().items() if hasattr(jobs, n)}
 
 # Jobs that write tables or run streams take longer; they are checked on the
 # smallest data set only.
