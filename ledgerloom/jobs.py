@@ -508,3 +508,10 @@ def approx_latency_percentiles(spark, location, accuracy: int = 10000):
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     out = tx.groupBy("network_slice_id").agg(q.alias("_q"))
     return out.select("network_slice_id", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
+
+
+def customer_kmeans_segments(spark, location, k: int = 5, as_of=None):
+    """Cluster customers into ``k`` groups by standardised 30-day frequency, volume and balance."""
+    from .plans.segments import kmeans_segments
+
+    return kmeans_segments(models(spark, location, as_of).customer_segmentation, k)

@@ -141,3 +141,20 @@ def test_plans_stay_in_the_jvm_and_prune(spark, small):
 def test_daily_balance_never_shuffles_the_grid(spark, small):
     plan = _plan(jobs.fct_daily_account_balance(spark, small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" in plan
+
+
+def test_kmeans_is_a_local_optimum(spark, small):
+    import numpy as np
+
+    seg = {r.customer_key: (r.last_30d_transactions, r.last_30d_volume, r.total_balance_across_accounts)
+           for r in jobs.customer_segmentation(spark, small).collect()}
+    got = {r.customer_key: r.cluster for r in jobs.customer_kmeans_segments(spark, small).collect()}
+    keys = sorted(seg)
+    x = np.array([seg[k] for k in keys], float)
+    sd = x.std(0)
+    z = np.where(sd > 0, (x - x.mean(0)) / np.where(sd > 0, sd, 1), 0)
+    lab = np.array([got[k] for k in keys])
+    used = sorted(set(lab))
+    cents = {c: z[lab == c].mean(0) for c in used}
+    dist = np.stack([((z - cents[c]) ** 2).sum(1) for c in used], 1)
+    assert (np.array(used)[dist.argmin(1)] == lab).all()
