@@ -178,50 +178,58 @@ def fct_daily_account_balance(
     and repeat once per idle date. With ``corrected`` the dates come from
     the grid, so every (account, date) cell is distinct.
 
-    The grid is never shuffled. Flows are gathered per account into a map
-    keyed by date (bounded by the number of distinct dates), joined to the
-    accounts once, and each account row is expanded against the one-row
-    broadcast list of dates; each cell then looks its flows up in the map.
+    The grid is never built by a join. Active cells are the daily flows
+    joined to their account. Idle cells are generated per account: the
+    account's active dates (at most one per distinct date) are gathered into
+    a small array, and each account row is expanded against the one-row
+    broadcast list of all dates, minus its active dates (or, for the NULL-
+    dated rows, into as many copies as it has idle dates).
     """
     flows = completed_daily_flows(fct)
-    per_account = flows.groupBy(F.col("sender_account_key").alias("account_pk")).agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    F.col("transaction_date"),
-                    F.struct("inflow", "outflow", "transaction_count", "fraud_count"),
-                )
-            )
-        ).alias("_flows")
-    )
-    dates = fct.select("transaction_date").distinct().agg(
-        F.sort_array(F.collect_list("transaction_date")).alias("_dates")
-    )
     accounts = stg_accounts.select("account_pk", "account_type", "balance")
-    grid = (
-        accounts.join(per_account, "account_pk", "left")
-        .crossJoin(F.broadcast(dates))
-        .select("account_pk", "account_type", "balance", "_flows", F.explode("_dates").alias("_d"))
-    )
-    grid = grid.withColumn("_f", F.try_element_at(F.col("_flows"), F.col("_d")))
-    active = F.col("_f").isNotNull()
-    zero = F.lit(0).cast(MONEY)
-    inflow = F.coalesce(F.col("_f.inflow"), zero)
-    outflow = F.coalesce(F.col("_f.outflow"), zero)
-    out_date = F.col("_d") if corrected else F.when(active, F.col("_d"))
-    return grid.select(
+    ts = _ts(as_of, run_ts)
+    # A day whose only amounts are NULL sums to NULL; such cells report 0.
+    inflow = F.coalesce(F.col("inflow"), F.lit(0).cast(MONEY))
+    outflow = F.coalesce(F.col("outflow"), F.lit(0).cast(MONEY))
+    active = flows.join(accounts, flows["sender_account_key"] == accounts["account_pk"], "inner").select(
         F.col("account_pk").alias("account_key"),
-        date_key(out_date).alias("date_key"),
-        out_date.alias("transaction_date"),
-        "account_type",
+        date_key(F.col("transaction_date")).alias("date_key"),
+        "transaction_date", "account_type",
         F.col("balance").alias("current_balance"),
         inflow.cast("double").alias("daily_inflow"),
         outflow.cast("double").alias("daily_outflow"),
         (inflow - outflow).cast("double").alias("net_daily_change"),
-        F.coalesce(F.col("_f.transaction_count"), F.lit(0)).cast("long").alias("transaction_count"),
-        F.coalesce(F.col("_f.fraud_count"), F.lit(0)).cast("long").alias("fraud_count"),
-        _ts(as_of, run_ts).alias("dw_created_at"),
+        F.col("transaction_count").cast("long").alias("transaction_count"),
+        F.col("fraud_count").cast("long").alias("fraud_count"),
+        ts.alias("dw_created_at"),
+    )
+    active_dates = flows.groupBy(F.col("sender_account_key").alias("account_pk")).agg(
+        F.collect_list("transaction_date").alias("_active")
+    )
+    dates = fct.select("transaction_date").distinct().agg(F.collect_list("transaction_date").alias("_dates"))
+    per_account = accounts.join(active_dates, "account_pk", "left").crossJoin(F.broadcast(dates))
+    active_list = F.coalesce(F.col("_active"), F.array().cast("array<date>"))
+    if corrected:
+        idle_date = F.explode(F.array_except(F.col("_dates"), active_list)).alias("transaction_date")
+        idle = per_account.select("account_pk", "account_type", "balance", idle_date)
+        idle_key = date_key(F.col("transaction_date"))
+        idle_date_col = F.col("transaction_date")
+    else:
+        copies = F.greatest(F.size("_dates") - F.size(F.array_intersect(active_list, F.col("_dates"))), F.lit(0))
+        idle = per_account.select(
+            "account_pk", "account_type", "balance", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")
+        )
+        idle_key = F.lit(None).cast("int")
+        idle_date_col = F.lit(None).cast("date")
+    zero = F.lit(0.0)
+    idle_rows = idle.select(
+        F.col("account_pk").alias("account_key"), idle_key.alias("date_key"), idle_date_col.alias("transaction_date"),
+        "account_type", F.col("balance").alias("current_balance"),
+        zero.alias("daily_inflow"), zero.alias("daily_outflow"), zero.alias("net_daily_change"),
+        F.lit(0).cast("long").alias("transaction_count"), F.lit(0).cast("long").alias("fraud_count"),
+        ts.alias("dw_created_at"),
     )
+    return active.unionByName(idle_rows)
 
 
 def payment_status(paid, scheduled):
