@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from ..functions import MONEY, count_when, exact_mean, exact_sum, pct, r2
 from ..operators.dedupe import distinct_by_key
+from ..operators.joins import hot_keys, salted_join
 from .facts import completed_daily_flows
 
 
@@ -242,7 +243,8 @@ def quarantine_reasons(raw_tx: DataFrame, raw_accounts: DataFrame) -> DataFrame:
     """Raw transactions (one row per id) with the first failing check, or NULL."""
     tx = distinct_by_key(raw_tx, "id")
     known = raw_accounts.select(F.col("id").alias("sender_account_id"), F.lit(True).alias("_known")).distinct()
-    joined = tx.join(known, "sender_account_id", "left")
+    hot = hot_keys(raw_tx.select("sender_account_id"), "sender_account_id")
+    joined = salted_join(tx, known, "sender_account_id", "id", "left", hot=hot)
     status, tx_type = F.col("transaction_status"), F.col("transaction_type")
     reason = (
         F.when(F.col("transaction_amount").isNull(), F.lit("null_amount"))

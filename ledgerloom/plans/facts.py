@@ -1,9 +1,9 @@
 """Fact models.
 
 Joins that keep one row per transaction (fraud events, loan payments, card
-transactions) run as inner joins with the transactions on the streamed side,
-so adaptive execution can split a hot sender's partition; grouped facts
-aggregate per sender before they meet the account table.
+transactions) are salted joins: the few accounts holding a large share of
+the transactions are spread over many tasks (see ``operators.joins``).
+Grouped facts aggregate per sender before they meet the account table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import (
     MONEY, as_date, as_run_ts, count_when, date_key, first_match, flag, pct, r2, ts_lit,
 )
+from ..operators.joins import salted_join
 
 FCT_TRANSACTION_COLUMNS = [
     "transaction_key", "transaction_id", "sender_account_key", "receiver_account_key", "date_key",
@@ -76,17 +77,30 @@ def fraud_action(status):
     return first_match([(status == "Failed", "Blocked"), (status == "Completed", "Completed - Investigate")], "Under Review")
 
 
-def fct_fraud_events(fct: DataFrame, stg_accounts: DataFrame, stg_customers: DataFrame, as_of=None, run_ts=None) -> DataFrame:
+def _hot(hot_senders: DataFrame | None, key: str) -> DataFrame | None:
+    return None if hot_senders is None else hot_senders.withColumnRenamed("sender_account_id", key)
+
+
+def fct_fraud_events(
+    fct: DataFrame, stg_accounts: DataFrame, stg_customers: DataFrame, as_of=None, run_ts=None,
+    hot_senders: DataFrame | None = None,
+) -> DataFrame:
     """Flagged transactions whose sender account and its owner exist, with a reason and action.
 
-    The flag is an input; nothing is detected here.
+    The flag is an input; nothing is detected here. Accounts are joined to
+    their owners first (no transaction skew there), then the flagged
+    transactions meet that owner table in one salted join.
     """
     flagged = fct.filter(F.col("fraud_flag"))
-    owners = stg_accounts.select(F.col("account_pk").alias("sender_account_key"), F.col("customer_id"))
-    customers = stg_customers.select(
-        F.col("customer_pk").alias("customer_id"), "customer_segment", "risk_profile", "credit_score"
+    owners = stg_accounts.select(F.col("account_pk").alias("sender_account_key"), F.col("customer_id")).join(
+        stg_customers.select(
+            F.col("customer_pk").alias("customer_id"), "customer_segment", "risk_profile", "credit_score"
+        ),
+        "customer_id",
+        "inner",
     )
-    joined = flagged.join(owners, "sender_account_key", "inner").join(customers, "customer_id", "inner")
+    joined = salted_join(flagged, owners, "sender_account_key", "transaction_key",
+                         hot=_hot(hot_senders, "sender_account_key"))
     return joined.select(
         "transaction_key", "transaction_id", "sender_account_key", "date_key", "transaction_timestamp",
         "transaction_amount", "transaction_type", "transaction_status", "device_category",
@@ -236,7 +250,10 @@ def payment_status(paid, scheduled):
     return first_match([(paid >= scheduled, "On Time"), (paid > 0, "Partial Payment")], "Missed Payment")
 
 
-def fct_loan_payments(dim_loans: DataFrame, stg_accounts: DataFrame, fct: DataFrame, as_of=None, run_ts=None) -> DataFrame:
+def fct_loan_payments(
+    dim_loans: DataFrame, stg_accounts: DataFrame, fct: DataFrame, as_of=None, run_ts=None,
+    hot_senders: DataFrame | None = None,
+) -> DataFrame:
     """Each loan matched to payment-type transactions sent from its account.
 
     Written as an inner join (payments streamed, so a hot sender can be split)
@@ -250,7 +267,7 @@ def fct_loan_payments(dim_loans: DataFrame, stg_accounts: DataFrame, fct: DataFr
         F.col("sender_account_key").alias("account_id"), "transaction_key", "date_key",
         "transaction_date", F.col("transaction_amount").alias("payment_amount"), "transaction_status",
     )
-    matched = payments.join(loans, "account_id", "inner")
+    matched = salted_join(payments, loans, "account_id", "transaction_key", hot=_hot(hot_senders, "account_id"))
     unpaid = loans.join(payments.select("account_id").distinct(), "account_id", "left_anti").select(
         "account_id", F.lit(None).cast("long").alias("transaction_key"),
         F.lit(None).cast("int").alias("date_key"), F.lit(None).cast("date").alias("transaction_date"),
@@ -271,7 +288,10 @@ def fct_loan_payments(dim_loans: DataFrame, stg_accounts: DataFrame, fct: DataFr
     )
 
 
-def fct_card_transactions(dim_cards: DataFrame, stg_accounts: DataFrame, fct: DataFrame, as_of=None, run_ts=None) -> DataFrame:
+def fct_card_transactions(
+    dim_cards: DataFrame, stg_accounts: DataFrame, fct: DataFrame, as_of=None, run_ts=None,
+    hot_senders: DataFrame | None = None,
+) -> DataFrame:
     """Each card joined to the POS, web and mobile transactions its account sent.
 
     A transaction repeats for every card on the account.
@@ -284,7 +304,7 @@ def fct_card_transactions(dim_cards: DataFrame, stg_accounts: DataFrame, fct: Da
         "transaction_date", "transaction_amount", "transaction_type", "transaction_status",
         "device_category", "fraud_flag", "geolocation",
     )
-    return tx.join(cards, "account_id", "inner").select(
+    return salted_join(tx, cards, "account_id", "transaction_key", hot=_hot(hot_senders, "account_id")).select(
         "card_key", "customer_id", "card_type", "card_network", "transaction_key", "date_key",
         "transaction_date", "transaction_amount", "transaction_type", "transaction_status",
         "device_category", "fraud_flag", "geolocation",

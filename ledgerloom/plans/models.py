@@ -82,6 +82,15 @@ class Models:
         raw = self._transactions if self._transactions is not None else self.raw.transactions
         return S.stg_transactions(raw, **self._kw())
 
+    @cached_property
+    def hot_senders(self) -> DataFrame:
+        """Sending accounts holding over 1% of the raw rows, from a one-column
+        scan; used only to spread those accounts' rows in joins."""
+        from ..operators.joins import hot_keys
+
+        raw = self._transactions if self._transactions is not None else self.raw.transactions
+        return hot_keys(raw.select("sender_account_id"), "sender_account_id")
+
     # dimensions
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -114,7 +123,9 @@ class Models:
 
     @cached_property
     def fct_fraud_events(self) -> DataFrame:
-        return FX.fct_fraud_events(self.fct_transactions, self.stg_accounts, self.stg_customers, **self._kw())
+        return FX.fct_fraud_events(
+            self.fct_transactions, self.stg_accounts, self.stg_customers, hot_senders=self.hot_senders, **self._kw()
+        )
 
     @cached_property
     def fct_customer_daily_summary(self) -> DataFrame:
@@ -130,11 +141,15 @@ class Models:
 
     @cached_property
     def fct_loan_payments(self) -> DataFrame:
-        return FX.fct_loan_payments(self.dim_loans, self.stg_accounts, self.fct_transactions, **self._kw())
+        return FX.fct_loan_payments(
+            self.dim_loans, self.stg_accounts, self.fct_transactions, hot_senders=self.hot_senders, **self._kw()
+        )
 
     @cached_property
     def fct_card_transactions(self) -> DataFrame:
-        return FX.fct_card_transactions(self.dim_cards, self.stg_accounts, self.fct_transactions, **self._kw())
+        return FX.fct_card_transactions(
+            self.dim_cards, self.stg_accounts, self.fct_transactions, hot_senders=self.hot_senders, **self._kw()
+        )
 
     # reports
     @cached_property

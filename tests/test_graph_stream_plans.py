@@ -158,3 +158,19 @@ def test_kmeans_is_a_local_optimum(spark, small):
     cents = {c: z[lab == c].mean(0) for c in used}
     dist = np.stack([((z - cents[c]) ** 2).sum(1) for c in used], 1)
     assert (np.array(used)[dist.argmin(1)] == lab).all()
+
+
+def test_salted_join_equals_plain_join(spark):
+    from ledgerloom.operators.joins import hot_keys, salted_join
+
+    # Key 1 holds most rows; key 3 has no partner; one key is NULL.
+    large = spark.createDataFrame(
+        [(i, 1 if i < 80 else (2 if i < 95 else 3)) for i in range(100)] + [(100, None)], "row long, k long"
+    )
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k long, v string")
+    assert [r.k for r in hot_keys(large, "k", 0.5).collect()] == [1]
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in large.join(small, "k", how).select("row", "k", "v").collect())
+        salted = sorted(tuple(r) for r in salted_join(large, small, "k", "row", how, buckets=8, hot_share=0.5)
+                        .select("row", "k", "v").collect())
+        assert plain == salted, how
