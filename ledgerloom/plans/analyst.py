@@ -102,17 +102,22 @@ def transaction_volume_rollup(fct: DataFrame) -> DataFrame:
     """Counts and volume by month, type and channel with every subtotal (a cube).
 
     ``grouping_level`` is a bitmask of the rolled-up columns: 4 month,
-    2 type, 1 device category.
+    2 type, 1 device category. Transactions are first aggregated at the
+    finest grain (month, type, channel); the cube then expands those partial
+    rows, not every transaction, into its eight grouping sets.
     """
-    base = fct.select(
-        F.date_format("transaction_date", "yyyy-MM").alias("month"), "transaction_type",
-        "device_category", "transaction_amount", "is_fraud",
+    finest = fct.groupBy(
+        F.date_format("transaction_date", "yyyy-MM").alias("month"), "transaction_type", "device_category"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("transaction_amount").cast(MONEY)).alias("_vol"),
+        F.sum("is_fraud").alias("_fraud"),
     )
-    return base.cube("month", "transaction_type", "device_category").agg(
+    return finest.cube("month", "transaction_type", "device_category").agg(
         F.grouping_id().cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).alias("transactions"),
-        exact_sum(F.col("transaction_amount")).alias("volume"),
-        F.sum("is_fraud").cast("long").alias("fraud_transactions"),
+        F.sum("_n").cast("long").alias("transactions"),
+        F.sum("_vol").cast("double").alias("volume"),
+        F.sum("_fraud").cast("long").alias("fraud_transactions"),
     ).select("month", "transaction_type", "device_category", "grouping_level", "transactions",
              "volume", "fraud_transactions")
 
