@@ -13,6 +13,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions import as_date, as_run_ts
 from ..sources.raw import RawTables
@@ -82,6 +83,26 @@ class Models:
         raw = self._transactions if self._transactions is not None else self.raw.transactions
         return S.stg_transactions(raw, **self._kw())
 
+    @cached_property
+    def fct_recent(self) -> DataFrame:
+        """The transaction fact for the 30 days before ``as_of`` only.
+
+        Repeated deliveries are copies, so the date filter can run before
+        the de-duplication; written on the raw ``timestamp`` column it
+        reaches the Parquet scan and skips row groups outside the window.
+        """
+        from ..functions import ts_lit
+
+        raw = self._transactions if self._transactions is not None else self.raw.transactions
+        since = dt.datetime.combine(self.as_of - dt.timedelta(days=30), dt.time())
+        recent = raw.filter(F.col("timestamp") >= ts_lit(since))
+        return FX.fct_transactions(S.stg_transactions(recent, **self._kw()), **self._kw())
+
+    @cached_property
+    def fct_customer_daily_summary_recent(self) -> DataFrame:
+        """Customer daily summary rows of the 30-day window, from :attr:`fct_recent`."""
+        return FX.fct_customer_daily_summary(self.fct_recent, self.stg_accounts, self.stg_customers, **self._kw())
+
     @cached_property
     def hot_senders(self) -> DataFrame:
         """Sending accounts holding over 1% of the raw rows, from a one-column
@@ -158,7 +179,7 @@ class Models:
 
     @cached_property
     def customer_segmentation(self) -> DataFrame:
-        return R.customer_segmentation(self.dim_customers, self.fct_customer_daily_summary, self.as_of)
+        return R.customer_segmentation(self.dim_customers, self.fct_customer_daily_summary_recent, self.as_of)
 
     @cached_property
     def credit_risk_assessment(self) -> DataFrame:
@@ -178,7 +199,7 @@ class Models:
 
     @cached_property
     def branch_performance(self) -> DataFrame:
-        return R.branch_performance(self.dim_branches, self.stg_accounts, self.fct_transactions, self.as_of)
+        return R.branch_performance(self.dim_branches, self.stg_accounts, self.fct_recent, self.as_of)
 
     @cached_property
     def loan_portfolio_analysis(self) -> DataFrame:

@@ -49,3 +49,18 @@ def test_weights_and_fraud_override(spark):
     assert 0.6 < failed_share < 0.8
     cash = tx.filter(F.col("transaction_type").isin("Deposit", "Withdrawal", "ATM Withdrawal"))
     assert cash.filter(F.col("receiver_account_id").isNotNull()).count() == 0
+
+
+def test_generated_tables_feed_the_whole_warehouse(spark, scratch):
+    import os
+
+    from ledgerloom.plans.warehouse import build_warehouse
+    from ledgerloom.sources.raw import RawTables
+
+    for name, df in GEN.generate_all(spark, transactions=5000, seed=3, partitions=4).items():
+        df.write.parquet(os.path.join(scratch, "raw", f"{name}.parquet"))
+    counts = {r.model_name: r.row_count for r in build_warehouse(
+        RawTables(spark, os.path.join(scratch, "raw"), validate=True), os.path.join(scratch, "wh")).collect()}
+    assert len(counts) == 26
+    assert counts["fct_transactions"] == 5000 and counts["dim_date"] == 366
+    assert all(n > 0 for n in counts.values())

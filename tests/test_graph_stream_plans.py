@@ -174,3 +174,8 @@ def test_salted_join_equals_plain_join(spark):
         salted = sorted(tuple(r) for r in salted_join(large, small, "k", "row", how, buckets=8, hot_share=0.5)
                         .select("row", "k", "v").collect())
         assert plain == salted, how
+
+
+def test_thirty_day_window_reaches_the_scan(spark, small):
+    plan = _plan(jobs.branch_performance(spark, small))
+    assert "GreaterThanOrEqual(timestamp" in plan
