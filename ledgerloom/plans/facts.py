@@ -182,7 +182,8 @@ def completed_daily_flows(fct: DataFrame) -> DataFrame:
 
 
 def fct_daily_account_balance(
-    fct: DataFrame, stg_accounts: DataFrame, corrected: bool = False, as_of=None, run_ts=None
+    fct: DataFrame, stg_accounts: DataFrame, corrected: bool = False, as_of=None, run_ts=None,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
     """Daily completed cash flow on the grid of every account and every
     transaction date (any status).
@@ -197,7 +198,8 @@ def fct_daily_account_balance(
     account's active dates (at most one per distinct date) are gathered into
     a small array, and each account row is expanded against the one-row
     broadcast list of all dates, minus its active dates (or, for the NULL-
-    dated rows, into as many copies as it has idle dates).
+    dated rows, into as many copies as it has idle dates). The list holds
+    one entry per distinct date, so its size is bounded by the calendar span.
     """
     flows = completed_daily_flows(fct)
     accounts = stg_accounts.select("account_pk", "account_type", "balance")
@@ -220,8 +222,21 @@ def fct_daily_account_balance(
     active_dates = flows.groupBy(F.col("sender_account_key").alias("account_pk")).agg(
         F.collect_list("transaction_date").alias("_active")
     )
-    dates = fct.select("transaction_date").distinct().agg(F.collect_list("transaction_date").alias("_dates"))
-    per_account = accounts.join(active_dates, "account_pk", "left").crossJoin(F.broadcast(dates))
+    # ``dates`` may come from a one-column scan of the raw rows (copies share
+    # their date), which spares a second de-duplication of the transactions.
+    day_source = dates if dates is not None else fct.select("transaction_date")
+    dates = day_source.distinct().agg(F.collect_list("transaction_date").alias("_dates"))
+    # Each account row expands into one row per idle date, so this stage's
+    # output is hundreds of times its input. Adaptive execution would size
+    # its partitions by the small input and could leave one task doing all
+    # the expansion; spreading the account rows over the cluster's cores
+    # first keeps every core busy.
+    spread = fct.sparkSession.sparkContext.defaultParallelism
+    per_account = (
+        accounts.join(active_dates, "account_pk", "left")
+        .repartition(spread, "account_pk")
+        .crossJoin(F.broadcast(dates))
+    )
     active_list = F.coalesce(F.col("_active"), F.array().cast("array<date>"))
     if corrected:
         idle_date = F.explode(F.array_except(F.col("_dates"), active_list)).alias("transaction_date")

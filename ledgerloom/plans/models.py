@@ -152,13 +152,23 @@ class Models:
     def fct_customer_daily_summary(self) -> DataFrame:
         return FX.fct_customer_daily_summary(self.fct_transactions, self.stg_accounts, self.stg_customers, **self._kw())
 
+    @cached_property
+    def transaction_dates(self) -> DataFrame:
+        """Distinct transaction dates (any status) from a one-column raw scan."""
+        raw = self._transactions if self._transactions is not None else self.raw.transactions
+        return raw.select(F.to_date("timestamp").alias("transaction_date")).distinct()
+
     @cached_property
     def fct_daily_account_balance(self) -> DataFrame:
-        return FX.fct_daily_account_balance(self.fct_transactions, self.stg_accounts, False, **self._kw())
+        return FX.fct_daily_account_balance(
+            self.fct_transactions, self.stg_accounts, False, dates=self.transaction_dates, **self._kw()
+        )
 
     @cached_property
     def fct_daily_account_balance_corrected(self) -> DataFrame:
-        return FX.fct_daily_account_balance(self.fct_transactions, self.stg_accounts, True, **self._kw())
+        return FX.fct_daily_account_balance(
+            self.fct_transactions, self.stg_accounts, True, dates=self.transaction_dates, **self._kw()
+        )
 
     @cached_property
     def fct_loan_payments(self) -> DataFrame:
