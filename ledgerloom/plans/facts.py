@@ -188,9 +188,9 @@ def fct_daily_account_balance(
     """Daily completed cash flow on the grid of every account and every
     transaction date (any status).
 
-    By default this reproduces the original model, which takes the dates from
-    the flow side of the join: idle cells carry NULL dates and zero measures
-    and repeat once per idle date. With ``corrected`` the dates come from
+    By default the dates are taken from the flow side of the grid's left
+    join, the model's established definition: idle cells carry NULL dates
+    and zero measures and repeat once per idle date. With ``corrected`` the dates come from
     the grid, so every (account, date) cell is distinct.
 
     The grid is never built by a join. Active cells are the daily flows

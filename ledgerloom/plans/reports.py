@@ -101,7 +101,7 @@ def credit_risk_assessment(
 ) -> DataFrame:
     """Customer credit risk from loans, cards and fraud, with a credit decision.
 
-    The original model joins loans and cards to the customer before
+    The established definition joins loans and cards to the customer before
     aggregating, which multiplies loan measures by the customer's card count
     and card measures by the loan count. Here each side is aggregated on its
     own and the multipliers are applied afterwards (unless ``corrected``),
@@ -170,7 +170,7 @@ def account_health_dashboard(dim_accounts: DataFrame, stg_customers: DataFrame,
     """Each owned account's health and next action.
 
     By default ``days_since_last_transaction`` is the day field of the
-    calendar age, as the original model computes it (a last transaction on
+    calendar age, the report's established definition (a last transaction on
     2024-09-20 gives 11 at 2024-12-31); ``corrected`` gives elapsed days.
     """
     asof = as_date(as_of)
@@ -275,8 +275,8 @@ def loan_portfolio_analysis(dim_loans: DataFrame) -> DataFrame:
 def transaction_trends(dim_date: DataFrame, fct: DataFrame, corrected: bool = False) -> DataFrame:
     """Daily volume and channel mix over the calendar.
 
-    By default an empty calendar day reports one transaction, as the original
-    model counts rows after its left join; ``corrected`` reports zero.
+    By default an empty calendar day reports one transaction, the report's
+    established definition, which counts rows after a left join; ``corrected`` reports zero.
     Transactions are aggregated per day before meeting the calendar.
     """
     device = F.col("device_category")
