@@ -789,7 +789,33 @@ FROM (SELECT * FROM (SELECT DISTINCT * FROM raw_transactions)
       SELECT * FROM (SELECT DISTINCT * FROM raw_transactions_delta)
       WHERE id NOT IN (SELECT id FROM raw_transactions))"""
 
-MODELS["transfer_network_components"] = None  # iterative; stated by tests instead
+_UNDIRECTED = """
+SELECT DISTINCT sender_account_id AS src, receiver_account_id AS dst FROM raw_transactions
+WHERE receiver_account_id IS NOT NULL AND receiver_account_id <> sender_account_id
+UNION SELECT DISTINCT receiver_account_id, sender_account_id FROM raw_transactions
+WHERE receiver_account_id IS NOT NULL AND receiver_account_id <> sender_account_id"""
+
+MODELS["transfer_network_components"] = f"""
+WITH RECURSIVE edges AS ({_UNDIRECTED}),
+nodes AS (SELECT sender_account_id AS node FROM raw_transactions WHERE sender_account_id IS NOT NULL
+          UNION SELECT receiver_account_id FROM raw_transactions WHERE receiver_account_id IS NOT NULL),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other)
+SELECT node AS account_id, min(other) AS component_id, count(DISTINCT other) AS component_size
+FROM reach GROUP BY node"""
+
+MODELS["fraud_exposure_hops"] = f"""
+WITH RECURSIVE edges AS ({_UNDIRECTED}),
+seeds AS (SELECT DISTINCT sender_account_id AS node FROM raw_transactions WHERE fraud_flag),
+walk(node, seed, hops) AS (
+  SELECT node, node, 0 FROM seeds
+  UNION SELECT e.dst, w.seed, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.node WHERE w.hops < 3),
+nearest AS (SELECT node, min(hops) AS hops FROM walk GROUP BY node)
+SELECT n.node AS account_id, CAST(n.hops AS INTEGER) AS hops, count(DISTINCT w.seed) AS nearest_seeds
+FROM nearest n JOIN walk w ON w.node = n.node AND w.hops = n.hops
+GROUP BY n.node, n.hops"""
+
 
 # Queries exposed as statements: each maps to the model that states it.
 QUERY_MODELS = {
