@@ -42,8 +42,12 @@ def as_run_ts(run_ts: dt.datetime | str | None, as_of: dt.date) -> dt.datetime:
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A timestamp-without-time-zone literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp-without-time-zone literal.
+
+    Built from its text so neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def date_lit(value: dt.date) -> Column:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import ts_lit
+
 # Value lists and weights of the generated banking tables.
 CITIES = [
     "New York", "Los Angeles", "Chicago", "Houston", "Phoenix", "Philadelphia", "San Antonio", "San Diego",
@@ -101,11 +103,11 @@ class Draws:
 
     def day(self, column: str, start: dt.date, end: dt.date) -> Column:
         days = (end - start).days
-        return F.timestamp_add("DAY", self.int_range(column, 0, days), F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        return F.timestamp_add("DAY", self.int_range(column, 0, days), ts_lit(dt.datetime.combine(start, dt.time())))
 
     def minute(self, column: str, start: dt.datetime, end: dt.datetime) -> Column:
         minutes = int((end - start).total_seconds() // 60)
-        return F.timestamp_add("MINUTE", self.int_range(column, 0, minutes), F.lit(start).cast("timestamp_ntz"))
+        return F.timestamp_add("MINUTE", self.int_range(column, 0, minutes), ts_lit(start))
 
     def digits(self, column: str, count: int) -> Column:
         return F.lpad(self.int_range(column, 0, 10 ** count - 1).cast("string"), count, "0")
