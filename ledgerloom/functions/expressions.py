@@ -70,11 +70,6 @@ def exact_sum(col: Column) -> Column:
     return F.sum(col.cast(MONEY)).cast("double")
 
 
-def exact_sum_decimal(col: Column) -> Column:
-    """Fixed-point sum kept as decimal, for sums of partial sums."""
-    return F.sum(col.cast(MONEY))
-
-
 def exact_mean(col: Column) -> Column:
     """Mean of the non-NULL values computed from the fixed-point sum."""
     return F.try_divide(F.sum(col.cast(MONEY)).cast("double"), F.count(col).cast("double"))

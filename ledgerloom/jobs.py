@@ -258,9 +258,6 @@ def raw_quality_suite(spark, location):
     return Q.raw_quality_suite(_core(spark, location))
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
 
 # Stored tables and loads ------------------------------------------------------------------
 

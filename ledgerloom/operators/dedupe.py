@@ -39,9 +39,3 @@ def batch_wins(base: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
     batch1 = distinct_by_key(batch, key)
     kept = base1.join(batch1.select(key), on=key, how="left_anti")
     return kept.unionByName(batch1)
-
-
-def first_delivery(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """One row per key, the earliest by ``order_cols`` (used when copies may differ)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_cols])
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -100,16 +100,6 @@ def balance_tier(balance):
     )
 
 
-DIM_ACCOUNT_COLUMNS = [
-    "account_key", "account_id", "customer_id", "account_type", "account_category", "account_status",
-    "currency", "balance", "overdraft_limit", "interest_rate", "opening_date", "account_age_years",
-    "branch_id", "is_overdrawn", "overdrawn_amount", "lifetime_transactions",
-    "lifetime_transaction_volume", "avg_transaction_amount", "fraud_count",
-    "first_transaction_date", "last_transaction_date", "activity_status", "balance_tier",
-    "dw_created_at", "dw_updated_at",
-]
-
-
 def finish_dim_accounts(joined: DataFrame, as_of=None, run_ts=None) -> DataFrame:
     """Defaults, labels and column order of the account dimension from
     staged accounts left-joined to their sender activity."""

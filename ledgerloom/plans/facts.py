@@ -12,20 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
-    MONEY, as_date, as_run_ts, count_when, date_key, first_match, flag, pct, r2, ts_lit,
+    MONEY, as_date, as_run_ts, date_key, first_match, flag, pct, r2, ts_lit,
 )
 from ..operators.joins import salted_join
 
-FCT_TRANSACTION_COLUMNS = [
-    "transaction_key", "transaction_id", "sender_account_key", "receiver_account_key", "date_key",
-    "transaction_timestamp", "transaction_date", "transaction_hour", "day_of_week", "is_weekend",
-    "time_of_day", "transaction_amount", "transaction_type", "transaction_direction",
-    "transaction_size", "transaction_status", "fraud_flag", "geolocation", "latitude", "longitude",
-    "device_used", "device_category", "network_slice_id", "latency_ms", "latency_quality",
-    "slice_bandwidth_mbps", "is_successful", "is_failed", "is_fraud", "is_mobile_transaction",
-    "is_physical_transaction", "is_high_value", "dw_loaded_at",
-]
-
 PAYMENT_TYPES = ["Payment", "Bill Payment", "Direct Debit"]
 CARD_CHANNELS = ["POS", "Web", "Mobile"]
 
