@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..functions import MONEY
 from ..sources.schemas import RAW_SCHEMAS
-from ..sources.store import read_table, remove_staging, table_exists, write_table
+from ..sources.store import overwrite_partitions, read_table, remove_staging, table_exists, write_table
 
 EVENT_DAY = "event_day"
 
@@ -223,3 +223,79 @@ def velocity_windows(events: DataFrame, min_transactions: int = 5) -> DataFrame:
         "sender_account_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "transactions", "volume",
         F.to_date(F.col("w.start")).alias("window_day"),
     )
+
+
+# Maintained activity sessions ---------------------------------------------------------------
+
+SESSION_DAY = "session_day"
+
+
+def maintain_sessions(
+    spark: SparkSession, source: str, store: str, sessions: str, checkpoint: str, gap_minutes: int = 30
+) -> None:
+    """Keep per-account activity sessions current from the transaction stream.
+
+    The sessions table is partitioned by the day a session starts. For each
+    micro-batch only the accounts it touches are re-sessionized, and only
+    over the span of their new rows widened to every stored session that
+    could merge with them (one within the gap of the span). Stored sessions
+    are maximal, so no other session can join. The day partitions that span
+    covers are rewritten; everything else stays. The result equals
+    sessionizing all rows at once, with late rows anywhere in the past.
+    """
+    from ..operators.sessions import sessionize
+    from ..sources.store import clear_partitions
+
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = _append_new(batch.withColumn(EVENT_DAY, F.to_date("timestamp")), store, "id", EVENT_DAY)
+        if fresh is None:
+            return
+        events = read_table(spark, store)
+        spans = fresh.groupBy("sender_account_id").agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
+        have_sessions = table_exists(spark, sessions)
+        if have_sessions:
+            stored = read_table(spark, sessions)
+            near = stored.join(spans, "sender_account_id").filter(
+                (F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap)
+            ).select("sender_account_id", F.col("session_start").alias("_lo"), F.col("session_end").alias("_hi"))
+            spans = spans.unionByName(near).groupBy("sender_account_id").agg(
+                F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")
+            )
+        staging_spans = f"{sessions.rstrip('/')}.spans"
+        write_table(spans, staging_spans)
+        spans = read_table(spark, staging_spans)
+        days = spans.select(F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias(SESSION_DAY)).distinct()
+        rows = (
+            events.join(F.broadcast(days.withColumnRenamed(SESSION_DAY, EVENT_DAY)), EVENT_DAY, "left_semi")
+            .join(spans, "sender_account_id")
+            .filter(F.col("timestamp").between(F.col("_lo"), F.col("_hi")))
+            .drop("_lo", "_hi")
+        )
+        recomputed = sessionize(rows, gap_minutes=gap_minutes).withColumn(SESSION_DAY, F.to_date("session_start"))
+        if have_sessions:
+            kept = (
+                read_table(spark, sessions)
+                .join(F.broadcast(days), SESSION_DAY, "left_semi")
+                .join(spans, "sender_account_id", "left")
+                .filter(F.col("_lo").isNull() | ~F.col("session_start").between(F.col("_lo"), F.col("_hi")))
+                .drop("_lo", "_hi")
+            )
+            rewrite = kept.unionByName(recomputed)
+        else:
+            rewrite = recomputed
+        staging = f"{sessions.rstrip('/')}.batch"
+        write_table(rewrite, staging)
+        staged = read_table(spark, staging)
+        if have_sessions:
+            overwrite_partitions(staged, sessions, SESSION_DAY)
+            emptied = [r[0].isoformat() for r in days.join(staged.select(SESSION_DAY).distinct(), SESSION_DAY, "left_anti").collect()]
+            clear_partitions(spark, sessions, read_table(spark, staging).schema, SESSION_DAY, emptied)
+        else:
+            write_table(staged, sessions, partition_by=SESSION_DAY)
+        remove_staging(spark, staging)
+        remove_staging(spark, staging_spans)
+        remove_staging(spark, f"{store.rstrip('/')}.batch")
+
+    run_available(read_transaction_stream(spark, source), checkpoint, handle)

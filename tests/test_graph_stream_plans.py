@@ -179,3 +179,20 @@ def test_salted_join_equals_plain_join(spark):
 def test_thirty_day_window_reaches_the_scan(spark, small):
     plan = _plan(jobs.branch_performance(spark, small))
     assert "GreaterThanOrEqual(timestamp" in plan
+
+
+def test_streamed_sessions_equal_batch_sessions(spark, small, scratch):
+    from ledgerloom.operators.dedupe import distinct_by_key
+
+    base = os.path.join(small, "raw_transactions.parquet")
+    delta = os.path.join(small, "raw_transactions_delta.parquet")
+    store, sessions = scratch + "/events", scratch + "/sessions"
+    ST.maintain_sessions(spark, base, store, sessions, scratch + "/ck1")
+    ST.maintain_sessions(spark, delta, store, sessions, scratch + "/ck2")  # later batch with late rows
+    streamed = sorted(tuple(r) for r in read_table(spark, sessions).select(
+        "sender_account_id", "session_start", "session_end", "transactions", "volume", "devices").collect())
+    first = distinct_by_key(spark.read.parquet(base), "id")
+    later = distinct_by_key(spark.read.parquet(delta), "id").join(first.select("id"), "id", "left_anti")
+    batch = sorted(tuple(r) for r in sessionize(first.unionByName(later)).select(
+        "sender_account_id", "session_start", "session_end", "transactions", "volume", "devices").collect())
+    assert streamed == batch
