@@ -300,3 +300,17 @@ def test_incremental_load_rejects_schema_change(spark, scratch):
 def test_no_mart_carries_pin_code(spark):
     tx = raw(spark, "raw_transactions", [tx_row(1, 0, "2024-06-01 10:00:00")])
     assert "pin_code" not in FX.fct_transactions(S.stg_transactions(tx)).columns
+
+
+def test_two_ordered_increments_equal_one_full_load(spark, scratch):
+    rows = [tx_row(i, i % 3, f"2024-0{1 + i // 10}-{1 + i % 10:02d} 10:00:00", float(i)) for i in range(40)]
+    whole = raw(spark, "raw_transactions", rows)
+    early = raw(spark, "raw_transactions", [r for r in rows if r["timestamp"] < ts("2024-03-01")])
+    late = raw(spark, "raw_transactions", [r for r in rows if r["timestamp"] >= ts("2024-03-01")])
+    run = dt.datetime(2024, 12, 31)
+    W.incremental_transaction_load(spark, whole, scratch + "/one", run)
+    W.incremental_transaction_load(spark, early, scratch + "/two", run)
+    W.incremental_transaction_load(spark, late, scratch + "/two", run)
+    one = sorted(tuple(r) for r in read_table(spark, scratch + "/one").collect())
+    two = sorted(tuple(r) for r in read_table(spark, scratch + "/two").collect())
+    assert one == two and len(one) == 40
