@@ -118,11 +118,13 @@ class Draws:
         return F.concat(F.upper(F.substring(first, 1, 1)), F.substring(first, 2, 10), second)
 
 
-def _rows(spark: SparkSession, rows: int, partitions: int) -> DataFrame:
-    return spark.range(0, rows, 1, numPartitions=max(1, partitions))
+def _rows(spark: SparkSession, rows: int, partitions: int | None) -> DataFrame:
+    """Row ids split over ``partitions`` tasks, by default the cluster's cores."""
+    count = partitions or spark.sparkContext.defaultParallelism
+    return spark.range(0, rows, 1, numPartitions=max(1, count))
 
 
-def generate_branches(spark: SparkSession, rows: int = 50, seed: int = 42, partitions: int = 8) -> DataFrame:
+def generate_branches(spark: SparkSession, rows: int = 50, seed: int = 42, partitions: int | None = None) -> DataFrame:
     d = Draws(seed, "branches")
     return _rows(spark, rows, partitions).select(
         F.col("id"),
@@ -137,7 +139,7 @@ def generate_branches(spark: SparkSession, rows: int = 50, seed: int = 42, parti
 
 
 def generate_customers(
-    spark: SparkSession, rows: int = 5000, branches: int = 50, seed: int = 42, partitions: int = 8
+    spark: SparkSession, rows: int = 5000, branches: int = 50, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     d = Draws(seed, "customers")
     first, last = d.word("first_name"), d.word("last_name")
@@ -162,7 +164,7 @@ def generate_customers(
 
 
 def generate_accounts(
-    spark: SparkSession, rows: int = 8000, customers: int = 5000, branches: int = 50, seed: int = 42, partitions: int = 8
+    spark: SparkSession, rows: int = 8000, customers: int = 5000, branches: int = 50, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     d = Draws(seed, "accounts")
     account_type = d.weighted("account_type", ACCOUNT_TYPES)
@@ -190,7 +192,7 @@ CASH_TYPES = ["Deposit", "Withdrawal", "ATM Withdrawal"]
 
 
 def generate_transactions(
-    spark: SparkSession, rows: int = 50000, accounts: int = 8000, seed: int = 42, partitions: int = 8
+    spark: SparkSession, rows: int = 50000, accounts: int = 8000, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     d = Draws(seed, "transactions")
     tx_type = d.weighted("transaction_type", TRANSACTION_TYPES)
@@ -228,7 +230,7 @@ def generate_transactions(
 
 
 def generate_cards(
-    spark: SparkSession, rows: int = 6000, accounts: int = 8000, customers: int = 5000, seed: int = 42, partitions: int = 8
+    spark: SparkSession, rows: int = 6000, accounts: int = 8000, customers: int = 5000, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     d = Draws(seed, "cards")
     base = _rows(spark, rows, partitions).select(
@@ -254,7 +256,7 @@ def generate_cards(
 
 
 def generate_loans(
-    spark: SparkSession, rows: int = 2000, customers: int = 5000, accounts: int = 8000, seed: int = 42, partitions: int = 8
+    spark: SparkSession, rows: int = 2000, customers: int = 5000, accounts: int = 8000, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     d = Draws(seed, "loans")
     base = _rows(spark, rows, partitions).select(
@@ -279,7 +281,7 @@ def generate_loans(
 
 
 def generate_device_events(
-    spark: SparkSession, rows: int = 2000, devices: int = 1000, seed: int = 42, partitions: int = 4
+    spark: SparkSession, rows: int = 2000, devices: int = 1000, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     """Device events from a pool of devices; country, maker and model are drawn
     from the device, not the event, so they are fixed per device."""
@@ -307,7 +309,7 @@ def generate_all(
     spark: SparkSession,
     transactions: int = 50000,
     seed: int = 42,
-    partitions: int = 8,
+    partitions: int | None = None,
     branches: int = 50,
     customers: int | None = None,
     accounts: int | None = None,

@@ -19,7 +19,9 @@ in tables instead, maintained by ``foreachBatch``:
   it touches, not by the history.
 
 Checkpoints live under the folder the caller passes, normally inside the
-shared ``spark.checkpoint.dir``; a stopped query restarts from there.
+shared ``spark.checkpoint.dir``; a stopped query restarts from there. Each
+job drains what is available and returns, or, given ``every`` (a trigger
+interval), keeps running and returns the running query.
 """
 
 from __future__ import annotations
@@ -75,19 +77,32 @@ def _append_new(batch: DataFrame, store: str, key: str, partition_by: str) -> Da
 
 
 def run_available(
-    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str | None = None
-) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str | None = None,
+    every: str | None = None,
+):
+    """Run the stream through ``handler``.
+
+    By default everything available now is processed in micro-batches and
+    the call returns when done. With ``every`` (such as ``"1 minute"``) the
+    query keeps running on that processing-time trigger and is returned to
+    the caller, who stops it; either way it resumes from ``checkpoint``.
+    """
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
+    if every:
+        return query
     query.awaitTermination()
+    return None
 
 
 # Ingest into the transaction fact ---------------------------------------------------------
 
-def ingest_transactions(spark: SparkSession, source: str, sink: str, checkpoint: str, run_ts: dt.datetime) -> None:
+def ingest_transactions(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, run_ts: dt.datetime, every: str | None = None
+):
     """Stream raw transactions into the date-partitioned transaction fact.
 
     The first delivery of each id is kept; later deliveries of an id already
@@ -104,13 +119,13 @@ def ingest_transactions(spark: SparkSession, source: str, sink: str, checkpoint:
         _append_new(rows, sink, "transaction_key", "transaction_date")
         remove_staging(spark, f"{sink.rstrip('/')}.batch")
 
-    run_available(read_transaction_stream(spark, source), checkpoint, handle)
+    return run_available(read_transaction_stream(spark, source), checkpoint, handle, every=every)
 
 
 def stream_fraud_events(
     spark: SparkSession, source: str, accounts: DataFrame, customers: DataFrame, sink: str, checkpoint: str,
-    run_ts: dt.datetime,
-) -> None:
+    run_ts: dt.datetime, every: str | None = None,
+):
     """Append flagged transactions, enriched with the sender's owner, as they arrive.
 
     Accounts and customers are static tables joined to the stream; one row
@@ -131,7 +146,7 @@ def stream_fraud_events(
         _append_new(events, sink, "transaction_key", "transaction_date")
         remove_staging(spark, f"{sink.rstrip('/')}.batch")
 
-    run_available(read_transaction_stream(spark, source), checkpoint, handle)
+    return run_available(read_transaction_stream(spark, source), checkpoint, handle, every=every)
 
 
 # Maintained day-partitioned aggregates ------------------------------------------------------
@@ -140,8 +155,9 @@ Aggregate = Callable[[DataFrame], DataFrame]
 
 
 def maintain_aggregates(
-    spark: SparkSession, source: str, store: str, checkpoint: str, aggregates: dict[str, tuple[str, Aggregate, int]]
-) -> None:
+    spark: SparkSession, source: str, store: str, checkpoint: str, aggregates: dict[str, tuple[str, Aggregate, int]],
+    every: str | None = None,
+):
     """Keep day-partitioned aggregate tables current from the transaction stream.
 
     ``aggregates`` maps a target folder to ``(day column, function, spill days)``.
@@ -173,7 +189,7 @@ def maintain_aggregates(
             remove_staging(spark, staging)
         remove_staging(spark, f"{store.rstrip('/')}.batch")
 
-    run_available(read_transaction_stream(spark, source), checkpoint, handle)
+    return run_available(read_transaction_stream(spark, source), checkpoint, handle, every=every)
 
 
 def aggregate_schema(spark: SparkSession, fn: Aggregate, day_col: str):
@@ -231,8 +247,9 @@ SESSION_DAY = "session_day"
 
 
 def maintain_sessions(
-    spark: SparkSession, source: str, store: str, sessions: str, checkpoint: str, gap_minutes: int = 30
-) -> None:
+    spark: SparkSession, source: str, store: str, sessions: str, checkpoint: str, gap_minutes: int = 30,
+    every: str | None = None,
+):
     """Keep per-account activity sessions current from the transaction stream.
 
     The sessions table is partitioned by the day a session starts. For each
@@ -298,4 +315,4 @@ def maintain_sessions(
         remove_staging(spark, staging_spans)
         remove_staging(spark, f"{store.rstrip('/')}.batch")
 
-    run_available(read_transaction_stream(spark, source), checkpoint, handle)
+    return run_available(read_transaction_stream(spark, source), checkpoint, handle, every=every)
