@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .joins import salted_join
 
 
 def transfer_edges(transactions: DataFrame, directed: bool = False) -> DataFrame:
@@ -86,8 +87,10 @@ def k_hop_exposure(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> Dat
     reached = frontier.select("node", F.lit(0).alias("hops"), F.lit(1).cast("long").alias("nearest_seeds"))
     reached = _persist_step(reached)
     for hop in range(1, max_hops + 1):
+        # A hub account pairs many frontier rows with many edges on one key;
+        # the salted join spreads hub keys' edges over several tasks.
         step = (
-            frontier.join(edges.select(F.col("src").alias("node"), "dst"), "node")
+            salted_join(edges.select(F.col("src").alias("node"), "dst"), frontier, "node", "dst")
             .select(F.col("dst").alias("node"), "seed")
             .distinct()
             .join(reached.select("node"), "node", "left_anti")
