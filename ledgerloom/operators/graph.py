@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from ..sources.store import Stage
 from .joins import salted_join
 
 
@@ -42,36 +43,50 @@ def _persist_step(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` where the component is the smallest node id reachable.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and stay inside the component, and pointer
-    jumping halves label chains, so rounds grow with the logarithm of the
-    diameter rather than the diameter.
+    Edges are rewritten until they form stars around each component's
+    smallest node. The large-star step ties every larger neighbour of a node
+    to the smallest one, the small-star step does so for the node and its
+    smaller neighbours. Both keep components whole, and the rounds needed grow
+    with the logarithm of the component's size. A node's smallest neighbour is
+    a map-side combined minimum that is joined back, so adaptive execution can
+    split the rows of a hub. The loop ends only when a round changes no edge.
     """
-    labels = _persist_step(nodes.select("node", F.col("node").alias("label")))
-    e = edges.select(F.col("src").alias("node"), "dst").cache()
-    for _ in range(max_iterations):
-        from_neighbours = e.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
-            "node"
-        ).agg(F.min("nl").alias("nl"))
-        stepped = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+    stage = Stage(nodes.sparkSession, "components")
+    links = stage.keep(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+        .distinct()
+    )
+    state = _edge_state(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        smallest = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
+        larger = (
+            both.join(smallest, "node")
+            .filter((F.col("other") > F.col("node")) & (F.col("other") != F.col("m")))
+            .select(F.col("other").alias("node"), F.col("m").alias("other"))
+            .distinct()
         )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("a.label") == F.col("l"), "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        new_labels = _persist_step(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        smallest = larger.groupBy("node").agg(F.min("other").alias("m"))
+        smaller = (
+            larger.join(smallest, "node")
+            .filter(F.col("other") != F.col("m"))
+            .select(F.col("other").alias("node"), F.col("m").alias("other"))
+        )
+        links = stage.keep(smaller.unionByName(smallest.withColumnRenamed("m", "other")).distinct())
+        before, state = state, _edge_state(links)
+        if state == before:
             break
-    e.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+    return nodes.join(links, "node", "left").select("node", F.coalesce("other", "node").alias("component"))
+
+
+def _edge_state(links: DataFrame) -> tuple:
+    """Number of edges and a sum over their hashes: equal only for equal edge sets."""
+    hashed = F.xxhash64("node", "other").cast("decimal(38,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(hashed)).first())
 
 
 def k_hop_exposure(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFrame:

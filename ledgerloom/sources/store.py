@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import scratch_path
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
     """Store ``df`` as Parquet at ``path``, optionally partitioned by one column."""
@@ -84,6 +86,29 @@ def remove_staging(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+class Stage:
+    """The latest result of an iterative job, held as a table in the shared folder.
+
+    Each :meth:`keep` writes a new table, which every executor can read again
+    after a loss, and then removes the table it wrote before, so that the
+    rounds of a job do not pile up.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.path: str | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` and return the stored rows; earlier results become invalid."""
+        path = scratch_path(self.spark, self.name)
+        write_table(df, path)
+        before, self.path = self.path, path
+        if before:
+            remove_staging(self.spark, before)
+        return read_table(self.spark, path, df.schema)
+
+
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: str, values: list) -> None:
     """Empty the given partitions of a stored table with Spark's own overwrite.
 
