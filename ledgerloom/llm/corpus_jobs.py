@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .benchmark_overlap import benchmark_matches
+from .personal_data import find_personal_data, personal_data_summary
 from .piece_encoding import encode_and_decode
 from .quality_neighbours import quality_scores
 from .quality_rules import apply_quality_rules
@@ -74,3 +76,13 @@ def document_token_files(spark: SparkSession, location: str, tokenizers: str | N
 def document_groups(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprint of each document and the group of near copies it belongs to."""
     return near_duplicates(read_table(spark, location, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items found in each."""
+    return benchmark_matches(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document has personal data, by kind."""
+    return personal_data_summary(find_personal_data(read_table(spark, location, "documents")))

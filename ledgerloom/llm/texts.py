@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Everything but letters, digits and apostrophes of lower-case UTF-8 text becomes a blank.
+PLAIN = bytes(b if chr(b) in string.ascii_lowercase + string.digits + "'" or b > 127 else 32 for b in range(256))
 # Texts handled together inside a task; longer groups only cost memory.
 SLICE_BYTES = 4_000_000
 
@@ -17,6 +20,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a text in lower case, without punctuation and symbols."""
+    return text.decode().lower().encode().translate(PLAIN).split()
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_column: int = 1) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches where their texts pass ``SLICE_BYTES``, so that memory
     stays bounded when a batch holds many long documents."""
@@ -44,6 +52,8 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield pa.RecordBatch.from_pydict(work(part.column(0).to_pylist(), part.column(1).to_pylist()))
+            done = work(part.column(0).to_pylist(), part.column(1).to_pylist())
+            if len(next(iter(done.values()))):
+                yield pa.RecordBatch.from_pydict(done)
 
     return rows.mapInArrow(run, schema)

@@ -8,7 +8,6 @@ cannot by itself make a text look toxic.
 
 from __future__ import annotations
 
-import string
 from collections import Counter
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .features import fit_logistic, labelled_sample, scored, sigmoid
+from .texts import plain_words
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
@@ -25,21 +25,12 @@ IDENTITY_TERMS = (
     "refugees", "gay", "lesbian", "straight", "transgender", "black", "white", "asian", "african", "european",
     "american", "mexican", "disabled", "deaf", "blind", "old", "young", "poor", "rich",
 )
-# Lower case; anything that is neither letter nor apostrophe ends a word.
-PLAIN = bytes(
-    b + 32 if chr(b) in string.ascii_uppercase else b if chr(b) in string.ascii_lowercase + "'" or b > 127 else 32
-    for b in range(256)
-)
 VOCABULARY = 800
 MIN_DOCUMENTS = 5
 # Weight of the penalty on absolute weights while words are picked.
 SELECTION = 1e-2
 
 
-def words_of(text: bytes) -> set[bytes]:
-    return set(text.translate(PLAIN).split())
-
-
 def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1.0) -> tuple[dict[bytes, float], float]:
     """Weight per word and intercept.
 
@@ -49,7 +40,7 @@ def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1
     word, so that every term is covered however rare it is.
     """
     # Copies of a text would let its chance words count many times.
-    found = [words_of(text) for text in texts]
+    found = [set(plain_words(text)) for text in texts]
     known = {(frozenset(words), label): words for words, label in zip(found, labels, strict=True)}
     found, y = list(known.values()), np.array([label for _, label in known], np.float32)
     toxic, other = Counter(), Counter()
@@ -103,7 +94,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, sample_rows: int =
 
     def score(texts: list[bytes]) -> np.ndarray:
         weight, known, start = shared.value
-        sums = [sum(map(weight.__getitem__, known.intersection(t.translate(PLAIN).split()))) for t in texts]
+        sums = [sum(map(weight.__getitem__, known.intersection(plain_words(t)))) for t in texts]
         return sigmoid(np.array(sums) + start)
 
     return scored(documents, score, FOLDS, HELD_OUT_FOLD, THRESHOLD)
