@@ -19,6 +19,7 @@ from .personal_data import find_personal_data, personal_data_summary
 from .piece_encoding import encode_and_decode
 from .quality_neighbours import quality_scores
 from .quality_rules import apply_quality_rules
+from .repeated_spans import remove_repeated
 from .simhash import near_duplicates
 from .texts import read_table
 from .token_counts import count_tokens
@@ -86,3 +87,9 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, location: str) -> DataFrame:
     """Where each document has personal data, by kind."""
     return personal_data_summary(find_personal_data(read_table(spark, location, "documents")))
+
+
+def document_repeated_spans(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document stands earlier in the corpus, and a digest of the rest."""
+    done = remove_repeated(read_table(spark, location, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
