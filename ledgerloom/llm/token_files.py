@@ -16,6 +16,7 @@ escaped values.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,14 @@ BLOCK = 1024
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60], np.uint64)
 COUNTS = (60 // WIDTHS).astype(np.int64)
 ESCAPE = len(WIDTHS) - 1
+
+
+def _selector_for(values: np.ndarray) -> np.ndarray:
+    """The selector of the fewest bits that hold each value."""
+    return np.searchsorted(np.uint64(1) << WIDTHS[:-1], values, side="right").astype(np.int8)
+
+
+NEEDED = _selector_for(np.arange(1 << 16, dtype=np.uint64))
 # Ids gathered before a segment is closed; a segment holds whole documents.
 SEGMENT_IDS = 1 << 20
 
@@ -46,15 +55,21 @@ def pack(ids: np.ndarray) -> bytes:
     escaped = values >> np.uint64(60) > 0
     escapes = values[escaped]
     values[escaped] = np.arange(len(escapes), dtype=np.uint64)
-    need = np.searchsorted(np.uint64(1) << WIDTHS[:-1], values, side="right").astype(np.int8)
+    if len(ids) and ids.max() < len(NEEDED):
+        need = NEEDED[values.astype(np.uint16)]
+    else:
+        need = _selector_for(values)
     need[escaped] = ESCAPE
-    # For each position, the widest-packing selector under which the next ids all fit.
-    place = np.arange(BLOCK, dtype=np.int32)
+    # For each position, the selector under which most of the next ids fit in
+    # one word. "highest" is the largest need among the next "covered" ids.
     selector = np.full(values.shape, ESCAPE, np.int8)
-    for s in range(ESCAPE - 1, int(need.min(initial=ESCAPE)) - 1, -1):
-        stop = np.where(need > s, place, np.int32(BLOCK + 60))
-        stop = np.minimum.accumulate(stop[:, ::-1], axis=1)[:, ::-1]
-        selector[stop - place >= COUNTS[s]] = s
+    highest, covered = np.concatenate([need, np.zeros((blocks, 60), np.int8)], axis=1), 1
+    for s in range(ESCAPE - 1, -1, -1):
+        further = int(COUNTS[s]) - covered
+        if further:
+            highest = np.maximum(highest[:, :-further], highest[:, further:])
+            covered += further
+        selector[highest[:, :BLOCK] <= s] = s
     # Walk all blocks together: each step takes one word of every unfinished block.
     taken, row, at = [], np.arange(blocks), np.zeros(blocks, np.int64)
     while len(row):
@@ -122,7 +137,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not tables:
-            tables.append(WordTable(*shared.value, convert=lambda ids: np.array(ids, np.int32).tobytes()))
+            tables.append(WordTable(*shared.value, convert=lambda ids: array("i", ids).tobytes()))
         shard, first = TaskContext.get().partitionId(), 0
         names: list = []
         coded: list[bytes] = []
