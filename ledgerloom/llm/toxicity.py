@@ -43,6 +43,8 @@ def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1
     found = [set(plain_words(text)) for text in texts]
     known = {(frozenset(words), label): words for words, label in zip(found, labels, strict=True)}
     found, y = list(known.values()), np.array([label for _, label in known], np.float32)
+    if not found:
+        return {}, fit_logistic(np.zeros((0, 0), np.float32), y, ridge=1.0)[1]
     toxic, other = Counter(), Counter()
     for words, label in zip(found, y, strict=True):
         (toxic if label else other).update(words)
