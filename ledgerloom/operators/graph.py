@@ -122,7 +122,8 @@ def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 500
 ) -> DataFrame:
     """``node, rank`` by PageRank with uniform teleport; dangling nodes spread
-    their rank uniformly. Iterates until the largest change is below ``tol``.
+    their rank uniformly. Iterates until the largest change is below ``tol`` and
+    raises an error if ``max_iterations`` rounds don't suffice.
 
     Out-degrees are joined to the edges once; each round joins the ranks to
     the weighted edges, sums contributions per target, and adds the teleport
@@ -157,5 +158,7 @@ def pagerank(
         ranks = new_ranks.drop("old")
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iterations} rounds")
     weighted.unpersist()
     return ranks.select("node", "rank")

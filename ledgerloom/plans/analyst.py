@@ -191,7 +191,9 @@ def account_running_balance(fct: DataFrame, stg_accounts: DataFrame) -> DataFram
     flows = completed_daily_flows(fct)
     accounts = stg_accounts.select(F.col("account_pk").alias("sender_account_key"), F.col("balance").alias("start_balance"))
     joined = flows.join(accounts, "sender_account_key", "inner")
-    net = F.col("inflow") - F.col("outflow")
+    # A day whose only amounts are NULL has no known flow and changes nothing.
+    zero = F.lit(0).cast(MONEY)
+    net = F.coalesce("inflow", zero) - F.coalesce("outflow", zero)
     w = Window.partitionBy("sender_account_key").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
         F.col("sender_account_key").alias("account_key"), "transaction_date",

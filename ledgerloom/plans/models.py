@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import as_date, as_run_ts
@@ -98,6 +98,15 @@ class Models:
         recent = raw.filter(F.col("timestamp") >= ts_lit(since))
         return FX.fct_transactions(S.stg_transactions(recent, **self._kw()), **self._kw())
 
+    def _fct_where(self, condition: Column) -> DataFrame:
+        """The transaction fact for raw rows that meet ``condition``.
+
+        Repeated deliveries are copies, so they meet it together and the filter
+        can run at the scan, before the rows are shuffled to be de-duplicated.
+        """
+        raw = self._transactions if self._transactions is not None else self.raw.transactions
+        return FX.fct_transactions(S.stg_transactions(raw.filter(condition), **self._kw()), **self._kw())
+
     @cached_property
     def fct_customer_daily_summary_recent(self) -> DataFrame:
         """Customer daily summary rows of the 30-day window, from :attr:`fct_recent`."""
@@ -145,7 +154,8 @@ class Models:
     @cached_property
     def fct_fraud_events(self) -> DataFrame:
         return FX.fct_fraud_events(
-            self.fct_transactions, self.stg_accounts, self.stg_customers, hot_senders=self.hot_senders, **self._kw()
+            self._fct_where(F.col("fraud_flag")), self.stg_accounts, self.stg_customers,
+            hot_senders=self.hot_senders, **self._kw()
         )
 
     @cached_property
@@ -173,13 +183,16 @@ class Models:
     @cached_property
     def fct_loan_payments(self) -> DataFrame:
         return FX.fct_loan_payments(
-            self.dim_loans, self.stg_accounts, self.fct_transactions, hot_senders=self.hot_senders, **self._kw()
+            self.dim_loans, self.stg_accounts, self._fct_where(F.col("transaction_type").isin(*FX.PAYMENT_TYPES)),
+            hot_senders=self.hot_senders, **self._kw()
         )
 
     @cached_property
     def fct_card_transactions(self) -> DataFrame:
         return FX.fct_card_transactions(
-            self.dim_cards, self.stg_accounts, self.fct_transactions, hot_senders=self.hot_senders, **self._kw()
+            self.dim_cards, self.stg_accounts,
+            self._fct_where(S.device_category(F.col("device_used")).isin(*FX.CARD_CHANNELS)),
+            hot_senders=self.hot_senders, **self._kw()
         )
 
     # reports

@@ -13,6 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import Stage
+
 FEATURES = ["last_30d_transactions", "last_30d_volume", "total_balance_across_accounts"]
 
 
@@ -31,14 +33,20 @@ def standardise(df: DataFrame, columns: list[str]) -> DataFrame:
     return joined.select(*[c for c in df.columns], *scaled)
 
 
-def kmeans_segments(segmentation: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2, 3), max_iter: int = 300) -> DataFrame:
-    """``customer_key, cluster`` for every customer of the segmentation report."""
+def kmeans_segments(segmentation: DataFrame, k: int = 5, seeds: tuple[int, ...] = (1, 2, 3), max_iter: int = 1000) -> DataFrame:
+    """``customer_key, cluster`` for every customer of the segmentation report.
+
+    Each start runs until no centre moves; one that still moves after
+    ``max_iter`` rounds raises an error, so no unfinished clustering is returned.
+    """
     z = standardise(segmentation.select("customer_key", *FEATURES), FEATURES)
     assembled = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="features").transform(z)
-    assembled = assembled.select("customer_key", "features").cache()
+    assembled = Stage(segmentation.sparkSession, "segments").keep(assembled.select("customer_key", "features"))
     best = None
     for seed in seeds:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(assembled)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"clusters still change after {max_iter} rounds")
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

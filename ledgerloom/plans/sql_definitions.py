@@ -579,8 +579,8 @@ JOIN stg_customers c ON c.customer_pk = a.customer_id
 GROUP BY c.customer_segment, t.device_category"""
 
 MODELS["account_running_balance"] = """
-SELECT f.sender_account_key AS account_key, f.transaction_date, (f.inflow - f.outflow)::DOUBLE AS net_daily_change,
-  sum(f.inflow - f.outflow) OVER (PARTITION BY f.sender_account_key ORDER BY f.transaction_date
+SELECT f.sender_account_key AS account_key, f.transaction_date, (coalesce(f.inflow, 0) - coalesce(f.outflow, 0))::DOUBLE AS net_daily_change,
+  sum(coalesce(f.inflow, 0) - coalesce(f.outflow, 0)) OVER (PARTITION BY f.sender_account_key ORDER BY f.transaction_date
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS running_net,
   a.balance AS start_balance
 FROM flows f JOIN stg_accounts a ON a.account_pk = f.sender_account_key"""
@@ -681,7 +681,6 @@ MODELS["referential_integrity_check"] = "\nUNION ALL\n".join(
 )
 
 MODELS["generated_rule_check"] = """
-SELECT * FROM (
   SELECT 'overdraft_non_checking' AS rule_name,
     count(*) FILTER (WHERE overdraft_limit <> 0 AND account_type IS DISTINCT FROM 'Checking') AS violations FROM raw_accounts
   UNION ALL SELECT 'card_limit_non_credit', count(*) FILTER (WHERE (credit_limit <> 0 OR available_credit <> 0)
@@ -692,8 +691,7 @@ SELECT * FROM (
     AND transaction_type IN ('Deposit', 'Withdrawal', 'ATM Withdrawal')) FROM tx
   UNION ALL SELECT 'amount_out_of_range', count(*) FILTER (WHERE transaction_amount IS NULL
     OR transaction_amount < 0.01 OR transaction_amount > 50000) FROM tx
-  UNION ALL SELECT 'latency_out_of_range', count(*) FILTER (WHERE latency_ms NOT BETWEEN 10 AND 500) FROM tx
-) r WHERE violations > 0"""
+  UNION ALL SELECT 'latency_out_of_range', count(*) FILTER (WHERE latency_ms NOT BETWEEN 10 AND 500) FROM tx"""
 
 MODELS["quarantine_invalid_transactions"] = """
 SELECT id, transaction_id, reason AS quarantine_reason, reason IS NULL AS is_valid FROM (

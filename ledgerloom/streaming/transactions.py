@@ -165,14 +165,22 @@ def maintain_aggregates(
     column. ``spill days`` is for windows that start before midnight and end
     after it: a row of day ``d`` can then change aggregate days ``d - spill``
     to ``d``, and aggregate day ``D`` reads rows of days ``D`` to ``D + spill``.
+
+    A stopped micro-batch runs again from the start. Its rows may be stored by
+    then, so the days to refresh are those of the whole micro-batch, not only
+    those of newly stored rows.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(EVENT_DAY, F.to_date("timestamp"))
-        fresh = _append_new(rows, store, "id", EVENT_DAY)
-        if fresh is None:
+        _append_new(rows, store, "id", EVENT_DAY)
+        if not table_exists(spark, store):
             return
         events = read_table(spark, store)
+        touched = [r[0] for r in rows.select(EVENT_DAY).distinct().collect()]  # dates only
+        if not touched:
+            return
+        fresh = spark.createDataFrame([(day,) for day in touched], f"{EVENT_DAY} date")
         for target, (day_col, fn, spill) in aggregates.items():
             days = fresh.select(F.explode(F.sequence(F.date_sub(EVENT_DAY, spill), F.col(EVENT_DAY))).alias(day_col)).distinct()
             reach = days.select(F.explode(F.sequence(F.col(day_col), F.date_add(day_col, spill))).alias(EVENT_DAY)).distinct()
@@ -266,8 +274,10 @@ def maintain_sessions(
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _append_new(batch.withColumn(EVENT_DAY, F.to_date("timestamp")), store, "id", EVENT_DAY)
-        if fresh is None:
+        # As the micro-batch may run again after a stop, its whole span counts, stored rows included.
+        fresh = batch.withColumn(EVENT_DAY, F.to_date("timestamp"))
+        _append_new(fresh, store, "id", EVENT_DAY)
+        if not table_exists(spark, store):
             return
         events = read_table(spark, store)
         spans = fresh.groupBy("sender_account_id").agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))

@@ -31,7 +31,7 @@ def test_same_rows_for_any_partition_count(spark):
 def test_rules_and_keys_hold(spark):
     tables = _small(spark, 8)
     rules = Q.generated_rule_check(tables).collect()
-    assert rules == []
+    assert len(rules) == 7 and all(r.violations == 0 for r in rules)
     integrity = Q.referential_integrity_check(tables).collect()
     assert all(r.orphan_rows == 0 for r in integrity)
     devices = Q.device_consistency_check(tables["device_events"])
