@@ -40,7 +40,8 @@ def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1
     word, so that every term is covered however rare it is.
     """
     # Copies of a text would let its chance words count many times.
-    found = [set(plain_words(text)) for text in texts]
+    one: dict[bytes, bytes] = {}  # each word is held once, however many texts have it
+    found = [{one.setdefault(word, word) for word in plain_words(text)} for text in texts]
     known = {(frozenset(words), label): words for words, label in zip(found, labels, strict=True)}
     found, y = list(known.values()), np.array([label for _, label in known], np.float32)
     if not found:
@@ -68,7 +69,9 @@ def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1
         changes[row, ((own[0] if own else 0) + 1 + row % (len(terms) - 1)) % len(terms)] += 1
     # On a common scale, rare telling words are learnt as fast as frequent ones.
     mean, spread = x.mean(axis=0), np.sqrt(x.var(axis=0) + 1e-3)
-    x, changes = (x - mean) / spread, changes / spread
+    x -= mean
+    x /= spread
+    changes /= spread
     first, _ = fit_logistic(x, y, ridge=1e-5, lasso=SELECTION, changes=changes, change_weight=change_weight)
     # The first pass picks words; the second learns their weights without shrinking them.
     picked = np.flatnonzero(first)
@@ -80,7 +83,7 @@ def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1
     return {word: float(weights[k]) for word, k in index.items() if weights[k]}, offset - float(mean @ weights)
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> DataFrame:
+def toxicity_scores(documents: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> DataFrame:
     """``doc_id, held_out, score, predicted``, one row per document row.
 
     ``labels`` holds ``doc_id, toxic``; at most ``sample_rows`` labelled
@@ -90,8 +93,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, sample_rows: int =
     rows are scored each; a NULL ``doc_id`` is kept.
     """
     sample = labelled_sample(documents, labels, "toxic", FOLDS, HELD_OUT_FOLD, sample_rows)
-    rows = sorted(sample.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label").collect())
-    weights, offset = fit_toxicity([r.text.encode() for r in rows], [r.label for r in rows])
+    rows = sorted(sample.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "label").collect())
+    weights, offset = fit_toxicity([r.text for r in rows], [r.label for r in rows])
     shared = documents.sparkSession.sparkContext.broadcast((weights, frozenset(weights), offset))
 
     def score(texts: list[bytes]) -> np.ndarray:
