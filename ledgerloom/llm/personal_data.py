@@ -170,12 +170,14 @@ def mask_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
     All columns stay. Where spans overlap, the text between the first start and
     the last end is replaced once, by the first one's kind. NULL texts stay NULL.
     """
+    longest = max(documents.columns, key=len)
+    key, held = f"{longest}_key", f"{longest}_spans"  # longer than any column, so they clash with none
     found = find_personal_data(documents, rounds).filter(F.size("spans") > 0)
-    spans = found.groupBy("row_key").agg(F.first("spans").alias("_spans")).withColumnRenamed("row_key", "_row_key")
-    keyed = documents.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
+    spans = found.groupBy("row_key").agg(F.first("spans").alias(held)).withColumnRenamed("row_key", key)
+    keyed = documents.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
     text = F.col("text")
     masked = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
+        held, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
         lambda done, s: F.when(s["start"] >= done["at"], F.struct(
             s["end"].alias("at"),
             F.concat(done["parts"], F.array(
@@ -184,5 +186,5 @@ def mask_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
         )).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["parts"].alias("parts"))),
         lambda done: F.concat(F.concat_ws("", done["parts"]), F.substr(text, done["at"] + 1)),
     )
-    joined = keyed.join(spans, "_row_key", "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(text)).select(*documents.columns)
+    joined = keyed.join(spans, key, "left")
+    return joined.withColumn("text", F.when(F.col(held).isNotNull(), masked).otherwise(text)).select(*documents.columns)
