@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .operators import quality as Q
 from .operators.dedupe import distinct_by_key
 from .plans import analyst as A
+from .plans import monitoring as MO
 from .plans.models import Models
 from .sources.raw import RawTables
 from .sources.schemas import CORE_TABLES
@@ -493,7 +494,7 @@ def approx_heavy_sender_accounts(spark, location, share: float = 0.01):
     """
     tx = distinct_by_key(RawTables(spark, location).transactions.select("id", "sender_account_id"), "id")
     per_sender = tx.groupBy("sender_account_id").agg(F.count(F.lit(1)).alias("approx_transactions"))
-    total = tx.agg(F.count(F.lit(1)).alias("_n"))
+    total = per_sender.agg(F.sum("approx_transactions").alias("_n"))
     return per_sender.crossJoin(F.broadcast(total)).filter(F.col("approx_transactions") > F.col("_n") * share).select(
         "sender_account_id", "approx_transactions"
     )
@@ -512,3 +513,62 @@ def customer_kmeans_segments(spark, location, k: int = 5, as_of=None):
     from .plans.segments import kmeans_segments
 
     return kmeans_segments(models(spark, location, as_of).customer_segmentation, k)
+
+
+# Monitoring -------------------------------------------------------------------------------
+
+def impossible_travel_alerts(spark, location, max_kmh: float = 900.0):
+    """Transactions made too far from the account's previous one to have travelled in between."""
+    return MO.impossible_travel_alerts(RawTables(spark, location).transactions, max_kmh)
+
+
+def round_trip_transfers(spark, location):
+    """Transfers that bring money back to the account it left within 30 days."""
+    return MO.round_trip_transfers(RawTables(spark, location).transactions)
+
+
+def loan_repayment_forecast(spark, location, as_of=None):
+    """Payments and interest that open loans bring in per month and loan type."""
+    return MO.loan_repayment_forecast(RawTables(spark, location).loans, as_of)
+
+
+def transaction_version_history(spark, location):
+    """Every version of each transaction across the three deliveries."""
+    raw = RawTables(spark, location)
+    return MO.transaction_version_history([raw.transactions, raw.transactions_delta, raw["raw_transactions_delta2"]])
+
+
+def scheduled_warehouse_runs(spark, location, target: str | None = None):
+    """The whole warehouse run again after each of the three deliveries; every model's rows per run."""
+    from .plans import warehouse as W
+    from .session import scratch_path
+
+    raw = RawTables(spark, location)
+    deliveries = [
+        (raw.transactions, "2024-12-31"), (raw.transactions_delta, "2025-01-14"), (raw["raw_transactions_delta2"], "2025-01-28"),
+    ]
+    return W.scheduled_runs(raw, deliveries, target or scratch_path(spark, "scheduled"))
+
+
+def generated_tables_check(spark, location, rows: dict[str, int] | None = None, seed: int = 42):
+    """Generate all raw tables by the stated label weights and compare the shares drawn.
+
+    ``rows`` gives rows per table; any other table gets as many as the stored one has ids.
+    """
+    from .plans import generate as G
+    from .session import scratch_path
+    from .sources.store import publish
+
+    raw = RawTables(spark, location)
+    weights: dict[tuple[str, str], list[tuple[str, int]]] = {}
+    for r in raw["generator_weights"].orderBy("id").collect():  # a short, fixed list
+        weights.setdefault((r.table_name, r.column_name), []).append((r.label, r.weight))
+    sizes = {
+        t: (rows or {}).get(t) or max(raw[t].agg(F.count_distinct("id")).first()[0], 1) for t in (*CORE_TABLES, "device_events")
+    }
+    generated = G.generate_all(
+        spark, seed=seed, weights=weights, device_events=sizes["device_events"],
+        **{t.removeprefix("raw_"): sizes[t] for t in CORE_TABLES},
+    )
+    target = scratch_path(spark, "generated")
+    return G.check_generated_tables({t: publish(df, t, "table", target) for t, df in generated.items()}, weights)

@@ -2,7 +2,7 @@
 
 Nodes are accounts and edges come from transactions with a receiver. Each
 iteration is a join of the current node state with the edge list plus an
-aggregation, and its result is checkpointed into the shared checkpoint
+aggregation, and its result is stored in the shared checkpoint
 folder so lineage stays short and a lost executor only recomputes one
 iteration. The driver only reads one number per iteration (how much
 changed) to decide when to stop.
@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
 from ..sources.store import Stage
-from .joins import salted_join
+from .joins import hot_keys, salted_join
 
 
 def transfer_edges(transactions: DataFrame, directed: bool = False) -> DataFrame:
@@ -38,11 +37,6 @@ def transfer_nodes(transactions: DataFrame) -> DataFrame:
     return senders.unionByName(receivers).filter(F.col("node").isNotNull()).distinct()
 
 
-def _persist_step(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` where the component is the smallest node id reachable.
 
@@ -98,9 +92,12 @@ def k_hop_exposure(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> Dat
     the level that first reaches it, so the work is proportional to the
     answer (the sum of nearest-seed counts), not to all seed pairs.
     """
-    frontier = _persist_step(seeds.select(F.col("node"), F.col("node").alias("seed")).distinct())
+    spark = seeds.sparkSession
+    edges = Stage(spark, "edges").keep(edges)
+    latest, found = Stage(spark, "frontier"), Stage(spark, "reached")
+    frontier = latest.keep(seeds.select(F.col("node"), F.col("node").alias("seed")).distinct())
     reached = frontier.select("node", F.lit(0).alias("hops"), F.lit(1).cast("long").alias("nearest_seeds"))
-    reached = _persist_step(reached)
+    reached = found.keep(reached)
     for hop in range(1, max_hops + 1):
         # A hub account pairs many frontier rows with many edges on one key;
         # the salted join spreads hub keys' edges over several tasks.
@@ -110,11 +107,11 @@ def k_hop_exposure(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> Dat
             .distinct()
             .join(reached.select("node"), "node", "left_anti")
         )
-        frontier = _persist_step(step)
+        frontier = latest.keep(step)
         level = frontier.groupBy("node").agg(F.count(F.lit(1)).alias("nearest_seeds")).select(
             "node", F.lit(hop).alias("hops"), "nearest_seeds"
         )
-        reached = _persist_step(reached.unionByName(level))
+        reached = found.keep(reached.unionByName(level))
     return reached
 
 
@@ -133,13 +130,17 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).cache()
+    spark = nodes.sparkSession
+    weighted = Stage(spark, "weighted-edges").keep(edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    hubs = Stage(spark, "hubs").keep(hot_keys(weighted, "src"))
+    latest = Stage(spark, "ranks")
     has_out = out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    base = _persist_step(nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    ranks = _persist_step(base.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
+    base = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    ranks = latest.keep(base.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     for _ in range(max_iterations):
         dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        contrib = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
+        sources = ranks.select(F.col("node").alias("src"), "rank")
+        contrib = salted_join(weighted, sources, "src", "dst", hot=hubs).groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         new_ranks = (
@@ -152,13 +153,12 @@ def pagerank(
             )
         )
         # Each round reads the previous ranks three times, so the plan would
-        # grow geometrically without a cut; every round is checkpointed.
-        new_ranks = _persist_step(new_ranks)
+        # grow geometrically without a cut; every round is stored.
+        new_ranks = latest.keep(new_ranks)
         delta = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new_ranks.drop("old")
         if delta is None or delta < tol:
             break
     else:
         raise RuntimeError(f"ranks still change by {delta} after {max_iterations} rounds")
-    weighted.unpersist()
     return ranks.select("node", "rank")

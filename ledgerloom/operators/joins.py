@@ -5,15 +5,17 @@ join sends all of that key's rows to one task. :func:`salted_join` finds the
 hot keys first and spreads only their rows:
 
 1. Count rows per key on the large side (a map-side combined aggregate) and
-   keep keys holding more than ``hot_share`` of all rows. There are at most
-   ``1 / hot_share`` such keys, so that small key list is safe to broadcast.
-2. Rows of hot keys on the large side get a salt in ``0 .. buckets - 1``
-   from a hash of a row-unique column; every other row gets salt 0.
+   keep keys with more rows than one task should get. That is ``task_rows``, or a
+   hundred-thousandth of all rows if that is more, so there are fewer than
+   100,000 such keys and the list is safe to broadcast.
+2. Each hot key gets as many buckets as it fills tasks. Its rows on the large
+   side get a salt below that number from a hash of a row-unique column; every
+   other row gets salt 0.
 3. Rows of hot keys on the small side are replicated once per salt; other
    rows keep salt 0.
 4. The join runs on (key, salt). Each large-side row meets exactly the
    small-side rows of its key, once, so inner and left-outer results are
-   unchanged, and a hot key's work is split over ``buckets`` tasks.
+   unchanged, and a hot key's work is split over as many tasks as it needs.
 """
 
 from __future__ import annotations
@@ -22,14 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = 0.01) -> DataFrame:
-    """Keys holding more than ``hot_share`` of the rows; at most ``1 / hot_share`` rows."""
+TASK_ROWS = 100_000
+MAX_HOT_KEYS = 100_000
+
+
+def hot_keys(df: DataFrame, key: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Keys with more rows than one task should get, and their number of ``_buckets``."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     return (
         counts.crossJoin(F.broadcast(total))
-        .filter(F.col("_n") > F.col("_total") * F.lit(hot_share))
-        .select(key, F.lit(True).alias("_hot"))
+        .withColumn("_size", F.greatest(F.lit(float(task_rows)), F.col("_total") / MAX_HOT_KEYS))
+        .filter(F.col("_n") > F.col("_size"))
+        .select(key, F.ceil(F.col("_n") / F.col("_size")).cast("int").alias("_buckets"))
     )
 
 
@@ -39,8 +46,7 @@ def salted_join(
     key: str,
     row_id: str,
     how: str = "inner",
-    buckets: int = 64,
-    hot_share: float = 0.01,
+    task_rows: int = TASK_ROWS,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``large`` to ``small`` on ``key`` (same name on both sides) with hot keys salted.
@@ -48,17 +54,17 @@ def salted_join(
     ``row_id`` is a column of ``large`` that differs between its rows (such
     as a transaction key); it spreads a hot key's rows over the buckets.
     ``how`` is ``inner`` or ``left`` (``large`` preserved). ``hot`` may pass
-    a precomputed hot-key list (column ``key`` plus ``_hot``), for example
+    a hot-key list from :func:`hot_keys`, for example
     counted from a one-column scan of the raw table: which keys are salted
     only changes where rows are processed, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot if hot is not None else hot_keys(large, key, hot_share))
+    hot = F.broadcast(hot if hot is not None else hot_keys(large, key, task_rows))
     salted_large = large.join(hot, key, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(row_id)), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
-    ).drop("_hot")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
+        F.coalesce(F.pmod(F.xxhash64(F.col(row_id)), F.col("_buckets")), F.lit(0)).cast("int"),
+    ).drop("_buckets")
+    salts = F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)
+    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_buckets")
     return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -18,6 +18,8 @@ from ..operators.joins import salted_join
 
 PAYMENT_TYPES = ["Payment", "Bill Payment", "Direct Debit"]
 CARD_CHANNELS = ["POS", "Web", "Mobile"]
+# Accounts that one task expands over the calendar of the daily balance.
+ACCOUNTS_PER_TASK = 5000
 
 
 def _ts(as_of, run_ts):
@@ -183,72 +185,56 @@ def fct_daily_account_balance(
     and zero measures and repeat once per idle date. With ``corrected`` the dates come from
     the grid, so every (account, date) cell is distinct.
 
-    The grid is never built by a join. Active cells are the daily flows
-    joined to their account. Idle cells are generated per account: the
-    account's active dates (at most one per distinct date) are gathered into
-    a small array, and each account row is expanded against the one-row
-    broadcast list of all dates, minus its active dates (or, for the NULL-
-    dated rows, into as many copies as it has idle dates). The list holds
-    one entry per distinct date, so its size is bounded by the calendar span.
+    The grid is never built by a join. Each account's active days (at most one
+    entry per distinct date) are gathered into an array next to the account.
+    The idle days are added to it from the one-row broadcast list of all dates
+    (or, for the NULL-dated rows, as many blank entries as the account has idle
+    dates), and the array is expanded. The list of dates is bounded by the
+    calendar, and the transactions are read and freed from repeats once.
     """
     flows = completed_daily_flows(fct)
     accounts = stg_accounts.select("account_pk", "account_type", "balance")
-    ts = _ts(as_of, run_ts)
+    zero = F.lit(0).cast(MONEY)
     # A day whose only amounts are NULL sums to NULL; such cells report 0.
-    inflow = F.coalesce(F.col("inflow"), F.lit(0).cast(MONEY))
-    outflow = F.coalesce(F.col("outflow"), F.lit(0).cast(MONEY))
-    active = flows.join(accounts, flows["sender_account_key"] == accounts["account_pk"], "inner").select(
-        F.col("account_pk").alias("account_key"),
-        date_key(F.col("transaction_date")).alias("date_key"),
-        "transaction_date", "account_type",
-        F.col("balance").alias("current_balance"),
-        inflow.cast("double").alias("daily_inflow"),
-        outflow.cast("double").alias("daily_outflow"),
-        (inflow - outflow).cast("double").alias("net_daily_change"),
-        F.col("transaction_count").cast("long").alias("transaction_count"),
-        F.col("fraud_count").cast("long").alias("fraud_count"),
-        ts.alias("dw_created_at"),
-    )
-    active_dates = flows.groupBy(F.col("sender_account_key").alias("account_pk")).agg(
-        F.collect_list("transaction_date").alias("_active")
-    )
+    inflow, outflow = F.coalesce("inflow", zero), F.coalesce("outflow", zero)
+
+    def cell(day, money_in, money_out, net, transactions, frauds):
+        return F.struct(
+            day.cast("date").alias("transaction_date"), money_in.cast("double").alias("daily_inflow"),
+            money_out.cast("double").alias("daily_outflow"), net.cast("double").alias("net_daily_change"),
+            transactions.cast("long").alias("transaction_count"), frauds.cast("long").alias("fraud_count"),
+        )
+
+    def idle_cell(day):
+        return cell(day, *[F.lit(0)] * 5)
+
+    used = cell(F.col("transaction_date"), inflow, outflow, inflow - outflow, F.col("transaction_count"), F.col("fraud_count"))
+    active_days = flows.groupBy(F.col("sender_account_key").alias("account_pk")).agg(F.collect_list(used).alias("_active"))
     # ``dates`` may come from a one-column scan of the raw rows (copies share
     # their date), which spares a second de-duplication of the transactions.
     day_source = dates if dates is not None else fct.select("transaction_date")
     dates = day_source.distinct().agg(F.collect_list("transaction_date").alias("_dates"))
-    # Each account row expands into one row per idle date, so this stage's
-    # output is hundreds of times its input. Adaptive execution would size
-    # its partitions by the small input and could leave one task doing all
-    # the expansion; spreading the account rows over the cluster's cores
-    # first keeps every core busy.
-    spread = fct.sparkSession.sparkContext.defaultParallelism
+    # Each account expands into one row per date, hundreds of times the input,
+    # which adaptive execution does not foresee. The number of tasks therefore
+    # follows the number of accounts.
+    spark = fct.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, accounts.count() // ACCOUNTS_PER_TASK)
     per_account = (
-        accounts.join(active_dates, "account_pk", "left")
-        .repartition(spread, "account_pk")
-        .crossJoin(F.broadcast(dates))
+        accounts.join(active_days, "account_pk", "left").repartition(tasks, "account_pk").crossJoin(F.broadcast(dates))
     )
-    active_list = F.coalesce(F.col("_active"), F.array().cast("array<date>"))
+    active = F.coalesce("_active", F.array().cast(active_days.schema["_active"].dataType))
+    known = F.transform(active, lambda day: day["transaction_date"])
     if corrected:
-        idle_date = F.explode(F.array_except(F.col("_dates"), active_list)).alias("transaction_date")
-        idle = per_account.select("account_pk", "account_type", "balance", idle_date)
-        idle_key = date_key(F.col("transaction_date"))
-        idle_date_col = F.col("transaction_date")
+        idle = F.transform(F.array_except("_dates", known), idle_cell)
     else:
-        copies = F.greatest(F.size("_dates") - F.size(F.array_intersect(active_list, F.col("_dates"))), F.lit(0))
-        idle = per_account.select(
-            "account_pk", "account_type", "balance", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")
-        )
-        idle_key = F.lit(None).cast("int")
-        idle_date_col = F.lit(None).cast("date")
-    zero = F.lit(0.0)
-    idle_rows = idle.select(
-        F.col("account_pk").alias("account_key"), idle_key.alias("date_key"), idle_date_col.alias("transaction_date"),
-        "account_type", F.col("balance").alias("current_balance"),
-        zero.alias("daily_inflow"), zero.alias("daily_outflow"), zero.alias("net_daily_change"),
-        F.lit(0).cast("long").alias("transaction_count"), F.lit(0).cast("long").alias("fraud_count"),
-        ts.alias("dw_created_at"),
+        idle = F.array_repeat(idle_cell(F.lit(None)), F.size("_dates") - F.size(F.array_intersect(known, F.col("_dates"))))
+    cells = per_account.select("account_pk", "account_type", "balance", F.inline(F.concat(active, idle)))
+    return cells.select(
+        F.col("account_pk").alias("account_key"), date_key(F.col("transaction_date")).alias("date_key"),
+        "transaction_date", "account_type", F.col("balance").alias("current_balance"),
+        "daily_inflow", "daily_outflow", "net_daily_change", "transaction_count", "fraud_count",
+        _ts(as_of, run_ts).alias("dw_created_at"),
     )
-    return active.unionByName(idle_rows)
 
 
 def payment_status(paid, scheduled):

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import ts_lit
+from ..operators import quality as Q
 
 # Value lists and weights of the generated banking tables.
 CITIES = [
@@ -66,11 +68,15 @@ MAKERS = ["Arvex", "Boltra", "Cindel", "Dovran", "Estir"]
 MODEL_LINES = ["Nova", "Pulse", "Core", "Edge", "Flux"]
 
 
+# Labels as text with their weights, by table and column.
+Weights = dict[tuple[str, str], list[tuple[str, int]]]
+
+
 class Draws:
     """Hash-based draws for one table and seed."""
 
-    def __init__(self, seed: int, table: str, key: str = "id"):
-        self.seed, self.table, self.key = seed, table, key
+    def __init__(self, seed: int, table: str, weights: Weights | None = None, key: str = "id"):
+        self.seed, self.table, self.weights, self.key = seed, table, weights or {}, key
 
     def h(self, column: str, key: Column | None = None) -> Column:
         """A non-negative 62-bit draw for ``column`` of the current row (or of ``key``)."""
@@ -89,6 +95,10 @@ class Draws:
         return F.element_at(arr, (F.pmod(self.h(column, key), F.lit(len(values))) + 1).cast("int"))
 
     def weighted(self, column: str, pairs: Sequence[tuple], key: Column | None = None) -> Column:
+        """A label of ``pairs``, or of the given weights for this column, which hold labels as text."""
+        if stated := self.weights.get((self.table, column)):
+            kind = type(pairs[0][0])
+            pairs = [(label == "true" if kind is bool else kind(label), weight) for label, weight in stated]
         total = sum(w for _, w in pairs)
         draw = F.pmod(self.h(column, key), F.lit(total))
         expr, cum = None, 0
@@ -124,8 +134,11 @@ def _rows(spark: SparkSession, rows: int, partitions: int | None) -> DataFrame:
     return spark.range(0, rows, 1, numPartitions=max(1, count))
 
 
-def generate_branches(spark: SparkSession, rows: int = 50, seed: int = 42, partitions: int | None = None) -> DataFrame:
-    d = Draws(seed, "branches")
+def generate_branches(
+    spark: SparkSession, rows: int = 50, seed: int = 42, partitions: int | None = None,
+    weights: Weights | None = None,
+) -> DataFrame:
+    d = Draws(seed, "raw_branches", weights)
     return _rows(spark, rows, partitions).select(
         F.col("id"),
         F.format_string("BR%05d", F.col("id")).alias("branch_code"),
@@ -139,9 +152,10 @@ def generate_branches(spark: SparkSession, rows: int = 50, seed: int = 42, parti
 
 
 def generate_customers(
-    spark: SparkSession, rows: int = 5000, branches: int = 50, seed: int = 42, partitions: int | None = None
+    spark: SparkSession, rows: int = 5000, branches: int = 50, seed: int = 42, partitions: int | None = None,
+    weights: Weights | None = None,
 ) -> DataFrame:
-    d = Draws(seed, "customers")
+    d = Draws(seed, "raw_customers", weights)
     first, last = d.word("first_name"), d.word("last_name")
     return _rows(spark, rows, partitions).select(
         F.col("id"),
@@ -153,27 +167,28 @@ def generate_customers(
         F.concat_ws("-", F.lit("+1"), d.digits("p1", 3), d.digits("p2", 3), d.digits("p3", 4)).alias("phone"),
         d.day("date_of_birth", dt.date(1950, 1, 1), dt.date(2005, 12, 31)).alias("date_of_birth"),
         d.day("registration_date", dt.date(2015, 1, 1), dt.date(2024, 12, 31)).alias("registration_date"),
-        d.weighted("segment", SEGMENTS).alias("customer_segment"),
-        d.weighted("risk", RISK_PROFILES).alias("risk_profile"),
+        d.weighted("customer_segment", SEGMENTS).alias("customer_segment"),
+        d.weighted("risk_profile", RISK_PROFILES).alias("risk_profile"),
         d.int_range("credit_score", 300, 850).cast("int").alias("credit_score"),
         d.money("annual_income", 15000, 500000).alias("annual_income"),
-        d.weighted("employment", EMPLOYMENT).alias("employment_status"),
+        d.weighted("employment_status", EMPLOYMENT).alias("employment_status"),
         d.int_range("branch_id", 0, branches - 1).alias("branch_id"),
         d.weighted("is_active", ACTIVE_FLAG).alias("is_active"),
     )
 
 
 def generate_accounts(
-    spark: SparkSession, rows: int = 8000, customers: int = 5000, branches: int = 50, seed: int = 42, partitions: int | None = None
+    spark: SparkSession, rows: int = 8000, customers: int = 5000, branches: int = 50, seed: int = 42, partitions: int | None = None,
+    weights: Weights | None = None,
 ) -> DataFrame:
-    d = Draws(seed, "accounts")
+    d = Draws(seed, "raw_accounts", weights)
     account_type = d.weighted("account_type", ACCOUNT_TYPES)
     base = _rows(spark, rows, partitions).select(
         F.col("id"),
         F.format_string("ACC%010d", F.col("id")).alias("account_id"),
         d.int_range("customer_id", 0, customers - 1).alias("customer_id"),
         account_type.alias("account_type"),
-        d.weighted("status", ACCOUNT_STATUSES).alias("account_status"),
+        d.weighted("account_status", ACCOUNT_STATUSES).alias("account_status"),
         d.weighted("currency", CURRENCIES).alias("currency"),
         d.money("balance", -5000, 250000).alias("balance"),
         d.money("overdraft", 0, 5000).alias("_overdraft"),
@@ -192,9 +207,10 @@ CASH_TYPES = ["Deposit", "Withdrawal", "ATM Withdrawal"]
 
 
 def generate_transactions(
-    spark: SparkSession, rows: int = 50000, accounts: int = 8000, seed: int = 42, partitions: int | None = None
+    spark: SparkSession, rows: int = 50000, accounts: int = 8000, seed: int = 42, partitions: int | None = None,
+    weights: Weights | None = None,
 ) -> DataFrame:
-    d = Draws(seed, "transactions")
+    d = Draws(seed, "raw_transactions", weights)
     tx_type = d.weighted("transaction_type", TRANSACTION_TYPES)
     base = _rows(spark, rows, partitions).select(
         F.col("id"),
@@ -204,10 +220,10 @@ def generate_transactions(
         d.money("amount", 0.01, 50000).alias("transaction_amount"),
         tx_type.alias("transaction_type"),
         d.minute("timestamp", dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31, 23, 59)).alias("timestamp"),
-        d.weighted("status", TRANSACTION_STATUSES).alias("_status"),
-        d.weighted("fraud", FRAUD_FLAG).alias("_fraud"),
-        d.weighted("device", DEVICES).alias("device_used"),
-        d.choice("slice", SLICES).alias("network_slice_id"),
+        d.weighted("transaction_status", TRANSACTION_STATUSES).alias("_status"),
+        d.weighted("fraud_flag", FRAUD_FLAG).alias("_fraud"),
+        d.weighted("device_used", DEVICES).alias("device_used"),
+        d.weighted("network_slice_id", [(name, 1) for name in SLICES]).alias("network_slice_id"),
         d.int_range("latency", 10, 500).cast("int").alias("latency_ms"),
         d.int_range("bandwidth", 10, 1000).cast("int").alias("slice_bandwidth_mbps"),
         d.int_range("pin", 1000, 9999).cast("int").alias("pin_code"),
@@ -230,17 +246,18 @@ def generate_transactions(
 
 
 def generate_cards(
-    spark: SparkSession, rows: int = 6000, accounts: int = 8000, customers: int = 5000, seed: int = 42, partitions: int | None = None
+    spark: SparkSession, rows: int = 6000, accounts: int = 8000, customers: int = 5000, seed: int = 42, partitions: int | None = None,
+    weights: Weights | None = None,
 ) -> DataFrame:
-    d = Draws(seed, "cards")
+    d = Draws(seed, "raw_cards", weights)
     base = _rows(spark, rows, partitions).select(
         F.col("id"),
         F.concat_ws("-", d.digits("g1", 4), d.digits("g2", 4), d.digits("g3", 4), d.digits("g4", 4)).alias("card_number"),
         d.int_range("account_id", 0, accounts - 1).alias("account_id"),
         d.int_range("customer_id", 0, customers - 1).alias("customer_id"),
         d.weighted("card_type", CARD_TYPES).alias("card_type"),
-        d.weighted("network", CARD_NETWORKS).alias("card_network"),
-        d.weighted("status", CARD_STATUSES).alias("card_status"),
+        d.weighted("card_network", CARD_NETWORKS).alias("card_network"),
+        d.weighted("card_status", CARD_STATUSES).alias("card_status"),
         d.day("issue_date", dt.date(2020, 1, 1), dt.date(2024, 12, 31)).alias("issue_date"),
         d.day("expiry_date", dt.date(2025, 1, 1), dt.date(2029, 12, 31)).alias("expiry_date"),
         d.money("limit", 500, 50000).alias("_limit"),
@@ -256,9 +273,10 @@ def generate_cards(
 
 
 def generate_loans(
-    spark: SparkSession, rows: int = 2000, customers: int = 5000, accounts: int = 8000, seed: int = 42, partitions: int | None = None
+    spark: SparkSession, rows: int = 2000, customers: int = 5000, accounts: int = 8000, seed: int = 42, partitions: int | None = None,
+    weights: Weights | None = None,
 ) -> DataFrame:
-    d = Draws(seed, "loans")
+    d = Draws(seed, "raw_loans", weights)
     base = _rows(spark, rows, partitions).select(
         F.col("id"),
         F.format_string("LOAN%08d", F.col("id")).alias("loan_id"),
@@ -268,10 +286,10 @@ def generate_loans(
         d.money("amount", 5000, 500000).alias("loan_amount"),
         d.money("balance", 0, 500000).alias("_balance"),
         d.money("rate", 2.5, 18.5).alias("interest_rate"),
-        d.weighted("term", TERMS).cast("int").alias("term_months"),
+        d.weighted("term_months", TERMS).cast("int").alias("term_months"),
         d.money("payment", 100, 5000).alias("monthly_payment"),
         d.day("start_date", dt.date(2020, 1, 1), dt.date(2024, 12, 31)).alias("start_date"),
-        d.weighted("status", LOAN_STATUSES).alias("loan_status"),
+        d.weighted("loan_status", LOAN_STATUSES).alias("loan_status"),
     )
     balance = F.when(F.col("_balance") > F.col("loan_amount"), F.col("loan_amount") * 0.6).otherwise(F.col("_balance"))
     return base.select(
@@ -281,11 +299,12 @@ def generate_loans(
 
 
 def generate_device_events(
-    spark: SparkSession, rows: int = 2000, devices: int = 1000, seed: int = 42, partitions: int | None = None
+    spark: SparkSession, rows: int = 2000, devices: int = 1000, seed: int = 42, partitions: int | None = None,
+    weights: Weights | None = None,
 ) -> DataFrame:
     """Device events from a pool of devices; country, maker and model are drawn
     from the device, not the event, so they are fixed per device."""
-    d = Draws(seed, "device_events")
+    d = Draws(seed, "device_events", weights)
     device = d.int_range("device", 0, devices - 1)
     base = _rows(spark, rows, partitions).withColumn("_device", device)
     dev = F.col("_device")
@@ -300,7 +319,7 @@ def generate_device_events(
             F.lit("#"),
             d.int_range("model_n", 1, 11, dev).cast("string"),
         ).alias("model_line"),
-        d.choice("event_type", DEVICE_EVENT_TYPES).alias("event_type"),
+        d.weighted("event_type", [(name, 1) for name in DEVICE_EVENT_TYPES]).alias("event_type"),
         d.minute("event_ts", dt.datetime(2020, 1, 1, 1, 0), dt.datetime(2020, 12, 31, 23, 59)).alias("event_ts"),
     )
 
@@ -316,6 +335,7 @@ def generate_all(
     cards: int | None = None,
     loans: int | None = None,
     device_events: int = 2000,
+    weights: Weights | None = None,
 ) -> dict[str, DataFrame]:
     """All raw tables at sizes proportional to the transaction count."""
     customers = customers or max(1, transactions // 10)
@@ -323,11 +343,65 @@ def generate_all(
     cards = cards or max(1, transactions * 3 // 25)
     loans = loans or max(1, transactions // 25)
     return {
-        "raw_branches": generate_branches(spark, branches, seed, partitions),
-        "raw_customers": generate_customers(spark, customers, branches, seed, partitions),
-        "raw_accounts": generate_accounts(spark, accounts, customers, branches, seed, partitions),
-        "raw_cards": generate_cards(spark, cards, accounts, customers, seed, partitions),
-        "raw_loans": generate_loans(spark, loans, customers, accounts, seed, partitions),
-        "raw_transactions": generate_transactions(spark, transactions, accounts, seed, partitions),
-        "device_events": generate_device_events(spark, device_events, max(1, device_events // 2), seed, partitions),
+        "raw_branches": generate_branches(spark, branches, seed, partitions, weights),
+        "raw_customers": generate_customers(spark, customers, branches, seed, partitions, weights),
+        "raw_accounts": generate_accounts(spark, accounts, customers, branches, seed, partitions, weights),
+        "raw_cards": generate_cards(spark, cards, accounts, customers, seed, partitions, weights),
+        "raw_loans": generate_loans(spark, loans, customers, accounts, seed, partitions, weights),
+        "raw_transactions": generate_transactions(spark, transactions, accounts, seed, partitions, weights),
+        "device_events": generate_device_events(spark, device_events, max(1, device_events // 2), seed, partitions, weights),
     }
+
+
+def measured_labels(tables: dict[str, DataFrame], weights: Weights) -> DataFrame:
+    """``table_name, column_name, label, n``: how often each weighted label was drawn.
+
+    Statuses are counted where no fraud could change them, fraud flags where the
+    amount could not, and countries once per device.
+    """
+    unchanged = {
+        "transaction_status": ~F.col("fraud_flag"),
+        "fraud_flag": F.col("transaction_amount") <= 10000,
+    }
+    parts = []
+    for table in dict.fromkeys(table for table, _ in weights):
+        columns = [column for name, column in weights if name == table]
+        cells = tables[table].select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.when(unchanged.get(c, F.lit(True)), F.col(c).cast("string")).alias("label"))
+            for c in columns if c != "country"
+        ])))
+        if "country" in columns:
+            per_device = tables[table].groupBy("device_id").agg(F.min("country").alias("label"))
+            cells = cells.unionByName(per_device.select(F.lit("country").alias("column_name"), "label"))
+        counts = cells.filter(F.col("label").isNotNull()).groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counts.select(F.lit(table).alias("table_name"), "column_name", "label", "n"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_generated_tables(tables: dict[str, DataFrame], weights: Weights) -> DataFrame:
+    """Each stated label with its expected and its observed share, and the
+    table's rows and rule violations."""
+    spark = tables["raw_branches"].sparkSession
+    stated = spark.createDataFrame(
+        [(table, column, label, 100 * weight / sum(w for _, w in pairs))
+         for (table, column), pairs in weights.items() for label, weight in pairs],
+        "table_name string, column_name string, label string, expected_percent double",
+    )
+    sizes = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("table_rows")).select(F.lit(name).alias("table_name"), "table_rows")
+        for name, df in tables.items()
+    ])
+    orphans = Q.referential_integrity_check(tables).select(F.col("child_table").alias("table_name"), F.col("orphan_rows").alias("n"))
+    broken = Q.rule_violations(tables).select("table_name", F.col("violations").alias("n")).unionByName(orphans)
+    broken = broken.groupBy("table_name").agg(F.sum("n").alias("broken"))
+    found = measured_labels(tables, weights)
+    measured = found.groupBy("table_name", "column_name").agg(F.sum("n").alias("measured_rows"))
+    return (
+        stated.join(sizes, "table_name").join(broken, "table_name", "left")
+        .join(measured, ["table_name", "column_name"], "left").join(found, ["table_name", "column_name", "label"], "left")
+        .select(
+            "table_name", "column_name", "label", "table_rows", F.coalesce("broken", F.lit(0)).alias("rule_violations"),
+            "expected_percent", F.coalesce("measured_rows", F.lit(0)).alias("measured_rows"),
+            (F.coalesce("n", F.lit(0)) * 100.0 / F.col("measured_rows")).alias("observed_percent"),
+        )
+    )

@@ -43,13 +43,20 @@ class Models:
         run_ts: dt.datetime | str | None = None,
         calendar: tuple[str, str] = ("2024-01-01", "2024-12-31"),
         transactions: DataFrame | None = None,
+        fact: DataFrame | None = None,
+        sent: DataFrame | None = None,
     ):
+        """``transactions`` replaces the raw ones. ``fact`` is a stored transaction
+        fact that the other facts and the reports then read. ``sent`` holds the staged
+        transactions that the activity columns of the dimensions are taken from."""
         self.raw = raw
         self.spark = raw.spark
         self.as_of = as_date(as_of)
         self.run_ts = as_run_ts(run_ts, self.as_of)
         self.calendar = calendar
-        self._transactions = transactions
+        self._transactions = transactions if transactions is not None else raw.transactions
+        self._fact = fact
+        self._sent = sent
 
     def _kw(self):
         return {"as_of": self.as_of, "run_ts": self.run_ts}
@@ -80,8 +87,7 @@ class Models:
 
     @cached_property
     def stg_transactions(self) -> DataFrame:
-        raw = self._transactions if self._transactions is not None else self.raw.transactions
-        return S.stg_transactions(raw, **self._kw())
+        return S.stg_transactions(self._transactions, **self._kw())
 
     @cached_property
     def fct_recent(self) -> DataFrame:
@@ -93,9 +99,10 @@ class Models:
         """
         from ..functions import ts_lit
 
-        raw = self._transactions if self._transactions is not None else self.raw.transactions
+        if self._fact is not None:
+            return self._fact
         since = dt.datetime.combine(self.as_of - dt.timedelta(days=30), dt.time())
-        recent = raw.filter(F.col("timestamp") >= ts_lit(since))
+        recent = self._transactions.filter(F.col("timestamp") >= ts_lit(since))
         return FX.fct_transactions(S.stg_transactions(recent, **self._kw()), **self._kw())
 
     def _fct_where(self, condition: Column) -> DataFrame:
@@ -104,8 +111,9 @@ class Models:
         Repeated deliveries are copies, so they meet it together and the filter
         can run at the scan, before the rows are shuffled to be de-duplicated.
         """
-        raw = self._transactions if self._transactions is not None else self.raw.transactions
-        return FX.fct_transactions(S.stg_transactions(raw.filter(condition), **self._kw()), **self._kw())
+        if self._fact is not None:
+            return self._fact.filter(condition)
+        return FX.fct_transactions(S.stg_transactions(self._transactions.filter(condition), **self._kw()), **self._kw())
 
     @cached_property
     def fct_customer_daily_summary_recent(self) -> DataFrame:
@@ -118,8 +126,11 @@ class Models:
         scan; used only to spread those accounts' rows in joins."""
         from ..operators.joins import hot_keys
 
-        raw = self._transactions if self._transactions is not None else self.raw.transactions
-        return hot_keys(raw.select("sender_account_id"), "sender_account_id")
+        return hot_keys(self._transactions.select("sender_account_id"), "sender_account_id")
+
+    @cached_property
+    def sent_transactions(self) -> DataFrame:
+        return self._sent if self._sent is not None else self.stg_transactions
 
     # dimensions
     @cached_property
@@ -132,11 +143,11 @@ class Models:
 
     @cached_property
     def dim_accounts(self) -> DataFrame:
-        return D.dim_accounts(self.stg_accounts, self.stg_transactions, **self._kw())
+        return D.dim_accounts(self.stg_accounts, self.sent_transactions, **self._kw())
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return D.dim_customers(self.stg_customers, self.stg_accounts, self.stg_transactions, **self._kw())
+        return D.dim_customers(self.stg_customers, self.stg_accounts, self.sent_transactions, **self._kw())
 
     @cached_property
     def dim_cards(self) -> DataFrame:
@@ -149,7 +160,7 @@ class Models:
     # facts
     @cached_property
     def fct_transactions(self) -> DataFrame:
-        return FX.fct_transactions(self.stg_transactions, **self._kw())
+        return self._fact if self._fact is not None else FX.fct_transactions(self.stg_transactions, **self._kw())
 
     @cached_property
     def fct_fraud_events(self) -> DataFrame:
@@ -165,8 +176,9 @@ class Models:
     @cached_property
     def transaction_dates(self) -> DataFrame:
         """Distinct transaction dates (any status) from a one-column raw scan."""
-        raw = self._transactions if self._transactions is not None else self.raw.transactions
-        return raw.select(F.to_date("timestamp").alias("transaction_date")).distinct()
+        if self._fact is not None:
+            return self._fact.select("transaction_date").distinct()
+        return self._transactions.select(F.to_date("timestamp").alias("transaction_date")).distinct()
 
     @cached_property
     def fct_daily_account_balance(self) -> DataFrame:

@@ -815,6 +815,71 @@ FROM nearest n JOIN walk w ON w.node = n.node AND w.hops = n.hops
 GROUP BY n.node, n.hops"""
 
 
+MODELS["impossible_travel_alerts"] = """
+WITH placed AS (
+  SELECT *, try_cast(trim(split_part(geolocation, ',', 1)) AS DOUBLE) AS lat,
+         try_cast(trim(split_part(geolocation, ',', 2)) AS DOUBLE) AS lon
+  FROM (SELECT DISTINCT * FROM raw_transactions) WHERE geolocation IS NOT NULL),
+moves AS (
+  SELECT id, sender_account_id, fraud_flag, lat, lon, lag(id) OVER w AS previous_id, lag(lat) OVER w AS lat0,
+         lag(lon) OVER w AS lon0, (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w)) / 6e7 AS minutes_between
+  FROM placed WINDOW w AS (PARTITION BY sender_account_id ORDER BY "timestamp", id)),
+measured AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lat0) / 2), 2)
+         + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2)))) AS distance_km
+  FROM moves WHERE previous_id IS NOT NULL)
+SELECT id, sender_account_id, previous_id, distance_km, minutes_between,
+       CASE WHEN minutes_between > 0 THEN distance_km / minutes_between * 60 END AS speed_kmh, fraud_flag
+FROM measured WHERE CASE WHEN minutes_between > 0 THEN distance_km / minutes_between * 60 > 900 ELSE distance_km > 0 END"""
+
+MODELS["round_trip_transfers"] = """
+WITH t AS (
+  SELECT id, sender_account_id AS src, receiver_account_id AS dst, "timestamp" AS at, transaction_amount AS amount
+  FROM (SELECT DISTINCT * FROM raw_transactions)
+  WHERE transaction_status = 'Completed' AND receiver_account_id <> sender_account_id)
+SELECT a.id AS first_id, b.id AS second_id, CAST(NULL AS BIGINT) AS third_id, a.src AS account_id,
+       a.at AS started_at, b.at AS ended_at, a.amount AS amount_out, b.amount AS amount_back
+FROM t a JOIN t b ON b.src = a.dst AND b.dst = a.src AND b.at > a.at AND b.at <= a.at + INTERVAL 720 HOUR
+UNION ALL
+SELECT a.id, b.id, c.id, a.src, a.at, c.at, a.amount, c.amount
+FROM t a JOIN t b ON b.src = a.dst AND b.dst <> a.src AND b.at > a.at
+JOIN t c ON c.src = b.dst AND c.dst = a.src AND c.at > b.at AND c.at <= a.at + INTERVAL 720 HOUR"""
+
+MODELS["loan_repayment_forecast"] = """
+WITH RECURSIVE owing AS (
+  SELECT id, loan_type, outstanding_balance AS balance, interest_rate / 1200 AS rate,
+         coalesce(monthly_payment, 0) AS payment, start_date, term_months
+  FROM raw_loans WHERE loan_status IN ('Active', 'In Arrears') AND outstanding_balance > 0),
+due AS (
+  SELECT id, day, row_number() OVER (PARTITION BY id ORDER BY n) AS k, count(*) OVER (PARTITION BY id) AS months
+  FROM (SELECT id, n, CAST(start_date + to_months(CAST(n AS INTEGER)) AS DATE) AS day
+        FROM (SELECT *, unnest(range(1, term_months + 1)) AS n FROM owing)) WHERE day > DATE '2024-12-31'),
+walk(id, k, owed) AS (
+  SELECT id, CAST(1 AS BIGINT), balance FROM owing
+  UNION ALL
+  SELECT w.id, w.k + 1, w.owed * (1 + o.rate) - o.payment FROM walk w JOIN owing o ON o.id = w.id
+  WHERE w.owed * (1 + o.rate) > o.payment AND w.k < 400)
+SELECT date_trunc('month', d.day)::DATE AS due_month, o.loan_type, count(*) AS loans,
+       sum(CASE WHEN d.id IS NULL THEN 0 ELSE w.owed * o.rate END) AS interest,
+       sum(CASE WHEN d.id IS NULL THEN w.owed WHEN d.k = d.months THEN w.owed * (1 + o.rate)
+                ELSE least(o.payment, w.owed * (1 + o.rate)) END) AS payments
+FROM walk w JOIN owing o ON o.id = w.id LEFT JOIN due d ON d.id = w.id AND d.k = w.k
+WHERE d.id IS NOT NULL OR (w.k = 1 AND o.id NOT IN (SELECT id FROM due))
+GROUP BY 1, 2"""
+
+MODELS["transaction_version_history"] = """
+WITH compared AS (
+  SELECT DISTINCT *, CAST(t AS VARCHAR) AS content, 1 AS delivery FROM raw_transactions t UNION ALL
+  SELECT DISTINCT *, CAST(t AS VARCHAR), 2 FROM raw_transactions_delta t UNION ALL
+  SELECT DISTINCT *, CAST(t AS VARCHAR), 3 FROM raw_transactions_delta2 t),
+changes AS (
+  SELECT *, lag(content) OVER (PARTITION BY id ORDER BY delivery) AS before FROM compared),
+versions AS (SELECT * FROM changes WHERE before IS NULL OR before <> content)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, transaction_status, transaction_amount, "timestamp",
+       delivery AS valid_from, lead(delivery) OVER w AS valid_to, lead(delivery) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY delivery)"""
+
+
 # Queries exposed as statements: each maps to the model that states it.
 QUERY_MODELS = {
     name: name for name, body in MODELS.items()

@@ -63,6 +63,8 @@ DEVICE_EVENTS = _struct(
     ("event_type", _S), ("event_ts", _TS),
 )
 
+GENERATOR_WEIGHTS = _struct(("id", _L), ("table_name", _S), ("column_name", _S), ("label", _S), ("weight", _L))
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "raw_branches": RAW_BRANCHES,
     "raw_customers": RAW_CUSTOMERS,
@@ -72,8 +74,16 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "raw_transactions": RAW_TRANSACTIONS,
     "raw_transactions_delta": RAW_TRANSACTIONS,
     "device_events": DEVICE_EVENTS,
+    "raw_transactions_delta2": RAW_TRANSACTIONS,
+    "generator_weights": GENERATOR_WEIGHTS,
 }
 
+# The source tables that a raw load stores.
+LOADED_TABLES = (
+    "raw_branches", "raw_customers", "raw_accounts", "raw_cards", "raw_loans", "raw_transactions",
+    "raw_transactions_delta", "device_events",
+)
+
 # The six tables the warehouse models and the declared checks read.
 CORE_TABLES = (
     "raw_branches", "raw_customers", "raw_accounts", "raw_cards", "raw_loans", "raw_transactions",

@@ -53,6 +53,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a first write of the table at ``path`` has ended, by Spark's success marker."""
+    option = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    if not spark.sparkContext._jsc.hadoopConfiguration().getBoolean(option, True):
+        raise ValueError(f"{option} must be on to tell whole tables from half-written ones")
+    return table_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def publish(df: DataFrame, name: str, kind: str, location: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Expose a model as a stored table (``kind='table'``) or a temporary view.
 

@@ -168,10 +168,10 @@ def test_salted_join_equals_plain_join(spark):
         [(i, 1 if i < 80 else (2 if i < 95 else 3)) for i in range(100)] + [(100, None)], "row long, k long"
     )
     small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k long, v string")
-    assert [r.k for r in hot_keys(large, "k", 0.5).collect()] == [1]
+    assert [r.k for r in hot_keys(large, "k", 50).collect()] == [1]
     for how in ("inner", "left"):
         plain = sorted(tuple(r) for r in large.join(small, "k", how).select("row", "k", "v").collect())
-        salted = sorted(tuple(r) for r in salted_join(large, small, "k", "row", how, buckets=8, hot_share=0.5)
+        salted = sorted(tuple(r) for r in salted_join(large, small, "k", "row", how, task_rows=10)
                         .select("row", "k", "v").collect())
         assert plain == salted, how
 

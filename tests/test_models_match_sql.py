@@ -26,6 +26,7 @@ DIRT_SENSITIVE = [
     "check_accepted_values", "referential_integrity_check", "generated_rule_check", "email_duplicate_check",
     "device_consistency_check", "late_transaction_report", "quarantine_invalid_transactions",
     "transaction_volume_rollup", "account_session_windows", "customer_monthly_activity",
+    "impossible_travel_alerts", "round_trip_transfers", "loan_repayment_forecast", "transaction_version_history",
 ]
 
 
