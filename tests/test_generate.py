@@ -64,3 +64,13 @@ def test_generated_tables_feed_the_whole_warehouse(spark, scratch):
     assert len(counts) == 26
     assert counts["fct_transactions"] == 5000 and counts["dim_date"] == 366
     assert all(n > 0 for n in counts.values())
+
+
+def test_shares_of_generated_labels_follow_the_stated_weights(spark, small):
+    from ledgerloom import jobs
+
+    rows = jobs.generated_tables_check(spark, small).collect()
+    assert rows and all(r.rule_violations == 0 for r in rows)
+    for r in rows:
+        e = r.expected_percent
+        assert abs(r.observed_percent - e) <= 5 * (e * (100 - e) / r.measured_rows) ** 0.5 + 100 / r.measured_rows

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph
-from ledgerloom.plans import analyst
+from ledgerloom.plans import analyst, warehouse
 from ledgerloom.plans.models import Models
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.streaming import transactions as stream
@@ -52,3 +52,21 @@ def test_filters_of_detail_facts_reach_the_scan(spark, small):
     assert "EqualTo(fraud_flag,true)" in plan
     plan = models.fct_loan_payments._jdf.queryExecution().executedPlan().toString()
     assert "In(transaction_type" in plan
+
+
+def test_a_first_load_that_was_stopped_is_done_again(spark, small, scratch):
+    raw, target = RawTables(spark, small), os.path.join(scratch, "fact")
+    run_ts = dt.datetime(2024, 12, 31)
+    warehouse.incremental_transaction_load(spark, raw.transactions.filter("id % 2 = 0"), target, run_ts)
+    os.remove(os.path.join(target, "_SUCCESS"))  # as if half of the rows had been written
+    assert warehouse.incremental_transaction_load(spark, raw.transactions, target, run_ts)["mode"] == "initial"
+    assert spark.read.parquet(target).count() == raw.transactions.select("id").distinct().count()
+
+
+def test_a_merge_that_was_stopped_while_replacing_its_table_is_finished(spark, small, scratch):
+    raw, target = RawTables(spark, small), os.path.join(scratch, "activity")
+    warehouse.build_account_activity(raw.accounts, raw.transactions, target + ".merged", "2024-12-31")
+    spark.read.parquet(target + ".merged").limit(3).write.parquet(target)  # what the stopped run left
+    warehouse.merge_account_activity(spark, raw.accounts, raw.transactions, raw.transactions_delta, target, "2025-01-14")
+    assert spark.read.parquet(target).count() == raw.accounts.count()
+    assert not os.path.exists(target + ".merged")
