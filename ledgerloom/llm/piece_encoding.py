@@ -106,8 +106,11 @@ class PieceEncoder:
         ids = self.words.get(text)
         if ids is not None:
             return ids
-        if len(text) > 1 and text[-2:] not in self.joined:
-            ids = self.word(text[:-1]) + self.word(text[-1])
+        end = len(text)  # from here on, every character is a piece of its own
+        while end > 1 and text[end - 2 : end] not in self.joined:
+            end -= 1
+        if end < len(text):
+            ids = b"".join(map(self.word, [text[:end], *text[end:]]))
         else:
             ids = self.follow_back(text)
         if len(self.words) < TABLE_SIZE:

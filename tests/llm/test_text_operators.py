@@ -17,7 +17,7 @@ from ledgerloom.llm import repeated_spans, simhash, token_files
 from ledgerloom.llm.benchmark_overlap import BenchmarkIndex, benchmark_matches
 from ledgerloom.llm.features import fit_logistic
 from ledgerloom.llm.personal_data import find_personal_data, mask_personal_data, personal_data_summary
-from ledgerloom.llm.piece_encoding import encode_and_decode
+from ledgerloom.llm.piece_encoding import PieceEncoder, encode_and_decode
 from ledgerloom.llm.quality_neighbours import quality_scores
 from ledgerloom.llm.quality_rules import apply_quality_rules
 from ledgerloom.llm.token_counts import count_tokens
@@ -71,6 +71,16 @@ def test_pieces_equal_the_library_and_decode_again(documents, empty, tokenizers)
     assert encode_and_decode(empty, model).count() == 0
 
 
+def test_long_stretches_without_joined_characters_equal_the_library(tokenizers):
+    model = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    library, encoder = sentencepiece.SentencePieceProcessor(model_proto=model), PieceEncoder(model)
+    numbers = [str(k) for k in range(2000)]
+    for text in ("7" * 5000, "\n".join(numbers), ",".join(numbers), "\n" * 3000, "end" + "\n" * 3000 + "start", "漢" * 3000):
+        ids = np.frombuffer(encoder.encode(text), np.int32)
+        assert ids.tolist() == [*library.encode(text), library.eos_id()], repr(text[:20])
+        assert encoder.decode(ids) == text
+
+
 @pytest.mark.parametrize("n", [0, 1, 60, 1023, 1024, 1025, 5000])
 def test_packed_ids_come_back(n):
     rng = np.random.default_rng(n)
