@@ -12,6 +12,9 @@ equal anchors can hold equal strings:
    100 bytes (Larsson-Sadakane refinement). Suffixes of equal rank are equal
    strings; all but the earliest are repeated. Where one anchor fills several
    shards, strings of earlier shards are found by binary search.
+
+A document is known by its ``doc_id`` and ``version``, a hash of its text, so
+that documents that share an id, or have none, keep their places apart.
 """
 
 from __future__ import annotations
@@ -94,59 +97,71 @@ def _runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     the others are known to be repeated and carry no anchor."""
     for part in slices(batches):
         columns: list[list] = [[], [], [], [], []]
-        for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+        names = list(zip(part.column(0).to_pylist(), part.column(2).to_pylist(), strict=True))
+        documents = sorted(set(names))
+        number = {name: k for k, name in enumerate(documents)}
+        for name, text in zip(names, part.column(1).to_pylist(), strict=True):
             anchor, start, stop = anchor_runs(text)
             pieces = map(text.__getitem__, map(slice, start.tolist(), (stop + LENGTH - 1).tolist()))
             prints = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(start)).view(np.int64)
-            for column, values in zip(columns, (anchor, prints, np.full(len(start), doc_id), start, stop), strict=True):
+            for column, values in zip(columns, (anchor, prints, np.full(len(start), number[name]), start, stop), strict=True):
                 column.append(values)
-        anchor, prints, doc_id, start, stop = map(np.concatenate, columns)
-        order = np.lexsort((start, doc_id, prints, anchor))
-        anchor, prints, doc_id, start, stop = (c[order] for c in (anchor, prints, doc_id, start, stop))
+        anchor, prints, owner, start, stop = map(np.concatenate, columns)
+        order = np.lexsort((start, owner, prints, anchor))
+        anchor, prints, owner, start, stop = (c[order] for c in (anchor, prints, owner, start, stop))
         known = np.zeros(len(order), bool)
         known[1:] = (anchor[1:] == anchor[:-1]) & (prints[1:] == prints[:-1])
-        known[1:] &= (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1])
-        yield _rows(anchor[~known], prints[~known], doc_id[~known], start[~known], stop[~known])
-        doc_id, start, stop = _merged(doc_id[known], start[known], stop[known])
+        known[1:] &= (owner[1:] != owner[:-1]) | (start[1:] != start[:-1])
+        doc_id, version = np.array(documents, np.int64).T
+        first = owner[~known]
+        yield _rows(anchor[~known], prints[~known], doc_id[first], version[first], start[~known], stop[~known])
+        owner, start, stop = _merged(owner[known], start[known], stop[known])
+        doc_id, version = doc_id[owner], version[owner]
         # These only pass through the shuffle; their own place spreads them.
-        yield _rows(doc_id * 1_000_003 + start, np.zeros_like(start), doc_id, -1 - start, stop)
+        yield _rows((doc_id * 1_000_003 ^ version) + start, np.zeros_like(start), doc_id, version, -1 - start, stop)
 
 
-def _rows(anchor: np.ndarray, prints: np.ndarray, doc_id: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+def _rows(
+    anchor: np.ndarray, prints: np.ndarray, doc_id: np.ndarray, version: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
-        "anchor": anchor, "print": prints, "doc_id": doc_id, "start": start.astype(np.int32), "stop": stop.astype(np.int32),
+        "anchor": anchor, "print": prints, "doc_id": doc_id, "version": version,
+        "start": start.astype(np.int32), "stop": stop.astype(np.int32),
     })
 
 
-def _merged(doc_id: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merged(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbouring runs of windows joined into one."""
-    order = np.lexsort((start, doc_id))
-    doc_id, start, stop = doc_id[order], start[order], stop[order]
+    order = np.lexsort((start, owner))
+    owner, start, stop = owner[order], start[order], stop[order]
     first = np.ones(len(order), bool)
-    first[1:] = (doc_id[1:] != doc_id[:-1]) | (start[1:] > stop[:-1])
-    return doc_id[first], start[first], stop[np.append(np.flatnonzero(first)[1:], len(order)).astype(int) - 1] if len(order) else stop
+    first[1:] = (owner[1:] != owner[:-1]) | (start[1:] > stop[:-1])
+    return owner[first], start[first], stop[np.append(np.flatnonzero(first)[1:], len(order)).astype(int) - 1] if len(order) else stop
 
 
 def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read runs sorted by anchor, text and place. Gives repeated runs without
     an anchor, and with it the first run of each text where an anchor has
-    several. Holds one batch and one row, however large a group is."""
-    last: np.ndarray | None = None  # anchor, print, doc_id, start, stop of the row before
+    several. Holds one batch and one row, however large a group is. The columns
+    between print and start name the document."""
+    last: np.ndarray | None = None  # the row before
     alone = False  # whether that anchor has had one text so far, not yet given
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in range(5)])
-        passing = rows[3] < 0
+        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in range(batch.num_columns)])
+        names = batch.schema.names[2:]
+        passing = rows[-2] < 0
         done = rows[2:, passing]
+        done[-2] = -1 - done[-2]
         rows = rows[:, ~passing]
         if rows.shape[1]:
             held = last is not None
             joined = np.concatenate([last, rows], axis=1) if held else rows
             new_anchor = np.append(True, joined[0, 1:] != joined[0, :-1])
             new_text = new_anchor | np.append(True, joined[1, 1:] != joined[1, :-1])
-            same_place = np.append(False, (joined[2:4, 1:] == joined[2:4, :-1]).all(axis=0))
+            same_place = np.append(False, (joined[2:-1, 1:] == joined[2:-1, :-1]).all(axis=0))
             repeated = ~new_text & ~same_place
             # An anchor's first text counts only once a second one follows.
             firsts = np.flatnonzero(new_text)
@@ -164,29 +179,28 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             following = joined[:, keep : keep + 1].copy()
             following[1] = joined[1, -1]
             last = following
-            done = np.concatenate([np.stack([done[0], -1 - done[1], done[2]]), joined[2:, repeated]], axis=1)
-            yield _found(joined[0, give], joined[2:, give], True)
-        else:
-            done = np.stack([done[0], -1 - done[1], done[2]])
-        yield _found(done[0], done, False)
+            done = np.concatenate([done, joined[2:, repeated]], axis=1)
+            yield _found(joined[0, give], names, joined[2:, give], True)
+        yield _found(done[0], names, done, False)
 
 
-def _found(anchor: np.ndarray, places: np.ndarray, unclear: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({
-        "anchor": pa.array(anchor, mask=np.full(len(anchor), not unclear)), "doc_id": places[0],
-        "start": places[1].astype(np.int32), "stop": places[2].astype(np.int32),
+def _found(anchor: np.ndarray, names: list[str], places: np.ndarray, unclear: bool) -> pa.RecordBatch:
+    columns = dict(zip(names, places, strict=True))
+    return pa.RecordBatch.from_pydict({"anchor": pa.array(anchor, mask=np.full(len(anchor), not unclear))} | columns | {
+        "start": columns["start"].astype(np.int32), "stop": columns["stop"].astype(np.int32),
     })
 
 
 def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read texts of runs sorted by anchor and place; give the windows in them
-    that stand earlier, as ``doc_id, start, stop``."""
+    that stand earlier. The columns between anchor and start name the document;
+    a row given again is the same place, not a copy."""
     earlier: dict = {"anchor": None, "strings": np.zeros(0, np.uint64)}
 
-    def shard(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        sizes = np.array([len(row[3]) for row in rows])
+    def shard(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+        sizes = np.array([len(row[-1]) for row in rows])
         offset = np.cumsum(sizes) - sizes
-        text = b"".join(row[3] for row in rows)
+        text = b"".join(row[-1] for row in rows)
         rank = equal_strings(np.frombuffer(text + bytes(LENGTH), np.uint8))
         windows = sizes - LENGTH + 1
         owner = np.repeat(np.arange(len(rows)), windows)
@@ -213,39 +227,47 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         earlier["anchor"] = rows[-1][0]
         # Only an anchor that goes on in the next shard needs its strings; the caller drops them otherwise.
         earlier["next"] = lambda: np.union1d(earlier["strings"], strings(rows[-1][0])[1])
-        doc_id, start = (np.array([row[c] for row in rows], np.int64)[owner[repeated]] for c in (1, 2))
-        start = start + inside[repeated]
-        doc_id, start, stop = _merged(doc_id, start, start + 1)
-        return pa.RecordBatch.from_pydict({"doc_id": doc_id, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
-
-    held: list[tuple[int, int, int, bytes]] = []
+        start = np.array([row[-2] for row in rows], np.int64)[owner[repeated]] + inside[repeated]
+        number: dict[tuple, int] = {}
+        document = np.array([number.setdefault(row[1:-2], len(number)) for row in rows])
+        document, start, stop = _merged(document[owner[repeated]], start, start + 1)
+        columns = dict(zip(names, np.array(list(number), np.int64)[document].T, strict=True))
+        return pa.RecordBatch.from_pydict(columns | {"start": start.astype(np.int32), "stop": stop.astype(np.int32)})
+
+    held: list[tuple] = []
+    names: list[str] = []
     size = 0
+    before = None  # the place of the last row
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True):
+        names = batch.schema.names[1:-2]
+        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if row[:-1] == before:
+                continue
+            before = row[:-1]
             if size >= SHARD_BYTES:
-                yield shard(held)
+                yield shard(held, names)
                 if row[0] == earlier["anchor"]:
                     earlier["strings"] = earlier["next"]()
                 held, size = [], 0
             held.append(row)
-            size += len(row[3])
+            size += len(row[-1])
     if held:
-        yield shard(held)
+        yield shard(held, names)
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the runs listed with each document."""
     for part in slices(batches):
         rows = [
-            (run["anchor"], doc_id, run["start"], text[run["start"] : run["stop"] + LENGTH - 1])
-            for doc_id, text, runs in zip(*(part.column(c).to_pylist() for c in range(3)), strict=True)
+            (run["anchor"], doc_id, version, run["start"], text[run["start"] : run["stop"] + LENGTH - 1])
+            for doc_id, text, version, runs in zip(*(part.column(c).to_pylist() for c in range(4)), strict=True)
             for run in runs
         ]
-        # A text shorter than its run belongs to another row with the same doc_id.
-        columns = list(zip(*(row for row in rows if len(row[3]) >= LENGTH), strict=True)) or [[], [], [], []]
+        columns = list(zip(*rows, strict=True)) or [[], [], [], [], []]
         yield pa.RecordBatch.from_pydict({
             "anchor": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()),
-            "start": pa.array(columns[2], pa.int32()), "text": pa.array(columns[3], pa.binary()),
+            "version": pa.array(columns[2], pa.int64()), "start": pa.array(columns[3], pa.int32()),
+            "text": pa.array(columns[4], pa.binary()),
         })
 
 
@@ -276,27 +298,29 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     Texts are UTF-8 bytes. Every byte is removed that lies in a 100-byte string
     which also starts earlier: in a document with a smaller ``doc_id``, or
     earlier in the same one. ``kept`` is what is left, ``n_spans`` counts the
-    stretches removed. NULL and empty texts give 0 and nothing kept. Rows that
-    repeat a ``doc_id`` are one document given several times, so they are not
-    copies of each other; a NULL ``doc_id`` counts as the smallest.
+    stretches removed. NULL and empty texts give 0 and nothing kept. A NULL
+    ``doc_id`` counts as the smallest. Rows equal in ``doc_id`` and text are one
+    document given several times, so they are not copies of each other. Rows that
+    share only the ``doc_id`` are documents of their own, in the order of a hash
+    of their texts.
     """
     spark = documents.sparkSession
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-    )
-    runs = texts.mapInArrow(_runs_of, "anchor long, print long, doc_id long, start int, stop int")
-    met = runs.repartition("anchor").sortWithinPartitions("anchor", "print", "doc_id", "start")
-    compared = Stage(spark, "runs").keep(met.mapInArrow(_compare_runs, "anchor long, doc_id long, start int, stop int"))
-
-    unclear = compared.filter("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("runs"))
-    cut = texts.join(unclear, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _cut_runs, "anchor long, doc_id long, start int, text binary"
-    )
-    strings = cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-    found = strings.mapInArrow(_compare_strings, "doc_id long, start int, stop int")
-    windows = compared.filter("anchor is null").select("doc_id", "start", "stop").unionByName(found)
-    per_document = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("windows"))
-    return texts.join(per_document, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(
+    ).withColumn("version", F.xxhash64("text"))
+    document = ["doc_id", "version"]
+    place = "doc_id long, version long, start int"
+    runs = texts.mapInArrow(_runs_of, f"anchor long, print long, {place}, stop int")
+    met = runs.repartition("anchor").sortWithinPartitions("anchor", "print", *document, "start")
+    compared = Stage(spark, "runs").keep(met.mapInArrow(_compare_runs, f"anchor long, {place}, stop int"))
+
+    unclear = compared.filter("anchor is not null").groupBy(document).agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("runs"))
+    cut = texts.join(unclear, document).select("doc_id", "text", "version", "runs").mapInArrow(_cut_runs, f"anchor long, {place}, text binary")
+    strings = cut.repartition("anchor").sortWithinPartitions("anchor", *document, "start")
+    found = strings.mapInArrow(_compare_strings, f"{place}, stop int")
+    windows = compared.filter("anchor is null").select(*document, "start", "stop").unionByName(found)
+    per_document = windows.groupBy(document).agg(F.collect_list(F.struct("start", "stop")).alias("windows"))
+    return texts.join(per_document, document, "left").select("doc_id", "text", "windows").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -120,6 +120,25 @@ def test_repeated_strings_are_removed_as_by_brute_force(documents, empty):
     assert repeated_spans.remove_repeated(empty).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_own_text(spark):
+    # Made-up texts: each holds a part of SHARED between words of its own.
+    own = [" ".join(f"{name}{k}" for k in range(40)) for name in ("red", "green", "blue", "grey")]
+    part = SHARED[20:220]
+    first, second, third = f"{own[0]} {part} {own[1]}", f"{own[2]} {part} {own[3]}", f"{own[3][:90]}! {part} {own[0][:90]}?"
+    rows = [(1, first), (1, first), (2, second), (2, second), (3, third)]
+    got = repeated_spans.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = brute_force_removal([text.encode() for text in (first, second, third)])
+    assert sorted((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted((k, *want[k - 1]) for k, _ in rows)
+
+    plain = [" ".join(f"{name}{k}" for k in range(90)) for name in ("oak", "elm", "ash")]
+    rows = [(None, first), *((None, text) for text in plain), (5, second), (5, plain[0][:300] + own[1])]
+    got = repeated_spans.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {bytes(r.kept).decode() for r in got if r.doc_id is None}
+    assert kept == {first, *plain}
+    want = brute_force_removal([text.encode() for _, text in rows])[4:]
+    assert sorted((r.n_removed, r.n_spans, bytes(r.kept)) for r in got if r.doc_id == 5) == sorted(want)
+
+
 def test_strings_are_found_across_shards(monkeypatch):
     monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 300)
     rng = np.random.default_rng(3)
