@@ -24,8 +24,13 @@ KINDS = {
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# Values that may be identifiers: letters and digits together, a digit early on.
-CANDIDATE = r"(?<![0-9A-Za-z])(?=[A-Za-z]{0,8}[0-9])[0-9A-Za-z]{8,64}(?![0-9A-Za-z])"
+# Values that may be identifiers: letters and digits together, a digit early on,
+# or shorter groups of them. A blank, hyphen, dot or slash may stand between
+# groups; groups of capitals alone need one of the last three.
+UNBROKEN = r"(?=[A-Za-z]{0,8}[0-9])[0-9A-Za-z]{8,64}(?![0-9A-Za-z])"
+GROUP = r"(?=[A-Za-z]{0,6}[0-9])[0-9A-Za-z]{1,7}(?![0-9A-Za-z])"
+GROUPS = rf"(?:[A-Z]{{1,4}}[./-]){{0,2}}+{GROUP}(?:[ ./-]{GROUP}|[./-][A-Z]{{1,4}}(?![0-9A-Za-z])){{0,19}}+"
+CANDIDATE = rf"(?<![0-9A-Za-z])(?:{UNBROKEN}|{GROUPS})"
 CONTEXT_CHARS = 40
 LAST_WORD = r"([^\s\p{Punct}]+)[\s\p{Punct}]*$"
 MIN_CONFIDENCE = 0.8
@@ -100,34 +105,49 @@ def _joined(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
+def _unbroken(value: Column) -> Column:
+    return value.rlike("^[0-9A-Za-z]{8,}$")
+
+
 def _trusted_contexts(found: DataFrame, rounds: int) -> DataFrame:
-    """Contexts after which at least ``MIN_CONFIDENCE`` of the values are identifiers.
+    """``context, any_form``: contexts after which at least ``MIN_CONFIDENCE`` of
+    the values are identifiers.
 
     Contexts and values form a graph whose edges are summed before any join.
     A known identifier scores 1, any other value the confidence of its best
     context. A context's confidence is the mean score of its distinct values,
     with two unknown values added so that a few cannot make it sure.
+
+    Short or grouped values may be dates and amounts that recur anywhere, so they
+    carry no trust from one context to another. ``any_form`` tells whether the
+    context stays as sure when they count as further unknown values of its own.
     """
-    seeds = found.select(F.explode("base").alias("v")).select("v.before", "v.value", F.lit(1.0).alias("seed"))
-    others = found.select(F.explode("candidates").alias("v")).select("v.before", "v.value", F.lit(0.0).alias("seed"))
+    seeds = found.select(F.explode("base").alias("v")).select("v.before", "v.value", F.lit(1.0).alias("seed"), F.lit(True).alias("unbroken"))
+    others = found.select(F.explode("candidates").alias("v")).select("v.before", "v.value", F.lit(0.0).alias("seed"), _unbroken(F.col("v.value")).alias("unbroken"))
     edges = (
         seeds.unionByName(others)
-        .select(F.lower(F.regexp_extract("before", LAST_WORD, 1)).alias("context"), F.xxhash64("value").alias("value"), "seed")
+        .select(F.lower(F.regexp_extract("before", LAST_WORD, 1)).alias("context"), F.xxhash64("value").alias("value"), "seed", "unbroken")
         .filter("context != ''")
         .groupBy("context", "value")
-        .agg(F.max("seed").alias("seed"))
+        .agg(F.max("seed").alias("seed"), F.max("unbroken").alias("unbroken"))
     )
-    edges = Stage(found.sparkSession, "contexts").keep(edges)
+    stored = Stage(found.sparkSession, "contexts").keep(edges)
+    edges = stored.filter("unbroken").drop("unbroken")
 
     def confidence(scored: DataFrame) -> DataFrame:
-        return scored.groupBy("context").agg((F.sum("score") / (F.count(F.lit(1)) + 2)).alias("confidence"))
+        return scored.groupBy("context").agg((F.sum("score") / (F.count(F.lit(1)) + 2)).alias("confidence"), F.count(F.lit(1)).alias("n"))
 
     contexts = confidence(edges.withColumnRenamed("seed", "score"))
     for _ in range(rounds - 1):
         reached = edges.join(contexts, "context")
         scores = reached.groupBy("value").agg(F.max(F.greatest("seed", "confidence")).alias("score"))
         contexts = confidence(edges.join(scores, "value"))
-    return contexts.filter(F.col("confidence") >= MIN_CONFIDENCE).select("context")
+    others = stored.filter("not unbroken").groupBy("context").agg(F.count(F.lit(1)).alias("n_others"))
+    share = F.col("confidence") * (F.col("n") + 2) / (F.col("n") + 2 + F.coalesce("n_others", F.lit(0)))
+    # Each round credits a context's unknown values with its confidence so far.
+    sure = 1 - F.pow(1 - share, F.lit(rounds))
+    trusted = contexts.filter(F.col("confidence") >= MIN_CONFIDENCE).join(others, "context", "left")
+    return trusted.select("context", (sure >= MIN_CONFIDENCE).alias("any_form"))
 
 
 def find_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
@@ -149,8 +169,10 @@ def find_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
     unseen = found.select("row_key", F.explode("candidates").alias("c")).select(
         "row_key", F.lower(F.regexp_extract("c.before", LAST_WORD, 1)).alias("context"),
         F.struct(F.col("c.start").alias("start"), F.lit(len(KINDS)).alias("rank"), F.col("c.end").alias("end"), F.lit("id").alias("kind")).alias("span"),
+        _unbroken(F.col("c.value")).alias("unbroken"),
     )
-    extra = unseen.join(_trusted_contexts(found, rounds), "context").groupBy("row_key").agg(F.collect_set("span").alias("extra"))
+    trusted = unseen.join(_trusted_contexts(found, rounds), "context").filter("unbroken or any_form")
+    extra = trusted.groupBy("row_key").agg(F.collect_set("span").alias("extra"))
     plain = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     return found.join(extra, "row_key", "left").select(
         "doc_id", F.array_sort(F.concat(plain, F.coalesce("extra", F.array().cast(

@@ -247,6 +247,17 @@ def test_personal_data_by_form(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_grouped_and_short_identifiers_are_masked_after_sure_contexts(spark):
+    # Made-up contacts and identifiers; only "reach" is followed by known phone numbers.
+    rows = [(k, f"reach +1 555 010 {1000 + k} in {k} days") for k in range(60)]
+    values = ["123-45-6789", "DE89 3704 0044 0532 0130 00", "030 123-4567", "K4711", "INV-2024-001", "12/345/678", "AB12345678"]
+    rows += [(100 + k, f"Please reach {value}, or wait until 2024-05-17 for 300 more.") for k, value in enumerate(values)]
+    masked = by_id(mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    for k in range(len(values)):
+        assert masked[100 + k].text == "Please reach <id>, or wait until 2024-05-17 for 300 more."
+    assert masked[7].text == "reach <phone> in 7 days"
+
+
 def test_quality_rules_count_as_stated(spark, documents, empty):
     labels = spark.createDataFrame([(7, 1), (11, 0), (None, 1), (8, None)], "doc_id long, quality int")
     got = by_id(apply_quality_rules(documents, labels))
