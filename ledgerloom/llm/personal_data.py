@@ -160,7 +160,8 @@ def find_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:
     ``row_key``; a NULL ``doc_id`` is kept.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = documents.select(doc_id.alias("doc_id"), text.alias("text"), F.xxhash64(doc_id, text).alias("row_key"))
     base = F.array_sort(F.flatten(F.array(*map(_spans_of, KINDS))))
     found = rows.select("doc_id", "row_key", base.alias("base"), _matches(F.col("text"), CANDIDATE).alias("all"))
     free = F.filter("all", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))

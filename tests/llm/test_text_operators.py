@@ -247,6 +247,13 @@ def test_personal_data_by_form(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_texts_are_masked_whatever_type_their_ids_have(spark, kind):
+    rows = spark.createDataFrame([(1, "Write to a.b@c.de")], "doc_id long, text string")
+    masked = mask_personal_data(rows.withColumn("doc_id", rows.doc_id.cast(kind))).collect()
+    assert [row.text for row in masked] == ["Write to <email>"]
+
+
 def test_grouped_and_short_identifiers_are_masked_after_sure_contexts(spark):
     # Made-up contacts and identifiers; only "reach" is followed by known phone numbers.
     rows = [(k, f"reach +1 555 010 {1000 + k} in {k} days") for k in range(60)]
