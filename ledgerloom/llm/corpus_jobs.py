@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from .benchmark_overlap import benchmark_matches
+from .html_extraction import extract_main_text
+from .lexical_search import ranked_documents
 from .personal_data import find_personal_data, personal_data_summary
 from .piece_encoding import encode_and_decode
 from .quality_neighbours import quality_scores
@@ -93,3 +95,13 @@ def document_repeated_spans(spark: SparkSession, location: str) -> DataFrame:
     """How much of each document stands earlier in the corpus, and a digest of the rest."""
     done = remove_repeated(read_table(spark, location, "documents"))
     return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, location, "pages"))
+
+
+def item_search(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_documents(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
