@@ -16,6 +16,7 @@ from .operators import quality as Q
 from .operators.dedupe import distinct_by_key
 from .plans import analyst as A
 from .plans import monitoring as MO
+from .plans import periods as P
 from .plans.models import Models
 from .sources.raw import RawTables
 from .sources.schemas import CORE_TABLES
@@ -532,6 +533,28 @@ def loan_repayment_forecast(spark, location, as_of=None):
     return MO.loan_repayment_forecast(RawTables(spark, location).loans, as_of)
 
 
+def loan_due_date_payments(spark, location, first="2024-01-01", last="2024-12-31"):
+    """Each loan instalment due in the period, with the payments made after it and before the next one."""
+    raw = RawTables(spark, location)
+    return P.loan_due_date_payments(raw.loans, raw.accounts, raw.transactions, first, last)
+
+
+def network_incident_impact(spark, location, slow_ms: int = 300):
+    """Each spell of slow network per slice, with the transactions, accounts and customers it hit."""
+    raw = RawTables(spark, location)
+    return P.network_incident_impact(raw.transactions, raw.accounts, slow_ms)
+
+
+def active_senders_any_period(spark, location, target: str | None = None):
+    """Estimated distinct senders in the 7 and 30 days up to each day, from stored daily sketches."""
+    from .session import scratch_path
+    from .sources.store import read_table
+
+    path = target or scratch_path(spark, "sender_sketches")
+    P.store_sender_sketches(RawTables(spark, location).transactions, path)
+    return P.rolling_senders(read_table(spark, path))
+
+
 def transaction_version_history(spark, location):
     """Every version of each transaction across the three deliveries."""
     raw = RawTables(spark, location)

@@ -845,6 +845,43 @@ SELECT a.id, b.id, c.id, a.src, a.at, c.at, a.amount, c.amount
 FROM t a JOIN t b ON b.src = a.dst AND b.dst <> a.src AND b.at > a.at
 JOIN t c ON c.src = b.dst AND c.dst = a.src AND c.at > b.at AND c.at <= a.at + INTERVAL 720 HOUR"""
 
+MODELS["loan_due_date_payments"] = """
+WITH due AS (
+  SELECT id, account_id, monthly_payment, n, CAST(start_date + to_months(CAST(n AS INTEGER)) AS DATE) AS day
+  FROM (SELECT *, unnest(range(1, term_months + 1)) AS n FROM raw_loans WHERE account_id IN (SELECT id FROM raw_accounts))),
+spans AS (SELECT *, lead(day) OVER (PARTITION BY id ORDER BY n) AS next_day FROM due),
+payments AS (
+  SELECT DISTINCT id, sender_account_id, CAST("timestamp" AS DATE) AS day, transaction_amount AS amount
+  FROM raw_transactions WHERE transaction_type IN ('Payment', 'Bill Payment', 'Direct Debit')),
+sums AS (
+  SELECT s.id, s.n, count(p.id) AS payments, coalesce(sum(CAST(p.amount AS DECIMAL(24,6))), 0) AS paid, min(p.day) AS first_day
+  FROM spans s LEFT JOIN payments p ON p.sender_account_id = s.account_id AND p.day >= s.day
+    AND (s.next_day IS NULL OR p.day < s.next_day)
+  WHERE s.day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY s.id, s.n)
+SELECT s.id AS loan_key, s.day AS due_date, CAST(s.n AS INTEGER) AS instalment, s.monthly_payment AS scheduled_payment,
+       payments, paid::DOUBLE AS paid, first_day AS first_payment_date,
+       CASE WHEN CAST(paid AS DECIMAL(24,2)) >= CAST(s.monthly_payment AS DECIMAL(24,2)) THEN 'On Time'
+            WHEN CAST(paid AS DECIMAL(24,2)) > 0 THEN 'Partial Payment' ELSE 'Missed Payment' END AS payment_status
+FROM sums JOIN spans s USING (id, n)"""
+
+MODELS["network_incident_impact"] = """
+WITH t AS (SELECT DISTINCT * FROM raw_transactions),
+slow AS (
+  SELECT network_slice_id AS slice, "timestamp" AS seen,
+         lag("timestamp") OVER (PARTITION BY network_slice_id ORDER BY "timestamp") + INTERVAL 30 MINUTE AS slow_until
+  FROM t WHERE latency_ms > 300),
+numbered AS (
+  SELECT slice, seen, sum(CASE WHEN seen <= slow_until THEN 0 ELSE 1 END)
+    OVER (PARTITION BY slice ORDER BY seen ROWS UNBOUNDED PRECEDING) AS n FROM slow),
+incidents AS (SELECT slice, min(seen) AS started_at, max(seen) + INTERVAL 30 MINUTE AS ended_at FROM numbered GROUP BY slice, n)
+SELECT i.slice AS network_slice_id, started_at, ended_at, count(*) FILTER (latency_ms > 300) AS slow_transactions,
+       count(*) AS transactions, count(*) FILTER (transaction_status = 'Failed') AS failed_transactions,
+       coalesce(sum(CAST(transaction_amount AS DECIMAL(24,6))) FILTER (transaction_status = 'Failed'), 0)::DOUBLE AS failed_amount,
+       count(DISTINCT sender_account_id) AS affected_accounts, count(DISTINCT a.customer_id) AS affected_customers
+FROM incidents i JOIN t ON t.network_slice_id = i.slice AND t."timestamp" BETWEEN started_at AND ended_at
+LEFT JOIN raw_accounts a ON a.id = t.sender_account_id
+GROUP BY ALL"""
+
 MODELS["loan_repayment_forecast"] = """
 WITH RECURSIVE owing AS (
   SELECT id, loan_type, outstanding_balance AS balance, interest_rate / 1200 AS rate,

@@ -27,6 +27,7 @@ DIRT_SENSITIVE = [
     "device_consistency_check", "late_transaction_report", "quarantine_invalid_transactions",
     "transaction_volume_rollup", "account_session_windows", "customer_monthly_activity",
     "impossible_travel_alerts", "round_trip_transfers", "loan_repayment_forecast", "transaction_version_history",
+    "loan_due_date_payments", "network_incident_impact",
 ]
 
 
