@@ -70,3 +70,102 @@ def test_a_merge_that_was_stopped_while_replacing_its_table_is_finished(spark, s
     warehouse.merge_account_activity(spark, raw.accounts, raw.transactions, raw.transactions_delta, target, "2025-01-14")
     assert spark.read.parquet(target).count() == raw.accounts.count()
     assert not os.path.exists(target + ".merged")
+
+
+# Loads stopped between their writes ---------------------------------------------------------
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.fixture(scope="module")
+def loads(spark, small):
+    """A first load, and a batch that covers several days and takes the only row of one of them."""
+    raw = RawTables(spark, small)
+    recent = F.col("timestamp") >= F.lit(dt.datetime(2024, 12, 10))
+    first = raw.transactions.filter(recent)
+    lone = dt.datetime(2023, 5, 5)
+    moved = first.orderBy("id").limit(1).withColumn("timestamp", F.lit(lone).cast("timestamp_ntz"))
+    key = moved.first().id
+    first = first.filter(F.col("id") != key).unionByName(moved)
+    batch = raw.transactions_delta.filter(recent).unionByName(moved.withColumn("timestamp", F.lit(dt.datetime(2025, 1, 9)).cast("timestamp_ntz")))
+    return first, batch
+
+
+def run_load(spark, batch, target):
+    return warehouse.incremental_transaction_load(spark, batch, target, dt.datetime(2025, 1, 15))
+
+
+def stored_rows(spark, target):
+    return sorted(map(str, spark.read.parquet(target).collect()))
+
+
+@pytest.fixture(scope="module")
+def unbroken(spark, loads, tmp_path_factory):
+    target = str(tmp_path_factory.mktemp("unbroken") / "fact")
+    first, batch = loads
+    run_load(spark, first, target)
+    run_load(spark, batch, target)
+    return stored_rows(spark, target)
+
+
+@pytest.mark.parametrize(("step", "nth", "after"), [
+    ("write_table", 1, True), ("write_table", 2, True), ("write_table", 3, False), ("write_table", 3, True),
+    ("overwrite_partitions", 1, False), ("overwrite_partitions", 1, True), ("clear_partitions", 1, True),
+    ("store_key_filters", 1, True), ("write_table", 4, True),
+])
+def test_a_load_stopped_anywhere_is_finished_by_the_next(spark, loads, unbroken, scratch, monkeypatch, step, nth, after):
+    first, batch = loads
+    target = os.path.join(scratch, "fact")
+    run_load(spark, first, target)
+    original, calls = getattr(warehouse, step), []
+
+    def stopping(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == nth and not after:
+            raise Stopped
+        done = original(*args, **kwargs)
+        if len(calls) == nth:
+            raise Stopped
+        return done
+
+    monkeypatch.setattr(warehouse, step, stopping)
+    with pytest.raises(Stopped):
+        run_load(spark, batch, target)
+    monkeypatch.setattr(warehouse, step, original)
+    run_load(spark, batch, target)
+    assert stored_rows(spark, target) == unbroken
+    assert run_load(spark, batch, target)["mode"] == "noop"
+    assert stored_rows(spark, target) == unbroken
+
+
+def test_a_partition_overwrite_stopped_half_way_is_done_again(spark, loads, unbroken, scratch, monkeypatch):
+    first, batch = loads
+    target = os.path.join(scratch, "fact")
+    run_load(spark, first, target)
+    original = warehouse.overwrite_partitions
+
+    def half(staged, path, column):
+        newest = staged.agg(F.max(column)).first()[0]
+        original(staged.filter(F.col(column) == F.lit(newest)), path, column)  # the day that later loads compare with
+        raise Stopped
+
+    monkeypatch.setattr(warehouse, "overwrite_partitions", half)
+    with pytest.raises(Stopped):
+        run_load(spark, batch, target)
+    monkeypatch.setattr(warehouse, "overwrite_partitions", original)
+    run_load(spark, batch, target)
+    assert stored_rows(spark, target) == unbroken
+
+
+def test_a_load_opens_only_days_that_may_hold_its_keys(spark, loads, scratch):
+    first, batch = loads
+    target = os.path.join(scratch, "fact")
+    run_load(spark, first, target)
+    days = {r.transaction_key: r.transaction_date for r in spark.read.parquet(target).collect()}
+    newest = first.agg(F.max("timestamp")).first()[0]
+    again = {days[r.id] for r in batch.filter(F.col("timestamp") > F.lit(newest)).select("id").collect() if r.id in days}
+    opened = set(run_load(spark, batch, target)["opened"])
+    assert dt.date(2023, 5, 5) in again
+    assert again <= opened
+    assert len(opened) <= len(again) + 2  # the filters err about once in ten million tests
