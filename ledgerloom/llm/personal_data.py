@@ -114,8 +114,9 @@ def _trusted_contexts(found: DataFrame, rounds: int) -> DataFrame:
     the values are identifiers.
 
     Contexts and values form a graph whose edges are summed before any join.
-    A known identifier scores 1, any other value the confidence of its best
-    context. A context's confidence is the mean score of its distinct values,
+    A known identifier scores 1. Any other value scores, in each of its contexts,
+    the confidence of the best of its *other* contexts, so that no context vouches
+    for itself. A context's confidence is the mean score of its distinct values,
     with two unknown values added so that a few cannot make it sure.
 
     Short or grouped values may be dates and amounts that recur anywhere, so they
@@ -140,14 +141,16 @@ def _trusted_contexts(found: DataFrame, rounds: int) -> DataFrame:
     contexts = confidence(edges.withColumnRenamed("seed", "score"))
     for _ in range(rounds - 1):
         reached = edges.join(contexts, "context")
-        scores = reached.groupBy("value").agg(F.max(F.greatest("seed", "confidence")).alias("score"))
-        contexts = confidence(edges.join(scores, "value"))
+        best = reached.groupBy("value").agg(F.max("seed").alias("known"), F.max(F.struct("confidence", "context")).alias("best"))
+        reached = reached.join(best, "value")
+        second = reached.filter("context != best.context").groupBy("value").agg(F.max("confidence").alias("second"))
+        elsewhere = F.when(F.col("context") == F.col("best.context"), F.coalesce("second", F.lit(0.0))).otherwise(F.col("best.confidence"))
+        scored = reached.join(second, "value", "left").withColumn("score", F.greatest("known", elsewhere))
+        contexts = confidence(scored)
     others = stored.filter("not unbroken").groupBy("context").agg(F.count(F.lit(1)).alias("n_others"))
     share = F.col("confidence") * (F.col("n") + 2) / (F.col("n") + 2 + F.coalesce("n_others", F.lit(0)))
-    # Each round credits a context's unknown values with its confidence so far.
-    sure = 1 - F.pow(1 - share, F.lit(rounds))
     trusted = contexts.filter(F.col("confidence") >= MIN_CONFIDENCE).join(others, "context", "left")
-    return trusted.select("context", (sure >= MIN_CONFIDENCE).alias("any_form"))
+    return trusted.select("context", (share >= MIN_CONFIDENCE).alias("any_form"))
 
 
 def find_personal_data(documents: DataFrame, rounds: int = 3) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerloom.llm.quality_neighbours import quality_scores
 from ledgerloom.llm.quality_rules import apply_quality_rules
 from ledgerloom.llm.token_counts import count_tokens
 from ledgerloom.llm.toxicity import fit_toxicity, toxicity_scores
+from ledgerloom.llm.word_tokens import WordTable, single_token_words
 
 SHARED = " ".join(f"passage{k} of shared words" for k in range(12))
 # Made-up texts for these tests: odd white space, foreign scripts, special strings, copies and long words.
@@ -296,3 +297,44 @@ def test_naming_a_group_does_not_change_the_score():
     fair, _ = fit_toxicity([t.encode() for t in texts], labels, change_weight=50.0)
     assert abs(fair.get(b"refugees", 0)) < 0.3 * plain[b"refugees"]
     assert fit_logistic(np.zeros((0, 3), np.float32), np.zeros(0, np.float32), 1.0)[0].tolist() == [0, 0, 0]
+
+
+def test_a_context_does_not_vouch_for_itself(spark):
+    """Made up: "call" stands before phone numbers, order numbers and small counts."""
+    phones = [f"call +1 555 {k:03d} {k * 37 % 10_000:04d} now" for k in range(60)]
+    orders = [f"call A{k * 7919 + 10_000_000} now" for k in range(60)]
+    counts = [f"call {k + 2} people" for k in range(10)]
+    rows = spark.createDataFrame(list(enumerate(phones + orders + counts)), "doc_id long, text string")
+    masked = by_id(mask_personal_data(rows))
+    assert all("<phone>" in masked[k].text for k in range(60))
+    assert all(masked[k].text == text for k, text in enumerate(phones + orders + counts) if k >= 60)
+
+
+def test_a_split_benchmark_gives_the_same_matches(spark):
+    words = [f"w{k}" for k in range(400)]
+    items = [(k, " ".join(words[k * 9 : k * 9 + 12 + k % 5]) + f"?\n{words[k]} {words[-k - 1]} answer {k}") for k in range(40)]
+    # Copies that lack more and more of their words, down to below the threshold.
+    copies = [(k, " ".join(w for j, w in enumerate(text.split()) if not k % 8 or (j + 3) % (10 - k % 8))) for k, text in items]
+    documents = spark.createDataFrame(copies, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, split = (
+        sorted((r.doc_id, r.item_id, round(r.score, 6)) for r in benchmark_matches(documents, benchmark, 1, 0.5, 0.8, size).collect())
+        for size in (8_000_000, 400)
+    )
+    assert 0 < len(whole) < len(items)
+    assert split == whole
+
+
+def test_long_words_leave_the_word_tables_small(tokenizers):
+    # Made-up texts without blanks, as Chinese ones are.
+    texts = ["".join(chr(0x4E00 + (k * 31 + j * j) % 500) for j in range(300)) for k in range(50)] + ["é" * 40 + str(k) for k in range(50)]
+    model = (tokenizers / "piece_bpe_32k.model").read_bytes()
+    pieces, library = PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    for text in texts:
+        assert np.frombuffer(pieces.encode(text), np.int32).tolist() == library.encode(text, add_eos=True)
+    assert all(len(word) <= 32 for word in pieces.words)
+    vocabulary = (tokenizers / "word_bpe_49k.json").read_text()
+    table, words = WordTable(vocabulary, single_token_words(vocabulary), list), Tokenizer.from_str(vocabulary)
+    for text in texts:
+        assert sum(table.values_of(text), []) == words.encode(text, add_special_tokens=False).ids
+    assert not table
