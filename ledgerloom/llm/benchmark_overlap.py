@@ -48,20 +48,41 @@ class Postings:
     weights: list[float] = field(default_factory=list)
 
 
+def item_terms(question: list[bytes], answer: list[bytes]) -> Counter:
+    return Counter(question + answer if question is not answer else question)
+
+
+@dataclass
+class Measures:
+    """What BM25 takes from a whole benchmark, whichever of its items an index holds."""
+
+    items: int
+    mean: float  # terms of an item
+    longest: int
+    frequency: dict[bytes, int]  # items that hold a term
+
+    @classmethod
+    def of(cls, texts: list[Counter]) -> Measures:
+        sizes = [text.total() for text in texts]
+        return cls(len(texts), sum(sizes) / max(len(sizes), 1), max(sizes, default=0), Counter(t for text in texts for t in text))
+
+
 class BenchmarkIndex:
-    def __init__(self, items: list[tuple[int, str]]):
+    """An index of ``items``, which may be a part of the benchmark with the given ``measures``."""
+
+    def __init__(self, items: list[tuple[int, str]], measures: Measures | None = None):
         parts = [(item_id, *question_and_answer(text)) for item_id, text in items]
         # Items of like length stand together, so that a block's largest weights bound each of them closely.
         self.items = sorted((part for part in parts if part[2]), key=lambda part: len(part[1]) + len(part[2]))
-        texts = [Counter(q + a if q is not a else q) for _, q, a in self.items]
-        frequency = Counter(term for text in texts for term in text)
-        mean = sum(text.total() for text in texts) / max(len(texts), 1)
-        self.longest = max((text.total() for text in texts), default=0)
+        texts = [item_terms(q, a) for _, q, a in self.items]
+        whole_benchmark = measures or Measures.of(texts)
+        count, frequency = whole_benchmark.items, whole_benchmark.frequency
+        self.longest = whole_benchmark.longest
         self.terms: dict[bytes, Postings] = {}
         for item, text in enumerate(texts):
-            size = K1 * (1 - B + B * text.total() / mean)
+            size = K1 * (1 - B + B * text.total() / whole_benchmark.mean)
             raw = {
-                term: log(1 + (len(texts) - frequency[term] + 0.5) / (frequency[term] + 0.5)) * n * (K1 + 1) / (n + size)
+                term: log(1 + (count - frequency[term] + 0.5) / (frequency[term] + 0.5)) * n * (K1 + 1) / (n + size)
                 for term, n in text.items()
             }
             whole = sum(raw.values())
@@ -121,6 +142,17 @@ class BenchmarkIndex:
                 move(cursors[:pivot], item)
 
 
+def _with_terms(items: DataFrame) -> DataFrame:
+    """``size`` and distinct ``terms`` of each item with an answer."""
+
+    def work(_: list, texts: list) -> dict:
+        parts = [question_and_answer(text) for text in texts]
+        counts = [item_terms(*part) for part in parts if part[1]]
+        return {"size": [c.total() for c in counts], "terms": [list(c) for c in counts]}
+
+    return map_texts(items.withColumnRenamed("item_id", "doc_id"), work, "size long, terms array<binary>")
+
+
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, shingle: int = 5, overlap: float = 0.8, threshold: float = 0.8,
     index_bytes: int = 8_000_000,
@@ -132,18 +164,25 @@ def benchmark_matches(
     length, so that each item can lie wholly in one. An overlap is the share of
     the part's word shingles found in the passage; both must reach ``overlap``.
     The index is broadcast. A benchmark with over ``index_bytes`` of text is
-    split by a hash of its items, and each part searches all documents.
+    split by a hash of its items, and each part searches all documents. Weights
+    and passage lengths are those of the whole benchmark, so the split changes nothing.
     Documents and items that are NULL, empty or without words match nothing;
     a match is given once however often it occurs or its rows repeat.
     """
     items = benchmark.filter(F.col("text").isNotNull() & F.col("item_id").isNotNull())
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = ceil(size / index_bytes) or 1
+    totals = _with_terms(items).agg(F.count(F.lit(1)), F.avg("size"), F.max("size")).first()
+    frequency = _with_terms(items).select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     found = None
     for part in range(parts):
-        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().collect()
-        matches = _search(documents, BenchmarkIndex(sorted(map(tuple, chosen))), shingle, overlap, threshold)
+        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        own = _with_terms(chosen).select(F.explode("terms").alias("term")).distinct()
+        rarity = {bytes(term): n for term, n in frequency.join(own, "term").collect()}  # no more than the part's terms
+        measures = Measures(totals[0], totals[1] or 0.0, totals[2] or 0, rarity)
+        index = BenchmarkIndex(sorted(map(tuple, chosen.collect())), measures)
+        matches = _search(documents, index, shingle, overlap, threshold)
         found = matches if found is None else found.unionByName(matches)
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
