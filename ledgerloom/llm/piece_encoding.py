@@ -25,6 +25,7 @@ SPACE = "▁"  # stands for a blank in pieces
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Entries of the tables of words and of piece pairs; beyond them, results are worked out again.
 TABLE_SIZE = 600_000
+LONGEST_WORD = 32  # longer ones seldom come again: a text without blanks is one word
 
 
 class PieceEncoder:
@@ -113,7 +114,7 @@ class PieceEncoder:
             ids = b"".join(map(self.word, [text[:end], *text[end:]]))
         else:
             ids = self.follow_back(text)
-        if len(self.words) < TABLE_SIZE:
+        if len(text) <= LONGEST_WORD and len(self.words) < TABLE_SIZE:
             self.words[text] = ids
         return ids
 

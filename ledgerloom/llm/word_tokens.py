@@ -22,8 +22,10 @@ PRE_TOKENS = re.compile(
     r"|[0-9\xb2\xb3\xb9\xbc-\xbe]"
     r"|[^\t-\r \x85\xa0A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+"
 )
-# Entries of a word table; beyond it, words are merged each time they occur.
+# Entries of a word table; beyond it, words are merged each time they occur. So are
+# long ones, as a text without blanks is one word and seldom comes again.
 TABLE_SIZE = 400_000
+LONGEST_WORD = 32
 
 
 def byte_letters() -> list[str]:
@@ -57,7 +59,7 @@ class WordTable(dict):
             token = self.alone.get(pre_token)
             ids += self.merged(pre_token) if token is None else [token]
         value = self.convert(ids)
-        if len(self) < TABLE_SIZE:
+        if len(word) <= LONGEST_WORD and len(self) < TABLE_SIZE:
             self[word] = value
         return value
 
