@@ -2,9 +2,10 @@
 
 The documents of each source are the leaves of a tree in which every three
 neighbours share a parent; the sources' roots are the leaves of one more tree.
-A stored row holds a node's place and the hashes under it. Checking a document
-is a recursive query that climbs from parent to parent, collects the hashes
-beside its path and folds its own hash with them up to the root.
+Each stored row is a node three levels above others and holds all hashes under
+it, level by level. Checking a document is a recursive query that climbs from
+row to row, appends the hashes beside its path to the proof and folds its own
+hash with them up to the root.
 
 Millions of climbs end at the same few nodes. So documents are dealt to blocks
 of ``BLOCK`` neighbours, and a node over several blocks has a row for each: no
@@ -20,36 +21,42 @@ from ..session import scratch_path
 from ..sources.store import Stage, read_table, write_table
 
 FANOUT = 3
-BLOCK_LEVEL = 6
-BLOCK = FANOUT**BLOCK_LEVEL
+SPAN = FANOUT**3  # nodes under a stored row, on the level where a climb meets it
+BLOCK = SPAN**2
+RUN = 32 * FANOUT  # bytes of the hashes that share a parent
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-# First to last block under a parent; ``last`` is the source's last block.
+# First to last block under a row; ``last`` is the source's last block.
 BLOCKS_UNDER = f"""
-    CASE WHEN level <= {BLOCK_LEVEL} THEN array(node DIV CAST(pow({FANOUT}, {BLOCK_LEVEL} - level) AS BIGINT))
-         ELSE sequence(node * CAST(pow({FANOUT}, level - {BLOCK_LEVEL}) AS BIGINT),
-                       least(last, (node + 1) * CAST(pow({FANOUT}, level - {BLOCK_LEVEL}) AS BIGINT) - 1)) END
+    CASE WHEN hop = 1 THEN array(node DIV {SPAN})
+         ELSE sequence(node * CAST(pow({SPAN}, hop - 2) AS BIGINT),
+                       least(last, (node + 1) * CAST(pow({SPAN}, hop - 2) AS BIGINT) - 1)) END
 """
 
-# A climb stands on ``node`` of ``level``; ``hashes`` under its parent are 32 bytes each.
+# ``at`` is the climb's place among the hashes of a level, ``beside`` the hashes passed.
+BEFORE = f"substring(hashes, 32 * (done.at - done.at % {FANOUT}) + 1, 32 * (done.at % {FANOUT}))"
+AFTER = f"substring(hashes, 32 * done.at + 33, 32 * ({FANOUT - 1} - done.at % {FANOUT}))"
 CLIMB = f"""
-WITH RECURSIVE climb (tree, start, level, node, folded, proof) AS (
-    SELECT tree, start, 0, start, folded, CAST('' AS BINARY) FROM {{leaves}}
+WITH RECURSIVE climb (tree, block, start, hop, node, folded, beside) AS (
+    SELECT tree, start DIV {BLOCK}, start, 0, start, folded, CAST('' AS BINARY) FROM {{leaves}}
     UNION ALL
-    SELECT tree, start, level, node,
-           unhex(sha2(lower(hex(concat(before, folded, after))), 256)),
-           concat(proof, before, after)
+    SELECT tree, block, start, hop, node, passed.folded, passed.beside
     FROM (
-        SELECT c.tree, c.start, p.level, p.node, c.folded, c.proof,
-               substring(p.hashes, 1, 32 * coalesce(p.own, c.node % {FANOUT})) AS before,
-               substring(p.hashes, 32 * coalesce(p.own, c.node % {FANOUT}) + 33) AS after
+        SELECT c.tree, c.block, c.start, p.hop, p.node, aggregate(
+            p.levels,
+            named_struct('at', CAST(coalesce(p.own, c.node % {SPAN}) AS INT), 'folded', c.folded, 'beside', CAST('' AS BINARY)),
+            (done, hashes) -> named_struct(
+                'at', CAST(done.at DIV {FANOUT} AS INT),
+                'folded', unhex(sha2(lower(hex(concat({BEFORE}, done.folded, {AFTER}))), 256)),
+                'beside', concat(done.beside, {BEFORE}, {AFTER})
+            )
+        ) AS passed
         FROM climb c JOIN {{parents}} p
-          ON p.tree = c.tree AND p.block = c.start DIV {BLOCK}
-         AND p.level = c.level + 1 AND p.node = c.node DIV {FANOUT}
+          ON p.tree = c.tree AND p.block = c.block AND p.hop = c.hop + 1 AND p.node = c.node DIV {SPAN}
     )
 )
-SELECT tree, start, level, folded, proof FROM climb
+SELECT tree, start, hop, folded, beside FROM climb
 """
 
 
@@ -89,26 +96,36 @@ def _numbered(rows: DataFrame, group: str, order: list[str]) -> tuple[DataFrame,
     return stored, parts.select(group, "shard", shift.alias("shift"), size.alias("size"))
 
 
+def _above(hashes: str) -> Column:
+    """The hashes of the level above those in column ``hashes``."""
+    runs = F.sequence(F.lit(0), F.expr(f"CAST((octet_length({hashes}) - 1) DIV {RUN} AS INT)"))
+    return F.aggregate(runs, F.lit(b""), lambda done, k: F.concat(done, digest(as_hex(F.substring(hashes, k * RUN + 1, F.lit(RUN))))))
+
+
 def _grow(nodes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """All parents over ``tree, node, hash, size``, where ``size`` counts the tree's
-    nodes, as ``tree, level, node, hashes``; and ``tree, depth, hash`` of each root."""
-    spark, path, level = nodes.sparkSession, scratch_path(nodes.sparkSession, name), 0
+    """The rows above ``tree, node, hash, size``, where ``size`` counts the tree's nodes,
+    as ``tree, hop, node, levels``; and ``tree, depth, hash`` of each root, in hops."""
+    spark, path, hop = nodes.sparkSession, scratch_path(nodes.sparkSession, name), 0
+    schema = "tree long, node long, levels array<binary>, hash binary, size long, hop int"
     nodes = nodes.select("tree", "node", "hash", "size")
-    columns = "tree long, node long, hashes binary, size long, level int"
     while True:
-        # One hash more: a tree that is down to a single node keeps it as its root.
-        parts = nodes.groupBy("tree", F.expr(f"node DIV {FANOUT}").alias("node"), "size").agg(
-            F.array_sort(F.collect_list(F.struct("node", "hash"))).alias("under")
-        )
-        joined = F.aggregate("under", F.lit(b""), lambda done, child: F.concat(done, child["hash"]))
-        write_table(parts.select("tree", "node", joined.alias("hashes"), "size"), f"{path}/level={level + 1}")
-        built = spark.read.schema(columns).parquet(path)
-        latest = built.filter((F.col("level") == level + 1) & (F.col("size") > 1))
+        hop += 1
+        under = F.array_sort(F.collect_list(F.struct("node", "hash")))
+        rows = nodes.groupBy("tree", F.expr(f"node DIV {SPAN}").alias("node"), "size").agg(under.alias("under"))
+        rows = rows.withColumn("level0", F.aggregate("under", F.lit(b""), lambda done, child: F.concat(done, child["hash"])))
+        for k in range(3):
+            rows = rows.withColumn(f"level{k + 1}", _above(f"level{k}"))
+        # A tree ends at the level where it has one node.
+        levels = sum((F.col("size") > FANOUT**k).cast("int") for k in range(3))
+        every = F.array(*[f"level{k}" for k in range(4)])
+        rows = rows.select("tree", "node", F.slice(every, F.lit(1), levels).alias("levels"), F.get(every, levels).alias("hash"), "size")
+        write_table(rows, f"{path}/hop={hop}")
+        built = spark.read.schema(schema).parquet(path)
+        latest = built.filter((F.col("hop") == hop) & (F.col("size") > 1))
         if latest.isEmpty():
-            roots = built.filter("size = 1").select("tree", (F.col("level") - 1).alias("depth"), F.col("hashes").alias("hash"))
-            return built.filter("size > 1").select("tree", "level", "node", "hashes"), roots
-        level += 1
-        nodes = latest.select("tree", "node", digest(as_hex(F.col("hashes"))).alias("hash"), F.expr(f"(size + {FANOUT - 1}) DIV {FANOUT}").alias("size"))
+            roots = built.filter("size = 1").select("tree", (F.col("hop") - 1).alias("depth"), "hash")
+            return built.filter("size > 1").select("tree", "hop", "node", "levels"), roots
+        nodes = latest.select("tree", "node", "hash", F.expr(f"(size + {SPAN - 1}) DIV {SPAN}").alias("size"))
 
 
 def verify_documents(documents: DataFrame, received: str = "text") -> DataFrame:
@@ -152,19 +169,19 @@ def verify_documents(documents: DataFrame, received: str = "text") -> DataFrame:
     sources = sources.crossJoin(F.broadcast(root.select(F.col("hash").alias("root"), F.col("depth").alias("above"))))  # one row
     sources = Stage(spark, "sources").keep(sources)
 
-    # A row for each block under a node: first the parents within a source, then those over all of it.
+    # A row for each block under a node: first the nodes within a source, then those over all of it.
     inner = parents.join(sources.select("tree", "last"), "tree").select(
-        "tree", F.explode(F.expr(BLOCKS_UNDER)).alias("block"), "level", "node", "hashes", F.lit(None).cast("long").alias("own")
+        "tree", F.explode(F.expr(BLOCKS_UNDER)).alias("block"), "hop", "node", "levels", F.lit(None).cast("long").alias("own")
     )
     over = (
         sources.withColumn("step", F.explode(F.expr("filter(sequence(0, above), step -> step > 0)")))
-        .withColumn("own", F.expr(f"tree DIV CAST(pow({FANOUT}, step - 1) AS BIGINT)"))
-        .withColumn("top", F.expr(f"own DIV {FANOUT}"))
-        .join(tops.select(F.col("level").alias("step"), F.col("node").alias("top"), "hashes"), ["step", "top"])
+        .withColumn("own", F.expr(f"tree DIV CAST(pow({SPAN}, step - 1) AS BIGINT)"))
+        .withColumn("top", F.expr(f"own DIV {SPAN}"))
+        .join(tops.select(F.col("hop").alias("step"), F.col("node").alias("top"), "levels"), ["step", "top"])
     )
     over = over.select(
-        "tree", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"), (F.col("depth") + F.col("step")).alias("level"),
-        F.lit(0).cast("long").alias("node"), "hashes", (F.col("own") % FANOUT).alias("own"),
+        "tree", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"), (F.col("depth") + F.col("step")).alias("hop"),
+        F.lit(0).cast("long").alias("node"), "levels", (F.col("own") % SPAN).alias("own"),
     )
     placed = Stage(spark, "parents").keep(inner.unionByName(over))
 
@@ -172,11 +189,14 @@ def verify_documents(documents: DataFrame, received: str = "text") -> DataFrame:
     spark.conf.set(ROW_LIMIT, "-1")  # every document climbs
     try:
         climbs = spark.sql(CLIMB, leaves=leaves.select("tree", "start", "folded"), parents=placed)
-        ends = climbs.join(sources.select("tree", (F.col("depth") + F.col("above")).alias("level"), "subroot", "root"), ["tree", "level"])
-        ended = Stage(spark, "climbed").keep(ends.select("tree", "start", "subroot", "root", "folded", "proof"))
+        passed = F.array_sort(F.collect_list(F.struct("hop", "beside")))
+        ends = climbs.groupBy("tree", "start").agg(passed.alias("passed"), F.max_by("folded", "hop").alias("folded"))
+        proof = F.aggregate("passed", F.lit(b""), lambda done, step: F.concat(done, step["beside"]))
+        ended = Stage(spark, "climbed").keep(ends.select("tree", "start", "folded", proof.alias("proof")))
     finally:
         spark.conf.unset(ROW_LIMIT) if limit is None else spark.conf.set(ROW_LIMIT, limit)
-    return leaves.select("tree", "start", "doc_id", "leaf").join(ended, ["tree", "start"]).select(
+    climbed = leaves.select("tree", "start", "doc_id", "leaf").join(ended, ["tree", "start"])
+    return climbed.join(sources.select("tree", "subroot", "root"), "tree").select(
         "doc_id", as_hex(F.col("leaf")).alias("leaf"), as_hex(F.col("subroot")).alias("subroot"),
         as_hex(F.col("root")).alias("root"), "proof", as_hex(F.col("folded")).alias("folded_root"),
         (F.col("folded") == F.col("root")).alias("verified"),
