@@ -9,9 +9,10 @@ late rows or keep every id in state forever, so these jobs keep their state
 in tables instead, maintained by ``foreachBatch``:
 
 * **Event store.** Each micro-batch keeps one row per id, drops ids already
-  stored (an anti join on the stored key column) and appends the rest to a
-  date-partitioned table. Parquet appends commit atomically per job, so a
-  replayed micro-batch finds its rows already stored and adds nothing.
+  stored and appends the rest to a date-partitioned table. Stored ids are kept
+  in buckets as well, so that an anti join shuffles the micro-batch alone.
+  Parquet appends commit atomically per job, so a replayed micro-batch finds
+  its rows already stored and adds nothing.
 * **Maintained aggregates.** After the append, every aggregate whose input
   days were touched is recomputed from the event store for those days only
   and those day partitions are replaced. Recomputing from stored rows makes
@@ -34,8 +35,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import MONEY
+from ..sources.bucketed_keys import BucketedKeys
 from ..sources.schemas import RAW_SCHEMAS
-from ..sources.store import overwrite_partitions, read_table, remove_staging, table_exists, write_table
+from ..sources.store import is_complete, overwrite_partitions, read_table, remove_staging, table_exists, write_table
 
 EVENT_DAY = "event_day"
 
@@ -60,19 +62,26 @@ def _append_new(batch: DataFrame, store: str, key: str, partition_by: str) -> Da
 
     The returned rows are read from a staging folder next to the store, which
     the caller removes with :func:`remove_staging` once it is done with them.
+    Stored keys are also kept in buckets, and only the batch is shuffled to them.
+    A staging folder left by a stopped run tells that rows may be stored without
+    their keys; these are then added first.
     """
-    spark = batch.sparkSession
-    one = batch.dropDuplicates([key])
-    if table_exists(spark, store):
-        stored_keys = read_table(spark, store).select(key)
-        one = one.join(stored_keys, key, "left_anti")
-    staging = f"{store.rstrip('/')}.batch"
-    write_table(one, staging)
+    spark, staging = batch.sparkSession, f"{store.rstrip('/')}.batch"
+    keys = BucketedKeys(spark, f"{store.rstrip('/')}.keys", batch.schema[key])
+    complete = keys.exists() and not is_complete(spark, staging)
+    keys.create()
+    if not complete and table_exists(spark, store):
+        missing = f"{store.rstrip('/')}.missing-keys"
+        keys.write_unknown(read_table(spark, store).select(key), missing)
+        keys.add(read_table(spark, missing))
+        remove_staging(spark, missing)
+    keys.write_unknown(batch.dropDuplicates([key]), staging)
     fresh = read_table(spark, staging)
     if fresh.limit(1).count() == 0:
         remove_staging(spark, staging)
         return None
     write_table(fresh, store, partition_by=partition_by, mode="append")
+    keys.add(fresh)
     return fresh
 
 
