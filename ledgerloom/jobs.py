@@ -567,10 +567,23 @@ def scheduled_warehouse_runs(spark, location, target: str | None = None):
     from .session import scratch_path
 
     raw = RawTables(spark, location)
-    deliveries = [
-        (raw.transactions, "2024-12-31"), (raw.transactions_delta, "2025-01-14"), (raw["raw_transactions_delta2"], "2025-01-28"),
-    ]
-    return W.scheduled_runs(raw, deliveries, target or scratch_path(spark, "scheduled"))
+    return W.scheduled_runs(raw, _deliveries(raw), target or scratch_path(spark, "scheduled"))
+
+
+def _deliveries(raw: RawTables) -> list:
+    """The three deliveries of transactions, each with its date."""
+    return [(raw.transactions, "2024-12-31"), (raw.transactions_delta, "2025-01-14"), (raw["raw_transactions_delta2"], "2025-01-28")]
+
+
+def fact_delivery_reconciliation(spark, location, target: str | None = None):
+    """Load three deliveries incrementally and list the transactions that these loads missed or left outdated."""
+    from .plans import warehouse as W
+    from .session import scratch_path
+
+    deliveries = _deliveries(RawTables(spark, location))
+    path = target or scratch_path(spark, "fct_transactions_reconciled")
+    W.load_deliveries(spark, deliveries, path)
+    return W.reconcile_deliveries(spark, [delivery for delivery, _ in deliveries], path)
 
 
 def generated_tables_check(spark, location, rows: dict[str, int] | None = None, seed: int = 42):

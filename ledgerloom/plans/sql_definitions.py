@@ -864,6 +864,22 @@ SELECT s.id AS loan_key, s.day AS due_date, CAST(s.n AS INTEGER) AS instalment,
             WHEN CAST(paid AS DECIMAL(24,2)) > 0 THEN 'Partial Payment' ELSE 'Missed Payment' END AS payment_status
 FROM sums JOIN spans s USING (id, n)"""
 
+MODELS["fact_delivery_reconciliation"] = """
+WITH a AS (SELECT DISTINCT * EXCLUDE (pin_code) FROM raw_transactions),
+b AS (SELECT DISTINCT * EXCLUDE (pin_code) FROM raw_transactions_delta),
+c AS (SELECT DISTINCT * EXCLUDE (pin_code) FROM raw_transactions_delta2),
+b_new AS (SELECT * FROM b WHERE "timestamp" > (SELECT max("timestamp") FROM a)),
+second AS (SELECT * FROM a WHERE id NOT IN (SELECT id FROM b_new) UNION ALL SELECT * FROM b_new),
+c_new AS (SELECT * FROM c WHERE "timestamp" > (SELECT max("timestamp") FROM second)),
+stored AS (SELECT * FROM second WHERE id NOT IN (SELECT id FROM c_new) UNION ALL SELECT * FROM c_new),
+delivered AS (
+  SELECT * FROM c UNION ALL SELECT * FROM b WHERE id NOT IN (SELECT id FROM c)
+  UNION ALL SELECT * FROM a WHERE id NOT IN (SELECT id FROM b) AND id NOT IN (SELECT id FROM c))
+SELECT d.id AS transaction_key, CASE WHEN s.id IS NULL THEN 'Missing' ELSE 'Outdated' END AS difference,
+       CASE WHEN s.id IS NULL THEN 0 ELSE 1 END AS stored_rows, s.transaction_status AS stored_status,
+       d.transaction_status AS delivered_status, s."timestamp" AS stored_timestamp, d."timestamp" AS delivered_timestamp
+FROM delivered d LEFT JOIN stored s ON s.id = d.id WHERE s.id IS NULL OR s IS DISTINCT FROM d"""
+
 MODELS["network_incident_impact"] = """
 WITH t AS (SELECT DISTINCT * FROM raw_transactions),
 slow AS (
