@@ -424,6 +424,17 @@ def streaming_velocity_alerts(spark, location, min_transactions: int = 5, target
     return df.select("sender_account_id", "window_start", "transactions", "volume")
 
 
+def streaming_transfer_returns(spark, location, target: str | None = None):
+    """Each transfer of the stream with the first one that brought money back within 30 days."""
+    from .sources.raw import table_path
+    from .streaming import returns
+
+    base, checkpoint = _stream_dirs(spark, "transfer_returns", target)
+    store, pairs = base + "_transfers", base + "_pairs"
+    returns.follow_transfers(spark, table_path(location, "raw_transactions"), store, pairs, checkpoint)
+    return returns.transfer_returns(spark, store, pairs)
+
+
 def account_session_windows(spark, location, gap_minutes: int = 30):
     """Sessions of each sending account split by gaps longer than ``gap_minutes``."""
     from .operators.sessions import sessionize

@@ -1,6 +1,6 @@
-"""Joins on time: the latest mark before a row, and rows inside intervals.
+"""Joins on time: the nearest mark before or after a row, and rows inside intervals.
 
-Neither uses a range condition as its only join condition, which Spark could
+None uses a range condition as its only join condition, which Spark could
 only run as a nested loop over all pairs.
 """
 
@@ -31,6 +31,22 @@ def latest_before(rows: DataFrame, marks: DataFrame, key: str, at: str, mark: st
     return both.withColumn(mark, F.last(mark, ignorenulls=True).over(order)).filter("_row").select(*rows.columns, mark)
 
 
+def next_after(rows: DataFrame, marks: DataFrame, keys: list[str], at: str, mark: str) -> DataFrame:
+    """Each row of ``rows`` with the first mark of its ``keys`` strictly after its ``at``.
+
+    The reverse of :func:`latest_before`: marks are carried back in time. Of marks
+    at one time the one with the smallest other columns, in their order, counts.
+    """
+    others = [c for c in marks.columns if c not in (*keys, at)]
+    both = marks.select(*keys, at, F.struct(at, *others).alias(mark)).unionByName(
+        rows.withColumn("_row", F.lit(True)), allowMissingColumns=True
+    )
+    # Rows come before the marks of their own time, and of those marks the smallest comes last.
+    order = Window.partitionBy(*keys).orderBy(F.desc(at), F.desc_nulls_last("_row"), F.desc(mark))
+    carried = F.last(mark, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return both.withColumn(mark, F.when(F.col(at).isNotNull(), carried)).filter("_row").select(*rows.columns, mark)
+
+
 def time_bin(at: Column, length: dt.timedelta) -> Column:
     """Number of the time bin of ``length`` that holds ``at``."""
     micros = (at - F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")).cast("interval day to second")

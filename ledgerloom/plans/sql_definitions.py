@@ -845,6 +845,18 @@ SELECT a.id, b.id, c.id, a.src, a.at, c.at, a.amount, c.amount
 FROM t a JOIN t b ON b.src = a.dst AND b.dst <> a.src AND b.at > a.at
 JOIN t c ON c.src = b.dst AND c.dst = a.src AND c.at > b.at AND c.at <= a.at + INTERVAL 720 HOUR"""
 
+MODELS["streaming_transfer_returns"] = """
+WITH t AS (
+  SELECT id, sender_account_id AS src, receiver_account_id AS dst, "timestamp" AS at, transaction_amount AS amount
+  FROM (SELECT DISTINCT * FROM raw_transactions)
+  WHERE transaction_status = 'Completed' AND receiver_account_id <> sender_account_id),
+ranked AS (
+  SELECT a.*, b.id AS return_id, b.at AS returned_at, b.amount AS amount_back,
+         row_number() OVER (PARTITION BY a.id ORDER BY b.at, b.id) AS place
+  FROM t a LEFT JOIN t b ON b.src = a.dst AND b.dst = a.src AND b.at > a.at AND b.at <= a.at + INTERVAL 720 HOUR)
+SELECT id, src AS sender_account_id, dst AS receiver_account_id, amount AS transaction_amount, return_id, returned_at, amount_back
+FROM ranked WHERE place = 1"""
+
 MODELS["loan_due_date_payments"] = """
 WITH due AS (
   SELECT id, account_id, monthly_payment, n, CAST(start_date + to_months(CAST(n AS INTEGER)) AS DATE) AS day

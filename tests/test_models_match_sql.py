@@ -16,7 +16,7 @@ STORED = {
     "fct_transactions", "incremental_transaction_load", "account_activity_upsert", "load_raw_tables",
     "warehouse_full_build", "quarantine_invalid_transactions", "streaming_transaction_ingest",
     "streaming_fraud_events", "streaming_account_daily_activity", "streaming_slice_latency_windows",
-    "streaming_velocity_alerts", "fact_delivery_reconciliation",
+    "streaming_velocity_alerts", "fact_delivery_reconciliation", "streaming_transfer_returns",
 }
 
 # Models whose rules are sensitive to dirty values; also run on the odd tables.
