@@ -60,9 +60,9 @@ def quality_scores(documents: DataFrame, labels: DataFrame, sample_rows: int = 4
 
     ``labels`` holds ``doc_id, quality``. At most ``sample_rows`` labelled
     documents outside the held-out fold are placed in the latent space and
-    broadcast; every whole text is compared with all of them. Empty and NULL
-    texts get the sample's share of label 1, and so does every text if there
-    are no labels. Repeated rows are scored each; a NULL ``doc_id`` is kept.
+    broadcast; every whole text is compared with all of them. NULL texts and those
+    of white space alone hold nothing worth keeping and score 0. Without labels
+    all others get the same score. Repeated rows are scored each; a NULL ``doc_id`` is kept.
     """
     sample = labelled_sample(documents, labels, "quality", FOLDS, HELD_OUT_FOLD, sample_rows)
     shared = documents.sparkSession.sparkContext.broadcast(LatentNeighbours.fit(*sample_features(sample)))
@@ -71,6 +71,6 @@ def quality_scores(documents: DataFrame, labels: DataFrame, sample_rows: int = 4
         out = np.empty(len(texts))
         for at in range(0, len(texts), 500):
             out[at : at + 500] = shared.value.score(np.array([text_features(t) for t in texts[at : at + 500]]))
-        return out
+        return np.where([not t or t.isspace() for t in texts], 0, out)
 
     return scored(documents, score, FOLDS, HELD_OUT_FOLD, THRESHOLD)
