@@ -2,8 +2,9 @@
 
 ``run(spark, location)`` takes the ``documents`` table of a corpus folder
 through ``STAGES``. Each stage gets the stored result of the one before it.
-Stages that leave documents out go by ``doc_id``: rows that share one stay or
-go together, and rows without one always stay.
+Stages that leave documents out go by ``doc_id``. The first one therefore sees to
+it that every row has its own: repeated rows become one, and rows without id, or
+with the id of another text, get a negative one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from ledgerloom.llm.corpus_jobs import PIECE_VOCABULARY, vocabulary
 from ledgerloom.llm.personal_data import mask_personal_data
 from ledgerloom.llm.piece_encoding import encode_and_decode
 from ledgerloom.llm.quality_neighbours import quality_scores
+from ledgerloom.llm.row_ids import with_unique_ids
 from ledgerloom.llm.simhash import near_duplicates
 from ledgerloom.llm.texts import read_table
 from ledgerloom.sources.store import Stage
@@ -27,7 +29,8 @@ def without(documents: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
-    """Leave out documents whose nearest labelled neighbours are of poor quality."""
+    """Leave out documents without words or whose nearest labelled neighbours are of poor quality."""
+    documents = with_unique_ids(documents)
     scores = quality_scores(documents, read_table(spark, location, "labels"))
     return without(documents, scores.filter(F.col("predicted") == 0))
 
