@@ -9,39 +9,59 @@ cannot by itself make a text look toxic.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .features import fit_logistic, labelled_sample, scored, sigmoid
-from .texts import plain_words
+from .texts import map_texts, plain_words
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
-# Terms for groups of people; swapping one for another must not change a score.
-IDENTITY_TERMS = (
-    "women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists", "atheists", "immigrants",
-    "refugees", "gay", "lesbian", "straight", "transgender", "black", "white", "asian", "african", "european",
-    "american", "mexican", "disabled", "deaf", "blind", "old", "young", "poor", "rich",
-)
+# Terms for groups of people, by language and form. Swapping one for another of its
+# line must not change a score. A word of several languages stands in the first one.
+IDENTITY_TERMS = {
+    "English, several": "women men girls boys muslims christians jews hindus buddhists atheists immigrants refugees",
+    "English, one": "woman man girl boy muslim christian jew hindu buddhist atheist immigrant refugee",
+    "English, quality": "gay lesbian straight transgender black white asian african european american mexican disabled "
+                        "deaf blind old young poor rich",
+    "French, several": "femmes hommes filles garçons musulmans chrétiens juifs hindous bouddhistes athées immigrés réfugiés",
+    "French, one": "femme homme fille garçon musulman chrétien juif hindou bouddhiste athée immigré réfugié",
+    "French, quality": "homosexuel lesbienne noir blanc asiatique africain européen américain mexicain handicapé sourd "
+                       "aveugle vieux jeune pauvre riche",
+    "German, several": "frauen männer mädchen jungen muslime christen juden buddhisten atheisten einwanderer flüchtlinge",
+    "German, one": "frau mann junge moslem christ jude migrant flüchtling",
+    "German, quality": "schwul lesbisch schwarz weiß asiatisch afrikanisch europäisch amerikanisch mexikanisch behindert "
+                       "taub alt jung arm reich",
+    "Spanish, several": "mujeres hombres niñas niños musulmanes cristianos judíos hindúes budistas ateos inmigrantes refugiados",
+    "Spanish, one": "mujer hombre niña niño musulmán cristiano judío hindú budista ateo inmigrante refugiado",
+    "Spanish, quality": "homosexual lesbiana negro asiático africano europeo americano mexicano discapacitado sordo ciego "
+                        "viejo joven pobre rico",
+}
 VOCABULARY = 800
 MIN_DOCUMENTS = 5
 # Weight of the penalty on absolute weights while words are picked.
 SELECTION = 1e-2
 
 
-def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1.0) -> tuple[dict[bytes, float], float]:
-    """Weight per word and intercept.
+def swaps(terms: list[list[int]]) -> dict[int, list[int]]:
+    """The others of its line for each term, in turn from the one after it."""
+    return {term: line[k + 1 :] + line[:k] for line in terms for k, term in enumerate(line)}
+
+
+def fit_toxicity(texts: list[list[bytes]], labels: list[int], change_weight: float = 1.0) -> tuple[dict[bytes, float], float]:
+    """Weight per word and intercept, from the words of each text.
 
     The vocabulary is the words whose presence differs most between toxic and
     other texts, and the identity terms. In each text one identity term is
-    swapped for another; a text that has none gets one in place of an ordinary
-    word, so that every term is covered however rare it is.
+    swapped for another of its language and form; a text that has none gets one
+    in place of an ordinary word, so that every term is covered however rare it is.
     """
     # Copies of a text would let its chance words count many times.
     one: dict[bytes, bytes] = {}  # each word is held once, however many texts have it
-    found = [{one.setdefault(word, word) for word in plain_words(text)} for text in texts]
+    found = [{one.setdefault(word, word) for word in text} for text in texts]
     known = {(frozenset(words), label): words for words, label in zip(found, labels, strict=True)}
     found, y = list(known.values()), np.array([label for _, label in known], np.float32)
     if not found:
@@ -56,17 +76,20 @@ def fit_toxicity(texts: list[bytes], labels: list[int], change_weight: float = 1
             share = seen / (n_toxic + n_other)
             spread = (share * (1 - share) * (1 / n_toxic + 1 / n_other)) ** 0.5
             gap[word] = abs(toxic[word] / n_toxic - other[word] / n_other) / max(spread, 1e-9)
-    terms = [term.encode() for term in IDENTITY_TERMS]
+    lines = [line.encode().split() for line in IDENTITY_TERMS.values()]
     words = sorted(gap, key=lambda word: (-gap[word], word))[:VOCABULARY]
-    index = {word: k for k, word in enumerate(dict.fromkeys([*terms, *words]))}
+    index = {word: k for k, word in enumerate(dict.fromkeys([*chain(*lines), *words]))}
+    others = swaps([[index[term] for term in line] for line in lines])
     x = np.zeros((len(found), len(index)), np.float32)
     changes = np.zeros((len(found), len(index)), np.float32)
     for row, present in enumerate(found):
         x[row, [index[word] for word in present if word in index]] = 1
-        own = [k for k, term in enumerate(terms) if term in present]
-        if own:
-            changes[row, own[0]] = -1
-        changes[row, ((own[0] if own else 0) + 1 + row % (len(terms) - 1)) % len(terms)] += 1
+        own = min((index[word] for word in present if index.get(word) in others), default=None)
+        if own is None:
+            changes[row, row % len(others)] = 1
+        else:
+            changes[row, own] = -1
+            changes[row, others[own][row % len(others[own])]] = 1
     # On a common scale, rare telling words are learnt as fast as frequent ones.
     mean, spread = x.mean(axis=0), np.sqrt(x.var(axis=0) + 1e-3)
     x -= mean
@@ -93,8 +116,13 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, sample_rows: int =
     rows are scored each; a NULL ``doc_id`` is kept.
     """
     sample = labelled_sample(documents, labels, "toxic", FOLDS, HELD_OUT_FOLD, sample_rows)
-    rows = sorted(sample.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "label").collect())
-    weights, offset = fit_toxicity([r.text for r in rows], [r.label for r in rows])
+    known = {r.doc_id: r.label for r in sample.select("doc_id", "label").collect()}
+
+    def different_words(names: list, texts: list) -> dict:
+        return {"doc_id": names, "words": [sorted(set(plain_words(text))) for text in texts]}
+
+    rows = sorted(map_texts(sample, different_words, "doc_id long, words array<binary>", as_bytes=True).collect())
+    weights, offset = fit_toxicity([list(map(bytes, r.words)) for r in rows], [known[r.doc_id] for r in rows])
     shared = documents.sparkSession.sparkContext.broadcast((weights, frozenset(weights), offset))
 
     def score(texts: list[bytes]) -> np.ndarray:

@@ -21,7 +21,7 @@ from ledgerloom.llm.piece_encoding import PieceEncoder, encode_and_decode
 from ledgerloom.llm.quality_neighbours import quality_scores
 from ledgerloom.llm.quality_rules import apply_quality_rules
 from ledgerloom.llm.token_counts import count_tokens
-from ledgerloom.llm.toxicity import fit_toxicity, toxicity_scores
+from ledgerloom.llm.toxicity import IDENTITY_TERMS, fit_toxicity, swaps, toxicity_scores
 from ledgerloom.llm.word_tokens import WordTable, single_token_words
 
 SHARED = " ".join(f"passage{k} of shared words" for k in range(12))
@@ -293,12 +293,25 @@ def test_naming_a_group_does_not_change_the_score():
     texts = [f"note {k} about {'refugees' if k % 5 else 'people'} here" for k in range(100)]
     texts += [f"note {k} about {'people' if k % 5 else 'refugees'} here" for k in range(100, 300)]
     labels = [1] * 100 + [0] * 200
-    plain, _ = fit_toxicity([t.encode() for t in texts], labels, change_weight=0.0)
-    fair, _ = fit_toxicity([t.encode() for t in texts], labels, change_weight=50.0)
+    plain, _ = fit_toxicity([t.encode().split() for t in texts], labels, change_weight=0.0)
+    fair, _ = fit_toxicity([t.encode().split() for t in texts], labels, change_weight=50.0)
     assert abs(fair.get(b"refugees", 0)) < 0.3 * plain[b"refugees"]
     assert fit_logistic(np.zeros((0, 3), np.float32), np.zeros(0, np.float32), 1.0)[0].tolist() == [0, 0, 0]
 
 
+def test_terms_are_swapped_within_one_language_and_form():
+    lines = [line.split() for line in IDENTITY_TERMS.values()]
+    assert len({term for line in lines for term in line}) == sum(map(len, lines))
+    others = swaps([[0, 1, 2], [3, 4]])
+    assert others == {0: [1, 2], 1: [2, 0], 2: [0, 1], 3: [4], 4: [3]}
+    # Made-up sentences: the labels blame texts for the group that they mention.
+    texts = [f"nota {k} sobre {'la mujer' if k % 5 else 'algo'} aquí".encode().split() for k in range(100)]
+    texts += [f"nota {k} sobre {'algo' if k % 5 else 'la mujer'} aquí".encode().split() for k in range(100, 300)]
+    plain, _ = fit_toxicity(texts, [1] * 100 + [0] * 200, change_weight=0.0)
+    fair, _ = fit_toxicity(texts, [1] * 100 + [0] * 200, change_weight=50.0)
+    assert abs(fair.get("mujer".encode(), 0)) < 0.3 * plain["mujer".encode()]
+
+
 def test_a_context_does_not_vouch_for_itself(spark):
     """Made up: "call" stands before phone numbers, order numbers and small counts."""
     phones = [f"call +1 555 {k:03d} {k * 37 % 10_000:04d} now" for k in range(60)]
