@@ -4,8 +4,9 @@ The vocabulary file (``tokenizers`` JSON) lower-cases a text, drops white
 space and splits it into letter runs, single digits and symbol runs; every
 such pre-token is then merged on its own. A word between white space
 therefore always gives the same ids, and a table from word to result replaces
-almost all merging. Texts within Latin-1 are split here; any other text, and any that
-holds a special token's string, is encoded by the library as a whole.
+almost all merging. Words are split here if normalising leaves their characters as
+they are but for case; a word with any other character, such as a combining accent,
+or with a special token's string is encoded by the library.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
-# The vocabulary's own split pattern, restricted to characters of Latin-1.
-PRE_TOKENS = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d"
-    r"|[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]+"
-    r"|[0-9\xb2\xb3\xb9\xbc-\xbe]"
-    r"|[^\t-\r \x85\xa0A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+"
-)
+# Letters of Latin, Cyrillic, Chinese, Japanese and Korean, and digits, as the vocabulary's split pattern has them.
+LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ſЀ-ҁҊ-ԯぁ-ゖァ-ヺ一-龥가-힣"
+DIGITS = r"0-9\xb2\xb3\xb9\xbc-\xbe"
+# Quotes, dashes, dots and currency signs.
+SYMBOLS = r"‐-‧‰-⁞₠-₿、-〃〈-】"
+PRE_TOKENS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \x85\xa0{LETTERS}{DIGITS}]+")
+SPLIT_HERE = re.compile(rf"(?:(?!<\|)[\x00-\xff{LETTERS}{SYMBOLS}])+")
+WORDS = re.compile(r"[^\t-\r ]+")
 # Entries of a word table; beyond it, words are merged each time they occur. So are
 # long ones, as a text without blanks is one word and seldom comes again.
 TABLE_SIZE = 400_000
@@ -53,26 +55,29 @@ class WordTable(dict):
         spelled = "".join([self.letters[b] for b in pre_token.encode()])
         return [t.id for t in self.model.tokenize(spelled)]
 
-    def __missing__(self, word: bytes) -> object:
+    def ids_of(self, word: str) -> list[int]:
+        if not SPLIT_HERE.fullmatch(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
         ids: list[int] = []
-        for pre_token in PRE_TOKENS.findall(word.decode("latin-1").lower()):
+        for pre_token in PRE_TOKENS.findall(word.lower()):
             token = self.alone.get(pre_token)
             ids += self.merged(pre_token) if token is None else [token]
-        value = self.convert(ids)
+        return ids
+
+    def __missing__(self, word: bytes | str) -> object:
+        value = self.convert(self.ids_of(word.decode("latin-1") if isinstance(word, bytes) else word))
         if len(word) <= LONGEST_WORD and len(self) < TABLE_SIZE:
             self[word] = value
         return value
 
     def values_of(self, text: str) -> list:
-        """``convert(ids)`` of each word of ``text``, or of the whole text at
-        once where the library must encode it."""
-        try:
-            words = text.encode("latin-1").lower().split()
-        except UnicodeEncodeError:
-            words = None
-        if words is None or "<|" in text:
-            return [self.convert(self.tokenizer.encode(text, add_special_tokens=False).ids)]
-        return list(map(self.__getitem__, words))
+        """``convert(ids)`` of each word of ``text``."""
+        if "<|" not in text:  # special tokens are found before letters lose their case
+            try:
+                return list(map(self.__getitem__, text.encode("latin-1").lower().split()))
+            except UnicodeEncodeError:
+                pass
+        return list(map(self.__getitem__, WORDS.findall(text)))
 
 
 def single_token_words(vocabulary: str) -> dict[str, int]:

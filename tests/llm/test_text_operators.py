@@ -351,3 +351,24 @@ def test_long_words_leave_the_word_tables_small(tokenizers):
     for text in texts:
         assert sum(table.values_of(text), []) == words.encode(text, add_special_tokens=False).ids
     assert not table
+
+
+def test_words_of_any_script_equal_the_library(tokenizers):
+    vocabulary = (tokenizers / "word_bpe_49k.json").read_text()
+    table, library = WordTable(vocabulary, single_token_words(vocabulary), list), Tokenizer.from_str(vocabulary)
+    signs = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    # Each character alone, beside letters, digits, symbols and itself.
+    for at in range(0, len(signs), 500):
+        text = " ".join(f"{c} Ab{c}c 1{c}{c}2 -{c}. {c}'s" for c in signs[at : at + 500])
+        assert sum(table.values_of(text), []) == library.encode(text, add_special_tokens=False).ids, hex(at)
+    # Made-up texts: accents apart from their letters, special strings in both cases, final sigma, mixed scripts.
+    for text in ["e\u0301te\u0301 \u0301a", "“It’s” — 5 €…", "ΟΔΟΣ ΟΔΟΣ. İstanbul", "<|ENDOFTEXT|> a<|endoftext|>b <| endoftext|>",
+                 "Привет, мир! 漢字かな交じり文。 한국어 1\u20442", "\u1100\u1161\u11a8 👩‍👩‍👧 \u2003x\u3000y\u2028z"]:
+        assert sum(table.values_of(text), []) == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_common_signs_do_not_send_words_to_the_library(tokenizers):
+    vocabulary = (tokenizers / "word_bpe_49k.json").read_text()
+    table = WordTable(vocabulary, single_token_words(vocabulary), len)
+    table.tokenizer = None  # only the merges of single pre-tokens are left
+    assert sum(table.values_of("“Don’t” – he said… 5 € Привет 漢字")) > 10
