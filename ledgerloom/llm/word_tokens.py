@@ -17,11 +17,18 @@ from collections.abc import Callable
 from tokenizers import Tokenizer
 
 # Letters of Latin, Cyrillic, Chinese, Japanese and Korean, and digits, as the vocabulary's split pattern has them.
-LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ſЀ-ҁҊ-ԯぁ-ゖァ-ヺ一-龥가-힣"
+LATIN = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
+LETTERS = LATIN + r"Ā-ſЀ-ҁҊ-ԯぁ-ゖァ-ヺ一-龥가-힣"
 DIGITS = r"0-9\xb2\xb3\xb9\xbc-\xbe"
 # Quotes, dashes, dots and currency signs.
 SYMBOLS = r"‐-‧‰-⁞₠-₿、-〃〈-】"
-PRE_TOKENS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \x85\xa0{LETTERS}{DIGITS}]+")
+
+
+def split_pattern(letters: str) -> re.Pattern:
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{DIGITS}]|[^\t-\r \x85\xa0{letters}{DIGITS}]+")
+
+
+PRE_TOKENS, LATIN_PRE_TOKENS = split_pattern(LETTERS), split_pattern(LATIN)
 SPLIT_HERE = re.compile(rf"(?:(?!<\|)[\x00-\xff{LETTERS}{SYMBOLS}])+")
 WORDS = re.compile(r"[^\t-\r ]+")
 # Entries of a word table; beyond it, words are merged each time they occur. So are
@@ -55,17 +62,21 @@ class WordTable(dict):
         spelled = "".join([self.letters[b] for b in pre_token.encode()])
         return [t.id for t in self.model.tokenize(spelled)]
 
-    def ids_of(self, word: str) -> list[int]:
-        if not SPLIT_HERE.fullmatch(word):
+    def ids_of(self, word: bytes | str) -> list[int]:
+        if isinstance(word, bytes):  # within Latin-1, where a smaller pattern does
+            parts = LATIN_PRE_TOKENS.findall(word.decode("latin-1").lower())
+        elif SPLIT_HERE.fullmatch(word):
+            parts = PRE_TOKENS.findall(word.lower())
+        else:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         ids: list[int] = []
-        for pre_token in PRE_TOKENS.findall(word.lower()):
+        for pre_token in parts:
             token = self.alone.get(pre_token)
             ids += self.merged(pre_token) if token is None else [token]
         return ids
 
     def __missing__(self, word: bytes | str) -> object:
-        value = self.convert(self.ids_of(word.decode("latin-1") if isinstance(word, bytes) else word))
+        value = self.convert(self.ids_of(word))
         if len(word) <= LONGEST_WORD and len(self) < TABLE_SIZE:
             self[word] = value
         return value
