@@ -210,7 +210,7 @@ def account_running_balance(spark, location):
 
 
 def loan_payment_compliance(spark, location, as_of=None):
-    return A.loan_payment_compliance(models(spark, location, as_of).fct_loan_payments)
+    return A.loan_payment_compliance(*models(spark, location, as_of).loans_and_payments)
 
 
 def late_transaction_report(spark, location):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,6 +14,9 @@ from ..operators.dedupe import distinct_by_key
 from ..operators.joins import hot_keys, salted_join
 from .facts import completed_daily_flows
 
+# Payments that one task orders by amount.
+BAND_ROWS = 200_000
+
 
 def top_fraud_customers(fraud_report: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` High Risk fraud customers with the largest fraud amount."""
@@ -203,18 +209,66 @@ def account_running_balance(fct: DataFrame, stg_accounts: DataFrame) -> DataFram
     )
 
 
-def loan_payment_compliance(loan_payments: DataFrame) -> DataFrame:
-    """Per loan: payment rows by status, total paid and the latest payment date."""
-    status = F.col("payment_status")
-    return loan_payments.groupBy("loan_key").agg(
+def payments_reaching(payments: DataFrame, thresholds: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
+    """``account_id, value, reached``: how many payments of the account are at least ``value``.
+
+    Payments of equal amount count as one row with their number. Amounts are cut into
+    bands that hold about ``band_rows`` of all payments each, so that the many
+    payments of one account are ordered by several tasks; bands above are added as sums.
+    """
+    amounts = payments.filter(F.col("payment_amount").isNotNull()).groupBy(
+        "account_id", F.col("payment_amount").alias("value")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    asked = thresholds.filter(F.col("value").isNotNull()).select("account_id", "value", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked"))
+    values = amounts.withColumn("asked", F.lit(False)).unionByName(asked).groupBy("account_id", "value").agg(
+        F.sum("n").alias("n"), F.max("asked").alias("asked")
+    )
+    bands = max(payments.count() // band_rows, 1)
+    cuts = payments.approxQuantile("payment_amount", [k / bands for k in range(1, bands)], 0.1 / bands) if bands > 1 else []
+    splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
+    banded = values.withColumn("band", F.lit(0.0))
+    if len(splits) > 2:
+        banded = Bucketizer(splits=splits, inputCol="value", outputCol="band", handleInvalid="keep").transform(values)
+    down = Window.partitionBy("account_id", "band").orderBy(F.desc("value"))
+    above = Window.partitionBy("account_id").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    within = banded.withColumn("within", F.sum("n").over(down.rowsBetween(Window.unboundedPreceding, 0))).filter("asked")
+    higher = banded.groupBy("account_id", "band").agg(F.sum("n").alias("n")).select(
+        "account_id", "band", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("higher")
+    )
+    return within.join(higher, ["account_id", "band"]).select("account_id", "value", (F.col("within") + F.col("higher")).alias("reached"))
+
+
+def loan_payment_compliance(loans: DataFrame, payments: DataFrame, band_rows: int = BAND_ROWS) -> DataFrame:
+    """Per loan: payment rows by status, total paid and the latest payment date.
+
+    These are sums over the loan payment fact, which pairs each loan with every
+    payment of its account. The pairs aren't built: a loan's payments on time are those
+    that reach its monthly payment, and all else is the same for every loan of an account.
+    """
+    amount = F.col("payment_amount")
+    per_account = payments.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("_rows"), count_when(amount > 0).alias("_paid"),
+        F.sum(amount.cast(MONEY)).alias("_total"), F.max("transaction_date").alias("_last"),
+    )
+    reached = payments_reaching(payments, loans.select("account_id", F.col("monthly_payment").alias("value")), band_rows)
+    on_time = F.coalesce("reached", F.lit(0))
+    partial = F.greatest(F.coalesce("_paid", F.lit(0)) - on_time, F.lit(0))
+    # A loan without any payment has one row, which counts as missed.
+    rows = F.coalesce("_rows", F.lit(1))
+    per_loan = (
+        loans.join(per_account, "account_id", "left")
+        .join(reached.withColumnRenamed("value", "monthly_payment"), ["account_id", "monthly_payment"], "left")
+        .select("*", rows.alias("_n"), on_time.alias("_on_time"), partial.alias("_partial"))
+    )
+    return per_loan.groupBy("loan_key").agg(
         F.first("customer_id", ignorenulls=True).alias("customer_id"),
-        F.count(F.lit(1)).alias("payment_rows"),
-        count_when(status == "On Time").alias("on_time_count"),
-        count_when(status == "Partial Payment").alias("partial_count"),
-        count_when(status == "Missed Payment").alias("missed_count"),
-        F.coalesce(exact_sum(F.col("payment_amount")), F.lit(0.0)).alias("total_paid"),
-        F.first("scheduled_payment", ignorenulls=True).alias("scheduled_payment"),
-        F.max("transaction_date").alias("last_payment_date"),
+        F.sum("_n").alias("payment_rows"),
+        F.sum("_on_time").alias("on_time_count"),
+        F.sum("_partial").alias("partial_count"),
+        F.sum(F.col("_n") - F.col("_on_time") - F.col("_partial")).alias("missed_count"),
+        F.coalesce(F.sum("_total").cast("double"), F.lit(0.0)).alias("total_paid"),
+        F.first("monthly_payment", ignorenulls=True).alias("scheduled_payment"),
+        F.max("_last").alias("last_payment_date"),
     )
 
 

@@ -241,6 +241,18 @@ def payment_status(paid, scheduled):
     return first_match([(paid >= scheduled, "On Time"), (paid > 0, "Partial Payment")], "Missed Payment")
 
 
+def loans_and_payments(dim_loans: DataFrame, stg_accounts: DataFrame, fct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The loans of known accounts, and the payments sent from any account; they meet on ``account_id``."""
+    loans = dim_loans.join(
+        stg_accounts.select(F.col("account_pk").alias("account_id")), "account_id", "left_semi"
+    ).select("loan_key", "customer_id", "account_id", "monthly_payment", "outstanding_balance")
+    payments = fct.filter(F.col("transaction_type").isin(*PAYMENT_TYPES)).select(
+        F.col("sender_account_key").alias("account_id"), "transaction_key", "date_key",
+        "transaction_date", F.col("transaction_amount").alias("payment_amount"), "transaction_status",
+    )
+    return loans, payments
+
+
 def fct_loan_payments(
     dim_loans: DataFrame, stg_accounts: DataFrame, fct: DataFrame, as_of=None, run_ts=None,
     hot_senders: DataFrame | None = None,
@@ -251,13 +263,7 @@ def fct_loan_payments(
     plus the loans with no payment at all, instead of a left join whose
     skewed side could not be split.
     """
-    loans = dim_loans.join(
-        stg_accounts.select(F.col("account_pk").alias("account_id")), "account_id", "left_semi"
-    ).select("loan_key", "customer_id", "account_id", "monthly_payment", "outstanding_balance")
-    payments = fct.filter(F.col("transaction_type").isin(*PAYMENT_TYPES)).select(
-        F.col("sender_account_key").alias("account_id"), "transaction_key", "date_key",
-        "transaction_date", F.col("transaction_amount").alias("payment_amount"), "transaction_status",
-    )
+    loans, payments = loans_and_payments(dim_loans, stg_accounts, fct)
     matched = salted_join(payments, loans, "account_id", "transaction_key", hot=_hot(hot_senders, "account_id"))
     unpaid = loans.join(payments.select("account_id").distinct(), "account_id", "left_anti").select(
         "account_id", F.lit(None).cast("long").alias("transaction_key"),

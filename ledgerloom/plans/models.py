@@ -192,13 +192,21 @@ class Models:
             self.fct_transactions, self.stg_accounts, True, dates=self.transaction_dates, **self._kw()
         )
 
+    @cached_property
+    def _payment_transactions(self) -> DataFrame:
+        return self._fct_where(F.col("transaction_type").isin(*FX.PAYMENT_TYPES))
+
     @cached_property
     def fct_loan_payments(self) -> DataFrame:
         return FX.fct_loan_payments(
-            self.dim_loans, self.stg_accounts, self._fct_where(F.col("transaction_type").isin(*FX.PAYMENT_TYPES)),
-            hot_senders=self.hot_senders, **self._kw()
+            self.dim_loans, self.stg_accounts, self._payment_transactions, hot_senders=self.hot_senders, **self._kw()
         )
 
+    @cached_property
+    def loans_and_payments(self) -> tuple[DataFrame, DataFrame]:
+        """The two sides that :attr:`fct_loan_payments` pairs."""
+        return FX.loans_and_payments(self.dim_loans, self.stg_accounts, self._payment_transactions)
+
     @cached_property
     def fct_card_transactions(self) -> DataFrame:
         return FX.fct_card_transactions(
