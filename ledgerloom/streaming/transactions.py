@@ -33,6 +33,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import MONEY
 from ..sources.bucketed_keys import BucketedKeys
@@ -246,15 +247,29 @@ def slice_latency_windows(events: DataFrame) -> DataFrame:
 
 def velocity_windows(events: DataFrame, min_transactions: int = 5) -> DataFrame:
     """Ten-minute windows sliding every minute per sender, kept when they hold
-    at least ``min_transactions`` transactions."""
-    w = F.window("timestamp", "10 minutes", "1 minute")
-    agg = events.groupBy("sender_account_id", w.alias("w")).agg(
+    at least ``min_transactions`` transactions.
+
+    A transaction falls into ten windows. Transactions are therefore dealt out by
+    sender and the day a window starts before they are repeated per window; those
+    just after midnight go to both days. Senders with fewer transactions than
+    that on a day have no such window and are left out first.
+    """
+    stamp = F.col("timestamp")
+    minute = stamp - F.make_dt_interval(secs=F.expr("extract(SECOND FROM timestamp)"))
+    starts = F.array(*[minute - F.expr(f"INTERVAL {k} MINUTES") for k in range(10)])
+    days = F.array_distinct(F.array(F.to_date(stamp - F.expr("INTERVAL 10 MINUTES")), F.to_date(stamp)))
+    dealt = events.select(
+        "sender_account_id", "timestamp", "transaction_amount", F.explode(days).alias("window_day")
+    ).repartition("sender_account_id", "window_day")
+    sent = F.count(F.lit(1)).over(Window.partitionBy("sender_account_id", "window_day"))
+    windows = dealt.withColumn("_sent", sent).filter(F.col("_sent") >= min_transactions).select(
+        "sender_account_id", "window_day", "transaction_amount", F.explode(starts).alias("window_start")
+    ).filter(F.to_date("window_start") == F.col("window_day"))
+    return windows.groupBy("sender_account_id", "window_day", "window_start").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(F.col("transaction_amount").cast(MONEY)).cast("double").alias("volume"),
-    )
-    return agg.filter(F.col("transactions") >= min_transactions).select(
-        "sender_account_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "transactions", "volume",
-        F.to_date(F.col("w.start")).alias("window_day"),
+    ).filter(F.col("transactions") >= min_transactions).select(
+        "sender_account_id", "window_start", "transactions", "volume", "window_day"
     )
 
 
