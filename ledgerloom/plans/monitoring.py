@@ -184,41 +184,47 @@ def loan_repayment_forecast(loans: DataFrame, as_of: dt.date | str | None = None
 
 # Versions of transactions -----------------------------------------------------------------
 
-def add_delivery(history: DataFrame | None, delivery: DataFrame, number: int) -> DataFrame:
-    """The history of transaction versions after delivery ``number``.
+def _digest(columns: list[str]) -> Column:
+    """128 bits that stand for a row's values, so that stored rows need not be moved to be compared."""
+    # Hashing passes over NULLs, so which columns are NULL is hashed as well.
+    empty = F.array(*[F.col(c).isNull() for c in columns])
+    return F.struct(F.xxhash64(*columns, empty).alias("first"), F.xxhash64(F.lit(1), empty, *columns).alias("second"))
 
-    ``history`` has every column of a delivery and ``version``, ``valid_from``
-    and ``valid_to``. A row that differs from the current version of its ``id``
-    in any column starts a new version; an unchanged one does not, so adding
+
+def new_versions(history: DataFrame | None, delivery: DataFrame, number: int) -> DataFrame:
+    """The versions of transactions that delivery ``number`` starts.
+
+    ``history`` holds every version so far, with every column of a delivery,
+    ``version`` and ``valid_from``. A row that differs from the latest version of its
+    ``id`` in any column starts a new one; an unchanged one does not, so adding
     the latest delivery again changes nothing.
     """
     columns = delivery.columns
     rows = distinct_by_key(delivery, "id")
-    never = F.lit(None).cast("int")
     if history is None:
-        return rows.select("*", F.lit(1).alias("version"), F.lit(number).alias("valid_from"), never.alias("valid_to"))
-    current = history.filter(F.col("valid_to").isNull()).select("id", F.struct(*columns).alias("old"), F.col("version").alias("old_version"))
-    changed = Stage(delivery.sparkSession, "changed").keep(
-        rows.join(current, "id", "left")
-        .filter(F.col("old_version").isNull() | ~F.struct(*columns).eqNullSafe(F.col("old")))
-        .select(*columns, (F.coalesce("old_version", F.lit(0)) + 1).alias("version"))
+        return rows.select("*", F.lit(1).alias("version"), F.lit(number).alias("valid_from"))
+    known = history.select("id", _digest(columns).alias("old"), F.col("version").alias("old_version"))
+    latest = Window.partitionBy("id").orderBy(F.desc("old_version"))
+    return (
+        rows.join(known, "id", "left")
+        .withColumn("_rank", F.row_number().over(latest))
+        .filter((F.col("_rank") == 1) & ~_digest(columns).eqNullSafe(F.col("old")))
+        .select(*columns, (F.coalesce("old_version", F.lit(0)) + 1).alias("version"), F.lit(number).alias("valid_from"))
     )
-    replaced = changed.select("id", (F.col("version") - 1).alias("version"), F.lit(number).alias("replaced_in"))
-    kept = history.join(replaced, ["id", "version"], "left").withColumn("valid_to", F.coalesce("valid_to", "replaced_in"))
-    new = changed.select("*", F.lit(number).alias("valid_from"), never.alias("valid_to"))
-    return kept.select(*new.columns).unionByName(new)
 
 
 def transaction_version_history(deliveries: list[DataFrame]) -> DataFrame:
     """Every version of each transaction over the deliveries, in their order.
 
-    The history is stored after each delivery and updated by the next.
+    Each delivery adds the versions it starts to the stored history, and stored
+    ones are never written again: a version ends where the next one of its ``id`` begins.
     """
-    stage = Stage(deliveries[0].sparkSession, "transaction-versions")
+    spark = deliveries[0].sparkSession
     history = None
     for number, delivery in enumerate(deliveries, 1):
-        history = stage.keep(add_delivery(history, delivery, number))
+        added = Stage(spark, "transaction-versions").keep(new_versions(history, delivery, number))
+        history = added if history is None else history.unionByName(added)
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
     return history.select(
-        "id", "version", "transaction_status", "transaction_amount", "timestamp", "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+        "id", "version", "transaction_status", "transaction_amount", "timestamp", "valid_from", following.alias("valid_to")
+    ).withColumn("is_current", F.col("valid_to").isNull())
