@@ -58,9 +58,11 @@ def read_transaction_stream(spark: SparkSession, path: str, max_files_per_trigge
     return reader.parquet(stream_path(path))
 
 
-def _append_new(batch: DataFrame, store: str, key: str, partition_by: str) -> DataFrame | None:
+def _append_new(batch: DataFrame, store: str, key: str, partition_by: str, repeats: bool = True) -> DataFrame | None:
     """Append rows of ``batch`` whose key is not stored yet; return the appended rows.
 
+    Without ``repeats``, the batch already has one row per key.
+
     The returned rows are read from a staging folder next to the store, which
     the caller removes with :func:`remove_staging` once it is done with them.
     Stored keys are also kept in buckets, and only the batch is shuffled to them.
@@ -76,7 +78,7 @@ def _append_new(batch: DataFrame, store: str, key: str, partition_by: str) -> Da
         keys.write_unknown(read_table(spark, store).select(key), missing)
         keys.add(read_table(spark, missing))
         remove_staging(spark, missing)
-    keys.write_unknown(batch.dropDuplicates([key]), staging)
+    keys.write_unknown(batch.dropDuplicates([key]) if repeats else batch, staging)
     fresh = read_table(spark, staging)
     if fresh.limit(1).count() == 0:
         remove_staging(spark, staging)
@@ -125,8 +127,9 @@ def ingest_transactions(
     as_of = run_ts.date()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = FX.fct_transactions(S.stage_transaction_rows(batch, as_of=as_of, run_ts=run_ts), as_of=as_of, run_ts=run_ts)
-        _append_new(rows, sink, "transaction_key", "transaction_date")
+        # Repeats are removed from the raw rows, which are smaller than those of the fact.
+        rows = FX.fct_transactions(S.stg_transactions(batch, as_of=as_of, run_ts=run_ts), as_of=as_of, run_ts=run_ts)
+        _append_new(rows, sink, "transaction_key", "transaction_date", repeats=False)
         remove_staging(spark, f"{sink.rstrip('/')}.batch")
 
     return run_available(read_transaction_stream(spark, source), checkpoint, handle, every=every)
