@@ -15,6 +15,7 @@ from ..functions import (
     MONEY, as_date, as_run_ts, date_key, first_match, flag, pct, r2, ts_lit,
 )
 from ..operators.joins import salted_join
+from .staging import DEVICE_CATEGORIES
 
 PAYMENT_TYPES = ["Payment", "Bill Payment", "Direct Debit"]
 CARD_CHANNELS = ["POS", "Web", "Mobile"]
@@ -111,11 +112,14 @@ def fct_customer_daily_summary(fct: DataFrame, stg_accounts: DataFrame, stg_cust
     """Per owner and day: distinct sender accounts, counts, volume, indicator sums,
     distinct channels, mean latency and rates.
 
-    Transactions are first reduced to (sender, day, channel) partial rows, so
-    the join to accounts moves one small row per group rather than every
-    transaction of a busy account.
+    Transactions are first reduced to (sender, day) partial rows, so the join to
+    accounts moves one small row per group rather than every transaction of a busy
+    account. Each channel is one bit of a number, so that channels are counted
+    without a copy of the rows for them.
     """
-    partial = fct.groupBy("sender_account_key", "transaction_date", "device_category").agg(
+    places = [(F.col("device_category") == name, F.lit(1 << k)) for k, name in enumerate(DEVICE_CATEGORIES)]
+    partial = fct.groupBy("sender_account_key", "transaction_date").agg(
+        F.bit_or(F.coalesce(*[F.when(*place) for place in places])).alias("_devices"),
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("transaction_amount").cast(MONEY)).alias("_vol"),
         F.sum("is_fraud").alias("_fraud"),
@@ -134,7 +138,7 @@ def fct_customer_daily_summary(fct: DataFrame, stg_accounts: DataFrame, stg_cust
         F.sum("_fraud").alias("fraud_transactions"),
         F.sum("_ok").alias("successful_transactions"),
         F.sum("_failed").alias("failed_transactions"),
-        F.count_distinct("device_category").alias("unique_device_types"),
+        F.coalesce(F.bit_count(F.bit_or("_devices")), F.lit(0)).cast("long").alias("unique_device_types"),
         F.sum("_lat_sum").alias("_lat_sum"),
         F.sum("_lat_n").alias("_lat_n"),
     )

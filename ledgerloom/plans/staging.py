@@ -157,6 +157,9 @@ def time_of_day(hour: Column) -> Column:
     )
 
 
+DEVICE_CATEGORIES = ["Mobile", "Web", "ATM", "POS", "Branch"]
+
+
 def device_category(device: Column) -> Column:
     return first_match(
         [
