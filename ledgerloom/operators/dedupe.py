@@ -8,10 +8,10 @@ few times).
 The row is picked with ``row_number() = 1`` over a window partitioned by the
 key rather than with ``dropDuplicates``: the latter becomes an aggregate of
 ``first()`` values, which cannot use the hash aggregate for string columns
-and falls back to sorting on both sides of the shuffle. The window form is
-planned as a grouped limit (a partial limit before the shuffle, a final one
-after), and Catalyst still prunes every column the caller never reads, so
-only the needed columns travel. At sf0.1 it is about 30% faster.
+and falls back to sorting on both sides of the shuffle. Rows are dealt out by
+key first, as Spark would otherwise sort each input split to look for repeats
+there, of which there are few. Catalyst still prunes every column the caller never
+reads, so only the needed columns travel.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def distinct_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key; the rows of a key must be copies of each other."""
     cols = list(keys or ("id",))
     w = Window.partitionBy(*cols).orderBy(*cols)
-    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    return df.repartition(*cols).withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def batch_wins(base: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
