@@ -343,7 +343,7 @@ def maintain_sessions(
         write_table(rewrite, staging)
         staged = read_table(spark, staging)
         if have_sessions:
-            overwrite_partitions(staged, sessions, SESSION_DAY)
+            overwrite_partitions(staged.hint("rebalance", SESSION_DAY), sessions, SESSION_DAY)
             emptied = [r[0].isoformat() for r in days.join(staged.select(SESSION_DAY).distinct(), SESSION_DAY, "left_anti").collect()]
             clear_partitions(spark, sessions, read_table(spark, staging).schema, SESSION_DAY, emptied)
         else:
