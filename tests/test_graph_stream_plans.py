@@ -176,6 +176,19 @@ def test_salted_join_equals_plain_join(spark):
         assert plain == salted, how
 
 
+def test_pair_join_spreads_pairs_and_equals_plain_join(spark):
+    from ledgerloom.operators.joins import pair_join
+
+    # Key 1 makes most pairs, from few rows; key 3 has no partner; one key is NULL, one partner comes twice.
+    rows = spark.createDataFrame([(i, 1 if i < 80 else (2 if i < 95 else 3)) for i in range(100)] + [(100, None)], "row long, k long")
+    partners = spark.createDataFrame([(1, f"v{i}") for i in range(50)] + [(2, "c"), (2, "c"), (4, "d"), (None, "e")], "k long, v string")
+    plain = sorted(tuple(r) for r in rows.join(partners, "k").select("row", "k", "v").collect())
+    paired = pair_join(rows, partners, "k", "row", task_pairs=100, list_size=7)
+    assert sorted(tuple(r) for r in paired.select("row", "k", "v").collect()) == plain
+    sizes = [r["count"] for r in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 10 and max(sizes) < len(plain) / 4
+
+
 def test_thirty_day_window_reaches_the_scan(spark, small):
     plan = _plan(jobs.branch_performance(spark, small))
     assert "GreaterThanOrEqual(timestamp" in plan
