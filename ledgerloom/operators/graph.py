@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import Stage
-from .joins import hot_keys, salted_join
+from .joins import hot_keys, pair_join, salted_join
 
 
 def transfer_edges(transactions: DataFrame, directed: bool = False) -> DataFrame:
@@ -86,35 +86,63 @@ def _edge_state(links: DataFrame) -> tuple:
 def k_hop_exposure(seeds: DataFrame, edges: DataFrame, max_hops: int = 3) -> DataFrame:
     """Nodes within ``max_hops`` of any seed: ``node, hops, nearest_seeds``.
 
-    Breadth-first by level over (node, seed) pairs: the pairs of a level are
-    the neighbours of the previous level's pairs that no earlier level
-    reached. A node's nearest seeds are exactly the seeds of its pairs on
-    the level that first reaches it, so the work is proportional to the
-    answer (the sum of nearest-seed counts), not to all seed pairs.
+    Breadth-first by level. A node's nearest seeds are those of all its neighbours
+    on the level before. A hub passes the same, possibly many, seeds to each of its
+    neighbours, so seeds are held in groups that nodes share: a node takes the largest
+    group among its neighbours and counts only the seeds of the others that this one
+    lacks. It gets a group of its own only if there are such seeds and it has
+    neighbours that no level has reached yet.
     """
     spark = seeds.sparkSession
-    edges = Stage(spark, "edges").keep(edges)
-    latest, found = Stage(spark, "frontier"), Stage(spark, "reached")
-    frontier = latest.keep(seeds.select(F.col("node"), F.col("node").alias("seed")).distinct())
-    reached = frontier.select("node", F.lit(0).alias("hops"), F.lit(1).cast("long").alias("nearest_seeds"))
-    reached = found.keep(reached)
+    start = seeds.select("node").distinct()
+    found, open_edges, latest = Stage(spark, "reached"), Stage(spark, "edges"), Stage(spark, "frontier")
+    given_groups, additions, stored_groups = Stage(spark, "given"), Stage(spark, "additions"), Stage(spark, "groups")
+    reached = found.keep(start.select("node", F.lit(0).alias("hops"), F.lit(1).cast("long").alias("nearest_seeds")))
+    frontier = latest.keep(start.select("node", F.col("node").alias("group"), F.lit(1).cast("long").alias("size")))
+    groups = stored_groups.keep(start.select(F.col("node").alias("group"), F.col("node").alias("seed")))
+    ahead = edges.select(F.col("src").alias("node"), "dst")
     for hop in range(1, max_hops + 1):
-        # A hub account pairs many frontier rows with many edges on one key;
-        # the salted join spreads hub keys' edges over several tasks.
-        step = (
-            salted_join(edges.select(F.col("src").alias("node"), "dst"), frontier, "node", "dst")
-            .select(F.col("dst").alias("node"), "seed")
-            .distinct()
-            .join(reached.select("node"), "node", "left_anti")
+        ahead = open_edges.keep(ahead.join(reached.select(F.col("node").alias("dst")), "dst", "left_anti").select("node", "dst"))
+        if hop > 1:
+            frontier, groups = _passed_on(level, added, groups, ahead, latest, stored_groups)
+        given = given_groups.keep(
+            salted_join(ahead, frontier, "node", "dst").select(F.col("dst").alias("node"), "group", "size").distinct()
+        )
+        largest = given.groupBy("node").agg(F.max(F.struct("size", "group")).alias("_most")).select(
+            "node", F.col("_most.group").alias("largest"), F.col("_most.size").alias("_size")
+        )
+        others = given.join(largest, "node").filter(F.col("group") != F.col("largest")).select("node", "group", "largest")
+        added = additions.keep(
+            pair_join(others, groups, "group", "node").select("node", "largest", "seed").distinct()
+            .join(groups.select(F.col("group").alias("largest"), "seed"), ["largest", "seed"], "left_anti")
+            .select("node", "seed")
+        )
+        counts = added.groupBy("node").agg(F.count(F.lit(1)).alias("_added"))
+        extra = F.coalesce("_added", F.lit(0))
+        level = largest.join(counts, "node", "left").select(
+            "node", "largest", (extra > 0).alias("has_more"), (F.col("_size") + extra).alias("size")
         )
-        frontier = latest.keep(step)
-        level = frontier.groupBy("node").agg(F.count(F.lit(1)).alias("nearest_seeds")).select(
-            "node", F.lit(hop).alias("hops"), "nearest_seeds"
+        reached = found.keep(
+            reached.unionByName(level.select("node", F.lit(hop).alias("hops"), F.col("size").alias("nearest_seeds")))
         )
-        reached = found.keep(reached.unionByName(level))
     return reached
 
 
+def _passed_on(
+    level: DataFrame, added: DataFrame, groups: DataFrame, ahead: DataFrame, latest: Stage, stored_groups: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes of ``level`` that still have neighbours to reach, with their groups of seeds."""
+    onward = level.join(ahead.select("node"), "node", "left_semi")
+    group = F.when(F.col("has_more"), F.col("node")).otherwise(F.col("largest")).alias("group")
+    frontier = latest.keep(onward.select("node", group, "size", "largest", "has_more"))
+    own = frontier.filter("has_more").select("node", F.col("largest").alias("group"))
+    grown = pair_join(own, groups, "group", "node").select(F.col("node").alias("group"), "seed").unionByName(
+        added.join(own, "node", "left_semi").select(F.col("node").alias("group"), "seed")
+    )
+    shared = groups.join(frontier.filter("not has_more").select("group"), "group", "left_semi")
+    return frontier.select("node", "group", "size"), stored_groups.keep(shared.unionByName(grown))
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 500
 ) -> DataFrame:

@@ -45,6 +45,42 @@ def test_hops_count_nearest_seeds(spark):
     assert 6 not in got and got[99] == (1, 1)
 
 
+def test_hops_share_the_seeds_of_a_hub(spark, monkeypatch):
+    # Hub 500 has 40 seeds and 60 further neighbours, some of which also hear from 501 and lead on.
+    from ledgerloom.sources.store import Stage
+
+    pairs = [(i, 500, True) for i in range(40)] + [(i, 501, True) for i in range(35, 45)]
+    pairs += [(500, 600 + i, False) for i in range(60)] + [(501, 600 + i, False) for i in range(0, 60, 3)]
+    pairs += [(600 + i, 700 + i // 2, False) for i in range(60)] + [(700, 800, False)]
+    stored, keep = [], Stage.keep
+
+    def counted(self, df):
+        out = keep(self, df)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(Stage, "keep", counted)
+    tx = _tx(spark, pairs)
+    seeds = tx.filter("fraud_flag").select(F.col("sender_account_id").alias("node")).distinct()
+    got = {r.node: (r.hops, r.nearest_seeds) for r in G.k_hop_exposure(seeds, G.transfer_edges(tx), 3).collect()}
+    links = collections.defaultdict(set)
+    for a, b, _ in pairs:
+        links[a].add(b)
+        links[b].add(a)
+    level = {i: {i} for i in range(45)}
+    expected = {n: (0, 1) for n in level}
+    for hop in (1, 2, 3):
+        nearest = collections.defaultdict(set)
+        for node, found in level.items():
+            for other in links[node] - expected.keys():
+                nearest[other] |= found
+        level = nearest
+        expected |= {n: (hop, len(found)) for n, found in level.items()}
+    assert got == expected
+    # Listing the hub's seeds for each of its neighbours would take over 2,400 rows.
+    assert max(stored) < 1500
+
+
 def test_pagerank_sums_to_one_and_matches_power_iteration(spark):
     pairs = [(1, 2, False), (2, 3, False), (3, 1, False), (3, 4, False)]
     tx = _tx(spark, pairs)
