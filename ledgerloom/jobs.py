@@ -472,9 +472,10 @@ def fraud_exposure_hops(spark, location, max_hops: int = 3):
 def account_transfer_rank(spark, location):
     """PageRank of accounts over the directed graph of distinct transfer pairs."""
     from .operators import graph as G
+    from .sources.store import Stage
 
     tx = RawTables(spark, location).transactions.select("sender_account_id", "receiver_account_id")
-    edges = G.transfer_edges(tx, directed=True)
+    edges = Stage(spark, "transfers").keep(G.transfer_edges(tx, directed=True))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     ranks = G.pagerank(nodes, edges)
     return ranks.select(F.col("node").alias("account_id"), F.col("rank").alias("rank_score"))

@@ -10,11 +10,14 @@ changed) to decide when to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..sources.store import Stage
-from .joins import hot_keys, pair_join, salted_join
+from ..sources.store import Stage, in_buckets
+from .joins import hot_keys, pair_join, salted_join, salts, with_salt
+
+# Edges that one task joins with ranks.
+BUCKET_EDGES = 1_000_000
 
 
 def transfer_edges(transactions: DataFrame, directed: bool = False) -> DataFrame:
@@ -150,43 +153,47 @@ def pagerank(
     their rank uniformly. Iterates until the largest change is below ``tol`` and
     raises an error if ``max_iterations`` rounds don't suffice.
 
-    Out-degrees are joined to the edges once; each round joins the ranks to
-    the weighted edges, sums contributions per target, and adds the teleport
-    and dangling shares, which come from one-row aggregates.
+    A node passes the same share of its rank along each of its edges. The edges are
+    stored in buckets by source once, so a round shuffles only the ranks and what
+    each target receives, summed up per bucket before. The edges of a hub are spread
+    over several buckets.
     """
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     spark = nodes.sparkSession
-    weighted = Stage(spark, "weighted-edges").keep(edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    hubs = Stage(spark, "hubs").keep(hot_keys(weighted, "src"))
+    out = Stage(spark, "out-degrees").keep(edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
+    hubs = Stage(spark, "hubs").keep(hot_keys(edges, "src"))
+    n_edges = out.agg(F.coalesce(F.sum("deg"), F.lit(0))).first()[0]
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_edges // BUCKET_EDGES)
     latest = Stage(spark, "ranks")
-    has_out = out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    base = nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    ranks = latest.keep(base.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_iterations):
-        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        sources = ranks.select(F.col("node").alias("src"), "rank")
-        contrib = salted_join(weighted, sources, "src", "dst", hot=hubs).groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        new_ranks = (
-            ranks.select("node", "has_out", F.col("rank").alias("old"))
-            .join(contrib, "node", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                "node", "has_out", "old",
-                (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
+    sources = out.join(F.broadcast(hubs), "src", "left").select(
+        F.col("src").alias("node"), (F.lit(1.0) / F.col("deg")).alias("part"), F.col("_buckets").alias("buckets")
+    )
+    ranks = latest.keep(nodes.join(sources, "node", "left").select("node", "part", "buckets", F.lit(1.0).alias("rank")))
+    n = ranks.count()
+    if n == 0:
+        return ranks.select("node", "rank")
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
+    salted = with_salt(edges.select("src", "dst"), F.broadcast(hubs), "src", "dst")
+    with in_buckets(salted, "edges", ["src", "_salt"], buckets) as links:
+        for _ in range(max_iterations):
+            dangling = ranks.filter(F.col("part").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
+            shares = ranks.filter(F.col("part").isNotNull()).select(
+                F.col("node").alias("src"), (F.col("rank") * F.col("part")).alias("share"),
+                F.explode(salts(F.col("buckets"))).alias("_salt"),
             )
-        )
-        # Each round reads the previous ranks three times, so the plan would
-        # grow geometrically without a cut; every round is stored.
-        new_ranks = latest.keep(new_ranks)
-        delta = new_ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new_ranks.drop("old")
-        if delta is None or delta < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks still change by {delta} after {max_iterations} rounds")
+            received = links.join(shares, ["src", "_salt"]).groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("c"))
+            rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dm") / n)
+            change = Observation()
+            # Each round reads the previous ranks three times, so the plan would
+            # grow geometrically without a cut; every round is stored.
+            ranks = latest.keep(
+                ranks.withColumnRenamed("rank", "old").join(received, "node", "left").crossJoin(F.broadcast(dangling))
+                .withColumn("rank", rank)
+                .observe(change, F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"))
+                .select("node", "part", "buckets", "rank")
+            )
+            delta = change.get["delta"]
+            if delta is None or delta < tol:
+                break
+        else:
+            raise RuntimeError(f"ranks still change by {delta} after {max_iterations} rounds")
     return ranks.select("node", "rank")

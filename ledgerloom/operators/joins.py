@@ -23,7 +23,7 @@ Where a key has many rows on both sides, the pairs are the work, not the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -69,13 +69,21 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     hot = F.broadcast(hot if hot is not None else hot_keys(large, key, task_rows))
-    salted_large = large.join(hot, key, "left").withColumn(
+    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(salts(F.col("_buckets")))).drop("_buckets")
+    return with_salt(large, hot, key, row_id).join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def with_salt(large: DataFrame, hot: DataFrame, key: str, row_id: str) -> DataFrame:
+    """``large`` with the ``_salt`` that spreads the rows of each ``hot`` key over its buckets."""
+    return large.join(hot, key, "left").withColumn(
         "_salt",
         F.coalesce(F.pmod(F.xxhash64(F.col(row_id)), F.col("_buckets")), F.lit(0)).cast("int"),
     ).drop("_buckets")
-    salts = F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)
-    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_buckets")
-    return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def salts(buckets: Column) -> Column:
+    """All salts of a key with that many buckets; NULL means that it isn't hot."""
+    return F.sequence(F.lit(0), F.coalesce(buckets, F.lit(1)) - 1)
 
 
 def pair_join(

@@ -9,6 +9,9 @@ per day or one file per task and day.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -119,6 +122,26 @@ class Stage:
         return read_table(self.spark, path, df.schema)
 
 
+@contextmanager
+def in_buckets(rows: DataFrame, name: str, keys: list[str], buckets: int) -> Iterator[DataFrame]:
+    """``rows`` stored by a hash of ``keys``, for jobs that join them again and again.
+
+    A join on these keys shuffles only the other side. The stored rows are valid
+    within the ``with`` block and removed after it.
+    """
+    spark = rows.sparkSession
+    path, table = scratch_path(spark, name), f"ledgerloom_buckets_{uuid.uuid4().hex[:10]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    clustered = ", ".join(f"`{key}`" for key in keys)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({clustered}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    try:
+        rows.repartition(buckets, *keys).write.insertInto(table)
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+        remove_staging(spark, path)
+
+
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: str, values: list) -> None:
     """Empty the given partitions of a stored table with Spark's own overwrite.
 
@@ -127,8 +150,6 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, parti
     such partition is overwritten with no rows through a static-partition
     ``INSERT OVERWRITE`` on a temporary external table over ``path``.
     """
-    import uuid
-
     if not values:
         return
     name = f"ledgerloom_clear_{uuid.uuid4().hex[:10]}"

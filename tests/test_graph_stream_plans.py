@@ -100,6 +100,26 @@ def test_pagerank_sums_to_one_and_matches_power_iteration(spark):
     assert all(abs(got[n] - r[n]) / r[n] < 1e-7 for n in out)
 
 
+def test_rounds_of_pagerank_leave_the_edges_in_their_buckets(spark, monkeypatch):
+    plans, keep = [], G.Stage.keep
+
+    def noted(stage, df):
+        if stage.name == "ranks":
+            plans.append(_plan(df))
+        return keep(stage, df)
+
+    monkeypatch.setattr(G.Stage, "keep", noted)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    nodes = spark.createDataFrame([(1,), (2,), (3,), (4,)], "node long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for ranks too large to be sent to every task
+    try:
+        G.pagerank(nodes, edges)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) > 2 and all("Bucketed: true" in plan for plan in plans[1:])
+
+
 def test_approximate_jobs_within_bounds(spark, small):
     con = duckdb.connect()
     path = os.path.join(small, "raw_transactions.parquet")
