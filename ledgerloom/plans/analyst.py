@@ -16,6 +16,8 @@ from .facts import completed_daily_flows
 
 # Payments that one task orders by amount.
 BAND_ROWS = 200_000
+# Accounts whose months one task sums up.
+SENDERS_PER_TASK = 20_000
 
 
 def top_fraud_customers(fraud_report: DataFrame, k: int = 10) -> DataFrame:
@@ -129,21 +131,36 @@ def transaction_volume_rollup(fct: DataFrame) -> DataFrame:
 
 
 def customer_monthly_activity(fct: DataFrame, stg_accounts: DataFrame) -> DataFrame:
-    """Each owner's sending per calendar month, with a running count of active months."""
-    month = F.trunc("transaction_date", "month")
-    per_sender = fct.groupBy("sender_account_key", month.alias("month")).agg(
+    """Each owner's sending per calendar month, with a running count of active months.
+
+    The number of tasks follows the number of accounts, so that the months of their
+    senders fit in memory. An account counts once for its owner even if it is listed twice.
+    """
+    spark = fct.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stg_accounts.count() // SENDERS_PER_TASK)
+    amount = F.col("transaction_amount").cast(MONEY)
+    sent = fct.select(
+        "sender_account_key", F.trunc("transaction_date", "month").alias("month"), "transaction_amount",
+        (F.col("transaction_status") == "Completed").alias("_completed"), "is_fraud",
+    )
+    per_sender = sent.repartition(tasks, "sender_account_key", "month").groupBy("sender_account_key", "month").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("transaction_amount").cast(MONEY)).alias("_vol"),
-        F.sum(F.when(F.col("transaction_status") == "Completed", F.col("transaction_amount").cast(MONEY))).alias("_done"),
+        F.sum(amount).alias("_vol"),
+        F.sum(F.when(F.col("_completed"), amount)).alias("_done"),
         F.sum("is_fraud").alias("_fraud"),
     )
-    owners = stg_accounts.select(F.col("account_pk").alias("sender_account_key"), "customer_id")
+    same = Window.partitionBy("sender_account_key", "customer_id").orderBy("sender_account_key")
+    owners = (
+        stg_accounts.select(F.col("account_pk").alias("sender_account_key"), "customer_id")
+        .repartition(tasks, "sender_account_key")
+        .withColumn("_first", (F.row_number().over(same) == 1).cast("int"))
+    )
     monthly = per_sender.join(owners, "sender_account_key", "inner").groupBy("customer_id", "month").agg(
         F.sum("_n").alias("transactions"),
         F.sum("_vol").cast("double").alias("volume"),
         F.coalesce(F.sum("_done"), F.lit(0).cast(MONEY)).cast("double").alias("completed_volume"),
         F.sum("_fraud").cast("long").alias("fraud_transactions"),
-        F.count_distinct("sender_account_key").alias("accounts_used"),
+        F.sum("_first").alias("accounts_used"),
     )
     w = Window.partitionBy("customer_id").orderBy("month")
     return monthly.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import os
+import re
 
 import duckdb
 from pyspark.sql import functions as F
@@ -245,6 +246,22 @@ def test_pair_join_spreads_pairs_and_equals_plain_join(spark):
     assert len(sizes) > 10 and max(sizes) < len(plain) / 4
 
 
+def test_monthly_activity_takes_more_tasks_for_more_accounts(spark, monkeypatch):
+    from ledgerloom.plans import analyst
+
+    monkeypatch.setattr(analyst, "SENDERS_PER_TASK", 1)
+    day = dt.date(2024, 3, 5)
+    fct = spark.createDataFrame(
+        [(k, day, 10.0, "Completed" if k < 9 else "Failed", 0) for k in range(30)] + [(0, dt.date(2024, 4, 1), 5.0, "Failed", 1)],
+        "sender_account_key long, transaction_date date, transaction_amount double, transaction_status string, is_fraud int",
+    )
+    # Account 0 is listed twice, so its amounts count twice, but it is one account.
+    accounts = spark.createDataFrame([(k, 7) for k in range(29)] + [(0, 7)], "account_pk long, customer_id long")
+    activity = analyst.customer_monthly_activity(fct, accounts)
+    assert re.search(r"hashpartitioning\(sender_account_key#\d+L, month#\d+, 30\)", _plan(activity))
+    assert [tuple(r)[2:] for r in activity.orderBy("month").collect()] == [(30, 300.0, 100.0, 0, 29, 1), (2, 10.0, 0.0, 2, 1, 2)]
+
+
 def test_thirty_day_window_reaches_the_scan(spark, small):
     plan = _plan(jobs.branch_performance(spark, small))
     assert "GreaterThanOrEqual(timestamp" in plan
