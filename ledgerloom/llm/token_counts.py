@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import map_texts
-from .word_tokens import WordTable, single_token_words
+from .word_tokens import WordTable, kept_table, single_token_words
 
 
 def count_tokens(documents: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
@@ -22,12 +24,11 @@ def count_tokens(documents: DataFrame, vocabulary: str, limit: int = 2048) -> Da
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast((vocabulary, single_token_words(vocabulary)))
-    tables: list[WordTable] = []
+    job = uuid.uuid4().hex
 
     def work(ids: list, texts: list) -> dict:
-        if not tables:
-            tables.append(WordTable(*shared.value, convert=len))
-        counts = [sum(tables[0].values_of(text)) for text in texts]
+        table = kept_table(job, lambda: WordTable(*shared.value, convert=len))
+        counts = [sum(table.values_of(text)) for text in texts]
         return {"doc_id": ids, "n_bytes": [len(t.encode()) for t in texts], "n_tokens": counts}
 
     counted = map_texts(documents, work, "doc_id long, n_bytes long, n_tokens long")

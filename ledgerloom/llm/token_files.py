@@ -16,6 +16,7 @@ escaped values.
 
 from __future__ import annotations
 
+import uuid
 from array import array
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .texts import slices
-from .word_tokens import WordTable, single_token_words
+from .word_tokens import WordTable, kept_table, single_token_words
 
 BLOCK = 1024
 # Bits per id for each selector; a word holds 60 // bits ids. The last selector marks an escape.
@@ -133,11 +134,10 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
     """
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, single_token_words(vocabulary)))
     end = np.int32(end_id).tobytes()
-    tables: list[WordTable] = []
+    job = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not tables:
-            tables.append(WordTable(*shared.value, convert=lambda ids: array("i", ids).tobytes()))
+        table = kept_table(job, lambda: WordTable(*shared.value, convert=lambda ids: array("i", ids).tobytes()))
         shard, first = TaskContext.get().partitionId(), 0
         names: list = []
         coded: list[bytes] = []
@@ -155,7 +155,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
         for part in slices(batches):
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                 names.append(doc_id)
-                coded.append(b"".join(tables[0].values_of(text)) + end)
+                coded.append(b"".join(table.values_of(text)) + end)
                 held += len(coded[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield segment()

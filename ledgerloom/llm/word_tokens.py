@@ -33,7 +33,7 @@ SPLIT_HERE = re.compile(rf"(?:(?!<\|)[\x00-\xff{LETTERS}{SYMBOLS}])+")
 WORDS = re.compile(r"[^\t-\r ]+")
 # Entries of a word table; beyond it, words are merged each time they occur. So are
 # long ones, as a text without blanks is one word and seldom comes again.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 1_000_000
 LONGEST_WORD = 32
 
 
@@ -59,12 +59,16 @@ class WordTable(dict):
         self.letters = byte_letters()
 
     def merged(self, pre_token: str) -> list[int]:
-        spelled = "".join([self.letters[b] for b in pre_token.encode()])
+        if pre_token.isascii() and pre_token.isprintable():  # these characters stand for themselves
+            spelled = pre_token
+        else:
+            spelled = "".join([self.letters[b] for b in pre_token.encode()])
         return [t.id for t in self.model.tokenize(spelled)]
 
     def ids_of(self, word: bytes | str) -> list[int]:
         if isinstance(word, bytes):  # within Latin-1, where a smaller pattern does
-            parts = LATIN_PRE_TOKENS.findall(word.decode("latin-1").lower())
+            text = word.decode("latin-1").lower()
+            parts = [text] if word.isalpha() else LATIN_PRE_TOKENS.findall(text)
         elif SPLIT_HERE.fullmatch(word):
             parts = PRE_TOKENS.findall(word.lower())
         else:
@@ -91,6 +95,21 @@ class WordTable(dict):
         return list(map(self.__getitem__, WORDS.findall(text)))
 
 
+_kept: dict[str, WordTable] = {}
+
+
+def kept_table(job: str, make: Callable[[], WordTable]) -> WordTable:
+    """The word table of ``job`` in this process, made when first asked for.
+
+    A Python worker runs one task after another; so the words of earlier tasks need not
+    be merged again. Only the latest job's table is kept.
+    """
+    if job not in _kept:
+        _kept.clear()
+        _kept[job] = make()
+    return _kept[job]
+
+
 def single_token_words(vocabulary: str) -> dict[str, int]:
     """The vocabulary strings that, as a whole pre-token, encode to one token.
 

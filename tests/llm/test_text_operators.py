@@ -22,7 +22,7 @@ from ledgerloom.llm.quality_neighbours import quality_scores
 from ledgerloom.llm.quality_rules import apply_quality_rules
 from ledgerloom.llm.token_counts import count_tokens
 from ledgerloom.llm.toxicity import IDENTITY_TERMS, fit_toxicity, swaps, toxicity_scores
-from ledgerloom.llm.word_tokens import WordTable, single_token_words
+from ledgerloom.llm.word_tokens import WordTable, kept_table, single_token_words
 
 SHARED = " ".join(f"passage{k} of shared words" for k in range(12))
 # Made-up texts for these tests: odd white space, foreign scripts, special strings, copies and long words.
@@ -372,3 +372,15 @@ def test_common_signs_do_not_send_words_to_the_library(tokenizers):
     table = WordTable(vocabulary, single_token_words(vocabulary), len)
     table.tokenizer = None  # only the merges of single pre-tokens are left
     assert sum(table.values_of("“Don’t” – he said… 5 € Привет 漢字")) > 10
+
+
+def test_tasks_of_one_worker_share_their_merged_words(tokenizers):
+    vocabulary = Path(tokenizers, "word_bpe_49k.json").read_text()
+    alone = single_token_words(vocabulary)
+
+    def make() -> WordTable:
+        return WordTable(vocabulary, alone, len)
+
+    first = kept_table("one", make)
+    assert first.values_of("thinkering, thinkering") and kept_table("one", make) is first and b"thinkering" in first
+    assert kept_table("another", make) is not first
