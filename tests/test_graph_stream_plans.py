@@ -246,6 +246,21 @@ def test_pair_join_spreads_pairs_and_equals_plain_join(spark):
     assert len(sizes) > 10 and max(sizes) < len(plain) / 4
 
 
+def test_pair_join_holds_one_list_of_partners_at_a_time(spark):
+    from ledgerloom.operators.joins import pair_join
+
+    rows = spark.range(200).select(F.col("id").alias("row"), F.lit(1).alias("k"))
+    partners = spark.range(40).select(F.lit(1).alias("k"), F.col("id").alias("partner"))
+    paired = pair_join(rows, partners, "k", "row", list_size=10)
+    assert paired.distinct().count() == paired.count() == 200 * 40
+    plan = paired._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    # A merge join holds all pairs of the left row it is at: a row of the large side, with one of the lists.
+    assert "row#" in plan.left().output().mkString() and "_list#" in plan.right().output().mkString()
+    assert "_part#" in plan.condition().toString()
+
+
 def test_monthly_activity_takes_more_tasks_for_more_accounts(spark, monkeypatch):
     from ledgerloom.plans import analyst
 
