@@ -210,7 +210,6 @@ def fct_daily_account_balance(
         return cell(day, *[F.lit(0)] * 5)
 
     used = cell(F.col("transaction_date"), inflow, outflow, inflow - outflow, F.col("transaction_count"), F.col("fraud_count"))
-    active_days = flows.groupBy(F.col("sender_account_key").alias("account_pk")).agg(F.collect_list(used).alias("_active"))
     # ``dates`` may come from a one-column scan of the raw rows (copies share
     # their date), which spares a second de-duplication of the transactions.
     day_source = dates if dates is not None else fct.select("transaction_date")
@@ -220,9 +219,10 @@ def fct_daily_account_balance(
     # follows the number of accounts.
     spark = fct.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, accounts.count() // ACCOUNTS_PER_TASK)
-    per_account = (
-        accounts.join(active_days, "account_pk", "left").repartition(tasks, "account_pk").crossJoin(F.broadcast(dates))
-    )
+    # Accounts and their days are dealt out once, for the list of days, the join and the expansion.
+    days = flows.select(F.col("sender_account_key").alias("account_pk"), used.alias("_day")).repartition(tasks, "account_pk")
+    active_days = days.groupBy("account_pk").agg(F.collect_list("_day").alias("_active"))
+    per_account = accounts.repartition(tasks, "account_pk").join(active_days, "account_pk", "left").crossJoin(F.broadcast(dates))
     active = F.coalesce("_active", F.array().cast(active_days.schema["_active"].dataType))
     known = F.transform(active, lambda day: day["transaction_date"])
     if corrected:

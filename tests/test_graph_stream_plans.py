@@ -200,6 +200,12 @@ def test_daily_balance_never_shuffles_the_grid(spark, small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" in plan
 
 
+def test_daily_balance_expands_accounts_where_their_days_were_joined(spark, small):
+    plan = _plan(jobs.fct_daily_account_balance_corrected(spark, small))
+    expanded = plan[plan.index("BroadcastNestedLoopJoin"):]
+    assert "Exchange" not in expanded[:expanded.index("LeftOuter")]
+
+
 def test_kmeans_is_a_local_optimum(spark, small):
     import numpy as np
 
