fct_daily_account_balance: remove repeats and sum days with one shuffle

Symptom: Transactions were shuffled by id to remove repeats, then by sender and day to be summed, failed ones included.
Evidence: On tables ten times sf0.1 (0.09 GB), these shuffles moved 75 and 39 MB of the job's 200 MB.
Fix: Only completed transactions leave the scan. They are dealt out by sender and day, which copies share, with as many tasks as the accounts need later.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1966 -> 1572 s, shuffle 2.06 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 8884 -> 8543 s, shuffle 12.41 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.73 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 1557 -> 1310 s, shuffle 1.85 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -21,11 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def distinct_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key; the rows of a key must be copies of each other."""
+def distinct_by_key(df: DataFrame, *keys: str, dealt_by: list[str] | None = None, tasks: int = 0) -> DataFrame:
+    """One row per key; the rows of a key must be copies of each other.
+
+    ``dealt_by`` may name columns by which the caller goes on to group. Copies share
+    them as well, so one shuffle by them serves both steps. As the grouping then takes
+    memory in the same tasks, these are as many as the session's shuffle partitions, or
+    ``tasks`` if that is more, and small ones aren't merged.
+    """
     cols = list(keys or ("id",))
+    if dealt_by:
+        partitions = max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt, cols = df.repartition(partitions, *dealt_by), [*dealt_by, *cols]
+    else:
+        dealt = df.repartition(*cols)
     w = Window.partitionBy(*cols).orderBy(*cols)
-    return df.repartition(*cols).withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
+    return dealt.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def batch_wins(base: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:

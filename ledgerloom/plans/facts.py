@@ -174,9 +174,18 @@ def completed_daily_flows(fct: DataFrame) -> DataFrame:
     )
 
 
+def calendar_tasks(accounts: DataFrame) -> int:
+    """Number of tasks that expand ``accounts`` over the calendar.
+
+    Each account becomes one row per date, hundreds of times the input, which
+    adaptive execution does not foresee. So the number follows that of the accounts.
+    """
+    return max(accounts.sparkSession.sparkContext.defaultParallelism, accounts.count() // ACCOUNTS_PER_TASK)
+
+
 def fct_daily_account_balance(
     fct: DataFrame, stg_accounts: DataFrame, corrected: bool = False, as_of=None, run_ts=None,
-    dates: DataFrame | None = None,
+    dates: DataFrame | None = None, tasks: int | None = None,
 ) -> DataFrame:
     """Daily completed cash flow on the grid of every account and every
     transaction date (any status).
@@ -192,6 +201,9 @@ def fct_daily_account_balance(
     (or, for the NULL-dated rows, as many blank entries as the account has idle
     dates), and the array is expanded. The list of dates is bounded by the
     calendar, and the transactions are read and freed from repeats once.
+
+    ``fct`` may hold completed transactions only if ``dates`` gives all dates.
+    ``tasks`` may pass the result of :func:`calendar_tasks`.
     """
     flows = completed_daily_flows(fct)
     accounts = stg_accounts.select("account_pk", "account_type", "balance")
@@ -214,11 +226,7 @@ def fct_daily_account_balance(
     # their date), which spares a second de-duplication of the transactions.
     day_source = dates if dates is not None else fct.select("transaction_date")
     dates = day_source.distinct().agg(F.collect_list("transaction_date").alias("_dates"))
-    # Each account expands into one row per date, hundreds of times the input,
-    # which adaptive execution does not foresee. The number of tasks therefore
-    # follows the number of accounts.
-    spark = fct.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, accounts.count() // ACCOUNTS_PER_TASK)
+    tasks = tasks or calendar_tasks(accounts)
     # Accounts and their days are dealt out once, for the list of days, the join and the expansion.
     days = flows.select(F.col("sender_account_key").alias("account_pk"), used.alias("_day")).repartition(tasks, "account_pk")
     active_days = days.groupBy("account_pk").agg(F.collect_list("_day").alias("_active"))

@@ -105,15 +105,16 @@ class Models:
         recent = self._transactions.filter(F.col("timestamp") >= ts_lit(since))
         return FX.fct_transactions(S.stg_transactions(recent, **self._kw()), **self._kw())
 
-    def _fct_where(self, condition: Column) -> DataFrame:
+    def _fct_where(self, condition: Column, **dealt) -> DataFrame:
         """The transaction fact for raw rows that meet ``condition``.
 
         Repeated deliveries are copies, so they meet it together and the filter
         can run at the scan, before the rows are shuffled to be de-duplicated.
+        ``dealt`` may say how, as in :func:`.staging.stg_transactions`.
         """
         if self._fact is not None:
             return self._fact.filter(condition)
-        return FX.fct_transactions(S.stg_transactions(self._transactions.filter(condition), **self._kw()), **self._kw())
+        return FX.fct_transactions(S.stg_transactions(self._transactions.filter(condition), **dealt, **self._kw()), **self._kw())
 
     @cached_property
     def fct_customer_daily_summary_recent(self) -> DataFrame:
@@ -185,17 +186,24 @@ class Models:
             return self._fact.select("transaction_date").distinct()
         return self._transactions.select(F.to_date("timestamp").alias("transaction_date")).distinct()
 
-    @cached_property
-    def fct_daily_account_balance(self) -> DataFrame:
+    def _daily_account_balance(self, corrected: bool) -> DataFrame:
+        """Completed transactions are dealt out by sender and day, so that their daily sums
+        need no shuffle of their own and a busy sender's rows are spread over its days."""
+        tasks = FX.calendar_tasks(self.stg_accounts)
+        completed = self._fct_where(
+            F.col("transaction_status") == "Completed", dealt_by=["sender_account_id", "transaction_date"], tasks=tasks
+        )
         return FX.fct_daily_account_balance(
-            self.fct_transactions, self.stg_accounts, False, dates=self.transaction_dates, **self._kw()
+            completed, self.stg_accounts, corrected, dates=self.transaction_dates, tasks=tasks, **self._kw()
         )
 
+    @cached_property
+    def fct_daily_account_balance(self) -> DataFrame:
+        return self._daily_account_balance(corrected=False)
+
     @cached_property
     def fct_daily_account_balance_corrected(self) -> DataFrame:
-        return FX.fct_daily_account_balance(
-            self.fct_transactions, self.stg_accounts, True, dates=self.transaction_dates, **self._kw()
-        )
+        return self._daily_account_balance(corrected=True)
 
     @cached_property
     def _payment_transactions(self) -> DataFrame:

@@ -220,6 +220,14 @@ def stage_transaction_rows(raw: DataFrame, as_of=None, run_ts=None) -> DataFrame
     )
 
 
-def stg_transactions(raw: DataFrame, as_of=None, run_ts=None) -> DataFrame:
-    """Transactions, one row per id, with calendar parts, coordinates and classes."""
+def stg_transactions(
+    raw: DataFrame, as_of=None, run_ts=None, dealt_by: list[str] | None = None, tasks: int = 0
+) -> DataFrame:
+    """Transactions, one row per id, with calendar parts, coordinates and classes.
+
+    ``dealt_by`` may name staged columns by which the rows are grouped next; it and
+    ``tasks`` are as in :func:`distinct_by_key`.
+    """
+    if dealt_by:
+        return distinct_by_key(stage_transaction_rows(raw, as_of, run_ts), "transaction_pk", dealt_by=dealt_by, tasks=tasks)
     return stage_transaction_rows(distinct_by_key(raw, "id"), as_of, run_ts)

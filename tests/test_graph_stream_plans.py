@@ -206,6 +206,12 @@ def test_daily_balance_expands_accounts_where_their_days_were_joined(spark, smal
     assert "Exchange" not in expanded[:expanded.index("LeftOuter")]
 
 
+def test_daily_balance_shuffles_transactions_once_for_repeats_and_daily_sums(spark, small):
+    plan = _plan(jobs.fct_daily_account_balance(spark, small))
+    dealt = re.findall(r"Exchange hashpartitioning\((?:id|transaction_pk|sender_account_\w+)#.*", plan)
+    assert len(dealt) == 1 and "transaction_date" in dealt[0]
+
+
 def test_kmeans_is_a_local_optimum(spark, small):
     import numpy as np
 

@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerloom import jobs
 from ledgerloom.functions import completed_years, day_field_of_age, title_case
 from ledgerloom.operators import quality as Q
 from ledgerloom.plans import dimensions as D
@@ -159,6 +160,28 @@ def test_daily_balance_corrected_dates_from_grid(spark):
     assert b == [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
 
 
+def test_daily_balance_of_odd_transactions(spark, scratch):
+    """Repeated rows count once; rows without amount, sender, time or known account do no harm."""
+    no_time = tx_row(8, 0, "2024-03-01 10:00:00") | {"timestamp": None}
+    transactions = [
+        tx_row(1, 0, "2024-03-01 10:00:00", 100.0), tx_row(1, 0, "2024-03-01 10:00:00", 100.0),
+        tx_row(2, 0, "2024-03-01 12:00:00", 30.0, "Payment", fraud=True), tx_row(3, 0, "2024-03-01 13:00:00", None),
+        tx_row(4, 1, "2024-03-02 10:00:00", None), tx_row(5, 1, "2024-03-03 10:00:00", 7.0, status="Failed"),
+        tx_row(6, None, "2024-03-01 10:00:00", 5.0), tx_row(7, 9, "2024-03-01 10:00:00", 5.0), no_time,
+    ]
+    for table, rows in (("raw_accounts", [account_row(0, 0), account_row(1, 0)]), ("raw_transactions", transactions)):
+        raw(spark, table, rows).write.parquet(f"{scratch}/{table}.parquet")
+
+    def cells(name):
+        found = getattr(jobs, name)(spark, scratch).filter("transaction_date IS NOT NULL OR transaction_count = 0").collect()
+        return sorted((r.account_key, r.date_key or 0, r.net_daily_change, r.transaction_count, r.fraud_count) for r in found)
+
+    active = [(0, 20240301, 70.0, 3, 1), (1, 20240302, 0.0, 1, 0)]
+    idle = [(0, 20240302), (0, 20240303), (1, 20240301), (1, 20240303)]
+    assert cells("fct_daily_account_balance_corrected") == sorted(active + [(*cell, 0.0, 0, 0) for cell in idle])
+    assert [c for c in cells("fct_daily_account_balance") if c[1]] == active
+
+
 def test_loan_payments_repeat_per_loan(spark):
     accounts = raw(spark, "raw_accounts", [account_row(0, 0), account_row(1, 0)])
     loans = raw(spark, "raw_loans", [
