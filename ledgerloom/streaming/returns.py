streaming_transfer_returns: read each micro-batch once and search two-way pairs only

Symptom: The job read 21.7 million rows to follow 2.4 million transactions.
Evidence: Every step scanned the source again, five times in all, and the search for returns joined all stored transfers in reach four times.
Fix: The transfers of a micro-batch are stored once in the few columns needed. Only pairs of accounts that sent money both ways are searched, and their transfers are stored before the search.
Effect: at 1 GB of input CPU 1500 -> 712 s, shuffle 5.88 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 2.50 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 973 -> 369 MB; at 6 GB of input CPU 6423 -> 2049 s, shuffle 35.97 -> 10.68 GB, spill 0.00 -> 0.00 GB, read 34.47 -> 15.00 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 973 -> 1011 MB; with hot keys, at 1 GB of input CPU 1775 -> 676 s, shuffle 6.06 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 2.68 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1007 -> 302 MB.

@@ -55,8 +55,23 @@ def first_returns(transfers: DataFrame) -> DataFrame:
     return found.filter(F.col("back.at") <= F.col("at") + F.lit(MAX_RETURN)).select("id", "is_new", "back")
 
 
-def _report_late(transfers: DataFrame, checkpoint: str, batch_id: int, wait: dt.timedelta) -> None:
-    """Store the rows of a micro-batch that are later than the stream waits.
+def between_two_way_pairs(transfers: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``transfers`` of those pairs of accounts that sent money both ways and occur in ``touched``.
+
+    No other pair can have a new return, and most accounts are only ever paid by another.
+    """
+    sender, receiver = ACCOUNTS
+    pair = [F.least(*ACCOUNTS).alias("low"), F.greatest(*ACCOUNTS).alias("high")]
+    ways = transfers.groupBy(*pair).agg(F.min(sender).alias("first"), F.max(sender).alias("last")).filter("first != last")
+    pairs = ways.join(touched.select(*pair).distinct(), ["low", "high"], "left_semi")
+    both_ways = pairs.select(F.inline(F.array(
+        F.struct(F.col("low").alias(sender), F.col("high").alias(receiver)), F.struct(F.col("high").alias(sender), F.col("low").alias(receiver))
+    )))
+    return transfers.join(both_ways, ACCOUNTS, "left_semi")
+
+
+def _report_late(transfers: DataFrame, latest: dt.datetime | None, checkpoint: str, batch_id: int, wait: dt.timedelta) -> None:
+    """Store the rows of a micro-batch, whose last time is ``latest``, that are later than the stream waits.
 
     The latest time seen is handed from one micro-batch to the next, so one that
     runs again after a stop waits as long as before and writes the same rows.
@@ -64,7 +79,6 @@ def _report_late(transfers: DataFrame, checkpoint: str, batch_id: int, wait: dt.
     spark, seen = transfers.sparkSession, None
     if batch_id:
         seen = read_table(spark, f"{checkpoint}.latest/{batch_id - 1}").first()[0]
-    latest = transfers.agg(F.max("at")).first()[0]
     if seen is not None:
         waited = F.lit(seen - wait).cast("timestamp_ntz")
         late = transfers.filter(F.col("at") < waited).withColumn("waited_until", waited)
@@ -91,21 +105,25 @@ def follow_transfers(
     :func:`late_transfers` the rows that came later than ``wait``.
     """
 
+    staged, near = f"{store.rstrip('/')}.transfers", f"{store.rstrip('/')}.near"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = transfers_between_accounts(batch)
-        _report_late(rows, checkpoint, batch_id, wait)
+        # The steps below read the micro-batch's few columns again and again, but its source once.
+        write_table(transfers_between_accounts(batch), staged)
+        rows = read_table(spark, staged, TRANSFER)
+        latest = {day: at for day, at in rows.groupBy(EVENT_DAY).agg(F.max("at")).collect() if day}  # one entry a day
+        _report_late(rows, max(latest.values(), default=None), checkpoint, batch_id, wait)
         _append_new(rows, store, "id", EVENT_DAY)
         # As the micro-batch may run again after a stop, all its rows count as new, stored ones included.
-        touched = [r[0] for r in rows.select(EVENT_DAY).distinct().collect() if r[0]]  # dates only
-        if touched:
-            reach = {day + dt.timedelta(days=n) for day in touched for n in range(-MAX_RETURN.days, MAX_RETURN.days + 1)}
-            sender, receiver = ACCOUNTS
-            both_ways = F.array(F.struct(sender, receiver), F.struct(F.col(receiver).alias(sender), F.col(sender).alias(receiver)))
-            met = rows.select(F.inline(both_ways)).distinct()
-            near = spark.read.schema(TRANSFER).parquet(store).filter(F.col(EVENT_DAY).isin(*reach)).join(met, ACCOUNTS, "left_semi")
+        if latest:
+            reach = {day + dt.timedelta(days=n) for day in latest for n in range(-MAX_RETURN.days, MAX_RETURN.days + 1)}
+            stored = spark.read.schema(TRANSFER).parquet(store).filter(F.col(EVENT_DAY).isin(*reach))
             new = rows.select("id").distinct().withColumn("is_new", F.lit(True))
-            found = first_returns(near.join(new, "id", "left")).filter("is_new OR back.is_new")
+            write_table(between_two_way_pairs(stored, rows).join(new, "id", "left"), near)
+            found = first_returns(read_table(spark, near, f"{TRANSFER}, is_new boolean")).filter("is_new OR back.is_new")
             write_table(found.select("id", "back.return_id", F.col("back.at").alias("returned_at"), "back.amount_back"), pairs, mode="append")
+            remove_staging(spark, near)
+        remove_staging(spark, staged)
         remove_staging(spark, f"{store.rstrip('/')}.batch")
 
     stream = read_transaction_stream(spark, source, max_files_per_trigger)

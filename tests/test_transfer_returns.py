@@ -10,6 +10,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.sources.schemas import RAW_SCHEMAS
 from ledgerloom.streaming import returns
@@ -118,6 +119,28 @@ def test_a_stream_stopped_anywhere_goes_on(spark, deliveries, feed, scratch, mon
     assert result(spark, scratch) == expected(deliveries[:3])
 
 
+def test_a_micro_batch_reads_its_source_once(spark, deliveries, feed, scratch, monkeypatch):
+    read, original = spark.sparkContext.accumulator(0), returns.transfers_between_accounts
+
+    def counted(_):
+        read.add(1)
+        return True
+
+    monkeypatch.setattr(returns, "transfers_between_accounts", lambda batch: original(batch.filter(F.udf(counted, "boolean")("id"))))
+    follow(spark, feed(0), scratch)
+    assert 0 < read.value <= len(deliveries[0])
+    assert result(spark, scratch) == expected(deliveries[:1])
+
+
+def test_returns_are_looked_for_between_touched_pairs_with_transfers_both_ways(spark):
+    stored = spark.createDataFrame(
+        [(1, 1, 2), (2, 2, 1), (3, 1, 2), (4, 3, 4), (5, 3, 4), (6, 5, 6), (7, 6, 5), (8, 2, 3)],
+        "id long, sender_account_id long, receiver_account_id long",
+    )
+    touched = stored.filter("id IN (1, 4, 8)")  # money between 5 and 6 moved before
+    assert sorted(r.id for r in returns.between_two_way_pairs(stored, touched).collect()) == [1, 2, 3]
+
+
 def test_a_feed_without_transfers_gives_an_empty_result(spark, scratch):
     schema = RAW_SCHEMAS["raw_transactions"]
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/feed")
